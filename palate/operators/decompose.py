@@ -49,24 +49,32 @@ def _dense_chunks(batch: pa.RecordBatch, dim: int, ind_col: str, val_col: str):
         yield rows_col[s:e], x
 
 
-def _matrix_rows(m: np.ndarray) -> pa.RecordBatch:
-    flat = pa.array(m.ravel(), type=pa.float64())
-    offsets = pa.array(np.arange(0, m.size + 1, m.shape[1], dtype=np.int32))
+CHUNK_VALUES = 1 << 17  # doubles per summed chunk (1 MiB)
+
+
+def _matrix_chunks(m: np.ndarray) -> pa.RecordBatch:
+    """A matrix as rows ``(c, v)``: chunk index and its values, about 1 MiB each."""
+    flat = m.ravel()
+    starts = np.arange(0, flat.size, CHUNK_VALUES)
+    offsets = np.append(starts, flat.size).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(m.shape[0], dtype=np.int64)), pa.ListArray.from_arrays(offsets, flat)],
-        names=["r", "v"])
+        [pa.array(np.arange(starts.size, dtype=np.int64)),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.float64()))],
+        names=["c", "v"])
 
 
-def _sum_rows(partials: DataFrame, n_rows: int, width: int) -> np.ndarray:
-    """Sums partial matrices emitted as rows ``(r, v)`` and collects the total."""
+def _sum_chunks(partials: DataFrame, n_rows: int, width: int) -> np.ndarray:
+    """Sums partial matrices emitted as chunks and collects the total."""
     def add(key, pdf):
         total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"r": [int(key[0])], "v": [total]})
-    summed = partials.groupBy("r").applyInPandas(add, "r long, v array<double>")
-    out = np.zeros((n_rows, width))
+        return pd.DataFrame({"c": [int(key[0])], "v": [total]})
+    summed = partials.groupBy("c").applyInPandas(add, "c long, v array<double>")
+    flat = np.zeros(n_rows * width)
     for row in summed.toLocalIterator():
-        out[row["r"]] = np.asarray(row["v"])
-    return out
+        start = row["c"] * CHUNK_VALUES
+        v = np.asarray(row["v"])
+        flat[start:start + v.size] = v
+    return flat.reshape(n_rows, width)
 
 
 def _partial_products(rows: DataFrame, dim: int, fn, n_out: int, width: int) -> np.ndarray:
@@ -83,10 +91,10 @@ def _partial_products(rows: DataFrame, dim: int, fn, n_out: int, width: int) ->
                 p = fn(ids, x)
                 acc = p if acc is None else acc + p
         if acc is not None:
-            yield _matrix_rows(acc)
+            yield _matrix_chunks(acc)
 
-    partials = src.mapInArrow(part, "r long, v array<double>")
-    return _sum_rows(partials, n_out, width)
+    partials = src.mapInArrow(part, "c long, v array<double>")
+    return _sum_chunks(partials, n_out, width)
 
 
 def gram(rows: DataFrame, dim: int) -> np.ndarray:

@@ -9,18 +9,37 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` with a broadcast hint when it holds at most `max_rows` rows.
+# Planner size estimate (bytes) under which a table is broadcast without counting it.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
-    Larger tables are left to the planner: a shuffle join, which adaptive execution can
-    still turn into a broadcast at run time or split when a key is skewed.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of `df` (file sizes for a scan), without a job."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       known_rows: int | None = None) -> DataFrame:
+    """`df` with a broadcast hint when it is known to be small.
+
+    Small means: a known row count of at most `max_rows`, else a planner estimate under
+    `BROADCAST_BYTE_LIMIT`, else a counted row count of at most `max_rows`.  Larger
+    tables are left to the planner: a shuffle join, which adaptive execution can still
+    turn into a broadcast at run time or split when a key is skewed.
     """
+    if known_rows is not None:
+        return F.broadcast(df) if known_rows <= max_rows else df
+    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                broadcast_right: bool = True) -> DataFrame:
+                broadcast_right: bool = True, right_rows: int | None = None) -> DataFrame:
     """Joins on `keys` treating null key values as equal (items are keyed with nulls).
 
     The right side's key columns are renamed first, so tables derived from the same
@@ -29,7 +48,7 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
                              for c in right.columns])
     if broadcast_right:
-        renamed = broadcast_if_small(renamed)
+        renamed = broadcast_if_small(renamed, known_rows=right_rows)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))

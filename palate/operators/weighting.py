@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palate.operators.joins import broadcast_if_small
 from palate.session import reliable_checkpoint
 
 VOCAB_SIZE = 7500
@@ -45,7 +44,7 @@ def weigh(counts: DataFrame, vocabulary: DataFrame, id_col: str = "id") -> DataF
 
     Counts are cut to the vocabulary before scaling; weights are not normalized again.
     """
-    vocab = broadcast_if_small(vocabulary.select("term_id", "term", "idf"))
+    vocab = F.broadcast(vocabulary.select("term_id", "term", "idf"))  # at most vocab_size rows
     cut = counts.join(vocab, "term")
     length = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(id_col)))
     return cut.select(

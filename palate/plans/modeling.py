@@ -35,23 +35,23 @@ def qualified_with_ids(reviews: DataFrame) -> tuple[DataFrame, int]:
     return with_ids, with_ids.count()
 
 
-def attach_item_ids(reviews: DataFrame, items: DataFrame) -> DataFrame:
+def attach_item_ids(reviews: DataFrame, items: DataFrame, n_items: int | None = None) -> DataFrame:
     """Reviews of qualified items with the item id (non-qualified reviews drop out)."""
-    joined = join_on_key(reviews, items.select("id", *ITEM_KEY), ITEM_KEY)
+    joined = join_on_key(reviews, items.select("id", *ITEM_KEY), ITEM_KEY, right_rows=n_items)
     return joined.select("id", "review_id", "text")
 
 
 def item_terms(reviews: DataFrame, items: DataFrame, stop_terms: DataFrame,
-               lexicon: DataFrame) -> DataFrame:
+               lexicon: DataFrame, n_items: int | None = None) -> DataFrame:
     """The model's token stream ``(id, pos, token)`` of qualified items' reviews."""
-    return model_terms(attach_item_ids(reviews, items), ["id"], stop_terms, lexicon)
+    return model_terms(attach_item_ids(reviews, items, n_items), ["id"], stop_terms, lexicon)
 
 
 def fit_model(spark: SparkSession, folder: str, vocab_size: int = VOCAB_SIZE) -> TfidfModel:
     t = Tables(spark, folder)
     reviews = project_reviews(t.reviews)
     items, n = qualified_with_ids(reviews)
-    terms = item_terms(reviews, items, t.stop_terms, t.lemma_lexicon)
+    terms = item_terms(reviews, items, t.stop_terms, t.lemma_lexicon, n)
     return fit_tfidf(items, n, terms, vocab_size)
 
 
