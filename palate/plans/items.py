@@ -11,6 +11,7 @@ from palate.operators import items as it
 from palate.operators.tokens import model_terms
 from palate.schemas import ASPECTS, ITEM_KEY, REVIEW_COLUMNS
 from palate.session import run_folder
+from palate.sources.csv_export import export_csv, read_csv_export
 from palate.sources.tables import Tables
 
 
@@ -119,3 +120,11 @@ VALIDATE_REVIEWS_SQL = "SELECT review_id, reason IS NULL AS valid, reason FROM (
     "WHEN ba_score IS NULL OR isnan(ba_score) OR ba_score < 0 OR ba_score > 5 THEN 'bad_score' " \
     "WHEN " + " OR ".join(f"({a} IS NOT NULL AND NOT {_DEC.format(x=a)})" for a in ASPECTS) + \
     " THEN 'bad_aspect' END AS reason FROM reviews)"
+
+
+def export_reviews_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Dumps the review store to CSV with a header and a leading row index, then reads
+    the files back."""
+    path = f"{run_folder(spark, 'reviews-csv')}/reviews"
+    export_csv(Tables(spark, folder).reviews, path, REVIEW_COLUMNS)
+    return read_csv_export(spark, path).select("idx", *REVIEW_COLUMNS)
