@@ -81,3 +81,30 @@ def with_running_count(df: DataFrame, order: list, flag: Column, out_col: str,
             .join(offsets, "_pid")
             .withColumn(out_col, F.col("_offset") + F.col("_local"))
             .drop("_pid", "_flag", "_local", "_offset"))
+
+
+def with_prefix_max(df: DataFrame, order: list, value: str, out_col: str,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Adds `out_col`: the largest `value` among rows strictly before each row in the
+    order (null for the first row).  Partition maxima are combined on the driver (one
+    value per partition), the rest is a window inside each range partition."""
+    ranged = _ranged(df, order, num_partitions)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    maxima = sorted((r["_pid"], r["m"]) for r in
+                    tagged.groupBy("_pid").agg(F.max(value).alias("m")).collect())
+    if not maxima:
+        return df.withColumn(out_col, F.lit(None).cast(df.schema[value].dataType)).limit(0)
+    carried, best = [], None
+    for pid, m in maxima:
+        carried.append((int(pid), best))
+        if m is not None and (best is None or m > best):
+            best = m
+    spark = df.sparkSession
+    dtype = df.schema[value].dataType.simpleString()
+    offsets = F.broadcast(spark.createDataFrame(carried, f"_pid int, _carry {dtype}"))
+    w = (Window.partitionBy("_pid").orderBy(*_as_columns(order))
+         .rowsBetween(Window.unboundedPreceding, -1))
+    local = F.max(value).over(w)
+    return (tagged.withColumn("_local", local).join(offsets, "_pid")
+            .withColumn(out_col, F.greatest("_carry", "_local"))
+            .drop("_pid", "_local", "_carry"))
