@@ -2,8 +2,9 @@
 
 Lookups are equi-joins of exploded tokens against the stop list and the lemma lexicon.
 Those tables are bounded (checked before broadcasting), so each token costs one hash
-probe in the JVM.  Suffix rules are compiled into one column expression.  The model never rebuilds per-review arrays: it
-counts ``(item, term)`` pairs straight from the token stream.  Per-review arrays are
+probe in the JVM.  Suffix rules are compiled into one column expression.  The model
+never rebuilds per-review arrays: it counts ``(item, term)`` pairs straight from the
+token stream.  Per-review arrays are
 rebuilt only where a query returns them, grouped by review id (the same shuffle that
 makes review ids distinct).
 """
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palate.functions.text import TRAILER_TOKENS, raw_tokens
+from palate.functions import text as tx
+from palate.functions.text import TRAILER_TOKENS
 from palate.operators.joins import broadcast_if_small
 
 LOOKUP_ROW_LIMIT = 5_000_000
@@ -21,9 +23,15 @@ LOOKUP_ROW_LIMIT = 5_000_000
 
 def token_stream(df: DataFrame, keep: list[str], text_col: str = "text",
                  drop_last: int = TRAILER_TOKENS) -> DataFrame:
-    """One row per token: `keep` columns, ``pos`` (0-based) and ``token`` (lower-cased)."""
-    return df.select(*keep, F.posexplode(raw_tokens(F.col(text_col), drop_last))
-                     .alias("pos", "token"))
+    """One row per token: `keep` columns, ``pos`` (0-based) and ``token`` (lower-cased).
+
+    The split is projected once and trimmed in a second projection, so the regular
+    expression runs once per text (the planner does not merge projections that would
+    evaluate it twice).
+    """
+    split = df.select(*keep, tx.tokenize(tx.strip_punctuation(F.col(text_col))).alias("_all"))
+    kept = tx.drop_trailer(F.col("_all"), drop_last) if drop_last else F.col("_all")
+    return split.select(*keep, F.posexplode(tx.lower_tokens(kept)).alias("pos", "token"))
 
 
 def remove_stop_terms(tokens: DataFrame, stop_terms: DataFrame,
