@@ -64,15 +64,16 @@ def _cosine_matrix(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
     return out
 
 
-def _best(ids_row: np.ndarray, ids_col: np.ndarray, cos: np.ndarray, k: int):
-    """Per row, the `k` best columns by (rounded cosine desc, column id asc), self excluded."""
+def _best(ids_row: np.ndarray, ids_col: np.ndarray, cos: np.ndarray, k: int,
+          exclude_self: bool = True):
+    """Per row, the `k` best columns by (rounded cosine desc, column id asc); a column with
+    the row's own id is skipped when `exclude_self`."""
     rows, nbrs, scores = [], [], []
     if cos.size == 0:
         return rows, nbrs, scores
     rounded = np.round(cos, 6)
     for i in range(cos.shape[0]):
-        mask = ids_col != ids_row[i]
-        cand = np.where(mask)[0]
+        cand = np.where(ids_col != ids_row[i])[0] if exclude_self else np.arange(ids_col.size)
         if cand.size == 0:
             continue
         order = np.lexsort((ids_col[cand], -rounded[i, cand]))[:k]
@@ -215,7 +216,7 @@ def _cross_topk_fn(k: int):
         left = pdf[pdf["_side"] == 0].reset_index(drop=True)
         right = pdf[pdf["_side"] == 1].reset_index(drop=True)
         cos = _cosine_matrix(left, right)
-        a, b, s = _best(left["_id"].to_numpy(), right["_id"].to_numpy(), cos, k)
+        a, b, s = _best(left["_id"].to_numpy(), right["_id"].to_numpy(), cos, k, exclude_self=False)
         return pd.DataFrame({"id": pd.array(a, dtype="int64"), "match_id": pd.array(b, dtype="int64"),
                              "cosine": np.asarray(s, dtype=float)})
     return fn
@@ -224,9 +225,8 @@ def _cross_topk_fn(k: int):
 def top_matches(probes: DataFrame, targets: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each probe vector, its `k` most similar target vectors (two different sets).
 
-    Inputs are ``(_id, _vec)`` as from `prepare_vectors`; probe and target ids must not
-    collide with each other's meaning, since a probe is never matched to its own id.
-    Returns ``id, rank, match_id, cosine``.
+    Inputs are ``(_id, _vec)`` as from `prepare_vectors`; ids of the two sets are
+    independent.  Returns ``id, rank, match_id, cosine``.
     """
     n_p, n_t = probes.count(), targets.count()
     bp, bt = _n_blocks(n_p, block_rows), _n_blocks(n_t, block_rows)
