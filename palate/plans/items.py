@@ -128,3 +128,21 @@ def export_reviews_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'reviews-csv')}/reviews"
     export_csv(Tables(spark, folder).reviews, path, REVIEW_COLUMNS)
     return read_csv_export(spark, path).select("idx", *REVIEW_COLUMNS)
+
+
+ITEM_DOCUMENTS_SQL = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, review_id, brewery_name, beer_name, state, beer_style,
+         regexp_extract_all(regexp_replace(coalesce(text, ''), '[!-/:-@\[-`{-~]', ' ', 'g'),
+                            '[^ \t\n\x{0B}\f\r\x{A0}]+') AS tk
+  FROM reviews),
+low AS (SELECT *, list_transform(list_slice(tk, 1, greatest(len(tk) - 5, 0)), lambda x: lower(x)) AS lt FROM rows),
+stop AS (SELECT list(term) AS s FROM stop_terms),
+kept AS (SELECT low.*, list_filter(lt, lambda x: NOT list_contains(stop.s, x)) AS kt FROM low, stop),
+flat AS (SELECT rid, unnest(kt) AS token, generate_subscripts(kt, 1) AS pos FROM kept),
+lem AS (SELECT f.rid, list(coalesce(l.lemma, f.token) ORDER BY f.pos) AS toks
+        FROM flat f LEFT JOIN lemma_lexicon l ON l.form = f.token GROUP BY f.rid),
+per AS (SELECT k.*, coalesce(m.toks, []) AS toks FROM kept k LEFT JOIN lem m ON m.rid = k.rid)
+SELECT brewery_name, beer_name, state, beer_style,
+       flatten(list(toks ORDER BY review_id, rid)) AS tokens, count(*) AS review_count
+FROM per GROUP BY brewery_name, beer_name, state, beer_style"""

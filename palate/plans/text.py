@@ -105,3 +105,28 @@ FROM kept k LEFT JOIN flat f ON f.review_id = k.review_id
 LEFT JOIN lemma_lexicon l ON l.form = f.token
 GROUP BY k.review_id"""
 LEMMATIZE_SQL = PREPROCESS_TEXT_SQL
+STEM_REVIEWS_SQL = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, review_id, brewery_name, beer_name, state,
+         regexp_extract_all(regexp_replace(coalesce(text, ''), '[!-/:-@\[-`{-~]', ' ', 'g'),
+                            '[^ \t\n\x{0B}\f\r\x{A0}]+') AS tk
+  FROM reviews),
+low AS (SELECT *, list_transform(list_slice(tk, 1, greatest(len(tk) - 5, 0)), lambda x: lower(x)) AS lt FROM rows),
+stop AS (SELECT list(term) AS s FROM stop_terms WHERE regexp_matches(term, '\pL')),
+kept AS (SELECT low.*, list_filter(lt, lambda x: NOT list_contains(stop.s, x)) AS kt FROM low, stop),
+flat AS (SELECT rid, unnest(kt) AS token, generate_subscripts(kt, 1) AS pos FROM kept),
+cand AS (
+  SELECT f.rid, f.pos, f.token, r.suffix, r.replacement,
+         row_number() OVER (PARTITION BY f.rid, f.pos ORDER BY length(r.suffix) DESC, r.rule_id) AS rn
+  FROM flat f JOIN suffix_rules r
+    ON suffix(f.token, r.suffix) AND length(f.token) - length(r.suffix) >= r.min_stem),
+stemmed AS (
+  SELECT f.rid, f.pos,
+         coalesce(substr(c.token, 1, length(c.token) - length(c.suffix)) || c.replacement, f.token) AS s
+  FROM flat f LEFT JOIN cand c ON c.rid = f.rid AND c.pos = f.pos AND c.rn = 1),
+per AS (SELECT k.rid, k.review_id, k.brewery_name, k.beer_name, k.state,
+               (SELECT string_agg(s, ' ' ORDER BY pos) FROM stemmed st WHERE st.rid = k.rid) AS line
+        FROM kept k)
+SELECT brewery_name, beer_name, state,
+       coalesce(string_agg(line, ' ' ORDER BY review_id, rid) FILTER (WHERE line IS NOT NULL AND line <> ''), '') AS stemmed
+FROM per GROUP BY brewery_name, beer_name, state"""
