@@ -42,8 +42,6 @@ def lower_tokens(tokens: Column) -> Column:
 
 
 def raw_tokens(text: Column, drop_last: int = TRAILER_TOKENS) -> Column:
-    """Punctuation out, split, trailer dropped, lower-cased: the tokens before lookups."""
-    tokens = tokenize(strip_punctuation(text))
-    if drop_last:
-        tokens = drop_trailer(tokens, drop_last)
-    return lower_tokens(tokens)
+    """Punctuation out, lower-cased, split, trailer dropped: the tokens before lookups."""
+    tokens = tokenize(F.lower(strip_punctuation(text)))
+    return drop_trailer(tokens, drop_last) if drop_last else tokens

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from palate.functions import html as H
 from palate.functions.aspects import parse_aspect_scores
 from palate.functions.values import reads_as_decimal, strip_ws
+from palate.operators.partitioning import spread
 
 ITEM_URL = "^https?://[^/?#]+/beer/profile/[0-9]+/[0-9]+/$"
 ITEM_ANY_QUERY = "^https?://[^/?#]+/beer/profile/[0-9]+/[0-9]+/(\\?.*)?$"
@@ -51,7 +52,7 @@ def with_facts(pages: DataFrame, root: str = H.SITE_ROOT) -> DataFrame:
                  pa.array(facts, type=FACTS_TYPE)],
                 names=PAGE_COLUMNS + ["facts"])
 
-    return pages.select(*PAGE_COLUMNS, "html").mapInArrow(run, _facts_schema())
+    return spread(pages.select(*PAGE_COLUMNS, "html")).mapInArrow(run, _facts_schema())
 
 
 def _facts_schema() -> T.StructType:
@@ -86,7 +87,7 @@ def extract_elements(pages: DataFrame, tag: str = "div", cls: str = "user-commen
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pid, pa.int64()), pa.array(pos, pa.int32()), pa.array(txt, pa.string())],
                 names=["page_id", "pos", "text"])
-    return pages.select("page_id", "html").mapInArrow(run, "page_id long, pos int, text string")
+    return spread(pages.select("page_id", "html")).mapInArrow(run, "page_id long, pos int, text string")
 
 
 def is_item(url: Column) -> Column:
@@ -152,9 +153,14 @@ def drop_malformed_reviews(reviews: DataFrame) -> DataFrame:
                                     "aspects", F.col("body").alias("text"))
 
 
+def latest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """Per URL, the page id of its latest fetch with status 200 (greatest fetched_at,
+    then greatest page_id); a partial aggregate over three narrow columns."""
+    ok = pages.where(F.col("http_status") == 200).select("url", "fetched_at", "page_id")
+    best = ok.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return best
+
+
 def latest_successful(facts: DataFrame) -> DataFrame:
-    """Per URL, its latest fetch with status 200 (greatest fetched_at, then page_id)."""
-    ok = facts.where(F.col("http_status") == 200)
-    best = ok.groupBy("url").agg(F.max_by(F.struct(*[c for c in facts.columns if c != "url"]),
-                                          F.struct("fetched_at", "page_id")).alias("b"))
-    return best.select("url", *[F.col(f"b.{c}").alias(c) for c in facts.columns if c != "url"])
+    """Per URL, its latest fetch with status 200, all columns."""
+    return facts.join(latest_fetch_ids(facts).select("page_id"), "page_id", "left_semi")

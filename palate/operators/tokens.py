@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from palate.functions import text as tx
 from palate.functions.text import TRAILER_TOKENS
 from palate.operators.joins import broadcast_if_small
+from palate.operators.partitioning import spread
 
 LOOKUP_ROW_LIMIT = 5_000_000
 
@@ -25,13 +26,16 @@ def token_stream(df: DataFrame, keep: list[str], text_col: str = "text",
                  drop_last: int = TRAILER_TOKENS) -> DataFrame:
     """One row per token: `keep` columns, ``pos`` (0-based) and ``token`` (lower-cased).
 
-    The split is projected once and trimmed in a second projection, so the regular
-    expression runs once per text (the planner does not merge projections that would
-    evaluate it twice).
+    The text is lower-cased whole before splitting (lower-casing never adds or removes
+    white space, so the tokens are those of lower-casing each token), which keeps the
+    step out of interpreted lambda functions.  The split is projected once and trimmed
+    in a second projection, so the regular expression runs once per text (the planner
+    does not merge projections that would evaluate it twice).
     """
-    split = df.select(*keep, tx.tokenize(tx.strip_punctuation(F.col(text_col))).alias("_all"))
+    lowered = F.lower(tx.strip_punctuation(F.col(text_col)))
+    split = spread(df).select(*keep, tx.tokenize(lowered).alias("_all"))
     kept = tx.drop_trailer(F.col("_all"), drop_last) if drop_last else F.col("_all")
-    return split.select(*keep, F.posexplode(tx.lower_tokens(kept)).alias("pos", "token"))
+    return split.select(*keep, F.posexplode(kept).alias("pos", "token"))
 
 
 def remove_stop_terms(tokens: DataFrame, stop_terms: DataFrame,

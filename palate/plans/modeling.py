@@ -16,7 +16,6 @@ from palate.operators.joins import join_on_key
 from palate.operators.tokens import model_terms
 from palate.operators.weighting import VOCAB_SIZE, TfidfModel, fit_tfidf
 from palate.schemas import ITEM_KEY
-from palate.session import reliable_checkpoint
 from palate.sources.tables import Tables
 
 MODEL_COLUMNS = ["review_id"] + ITEM_KEY + ["avg_rating", "text"]
@@ -31,7 +30,7 @@ def qualified_with_ids(reviews: DataFrame) -> tuple[DataFrame, int]:
     """Qualified items numbered 0..N-1 in key order, checkpointed, and N."""
     stats = items_ops.item_stats(reviews)
     qualified = items_ops.qualified_items(stats)
-    with_ids = reliable_checkpoint(items_ops.assign_dense_ids(qualified))
+    with_ids = items_ops.assign_dense_ids(qualified)  # built on a checkpoint, deterministic
     return with_ids, with_ids.count()
 
 
