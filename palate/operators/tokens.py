@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from palate.functions import text as tx
 from palate.functions.text import TRAILER_TOKENS
 from palate.operators.joins import broadcast_if_small
-from palate.operators.partitioning import spread
 
 LOOKUP_ROW_LIMIT = 5_000_000
 
@@ -33,7 +32,7 @@ def token_stream(df: DataFrame, keep: list[str], text_col: str = "text",
     does not merge projections that would evaluate it twice).
     """
     lowered = F.lower(tx.strip_punctuation(F.col(text_col)))
-    split = spread(df).select(*keep, tx.tokenize(lowered).alias("_all"))
+    split = df.select(*keep, tx.tokenize(lowered).alias("_all"))
     kept = tx.drop_trailer(F.col("_all"), drop_last) if drop_last else F.col("_all")
     return split.select(*keep, F.posexplode(kept).alias("pos", "token"))
 

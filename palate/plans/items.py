@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from palate.functions.values import reads_as_decimal
 from palate.operators import items as it
+from palate.operators.partitioning import spread
 from palate.operators.tokens import model_terms
 from palate.schemas import ASPECTS, ITEM_KEY, REVIEW_COLUMNS
 from palate.session import run_folder
@@ -40,7 +41,7 @@ def assign_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    rows = t.reviews.select("review_id", *ITEM_KEY, "text") \
+    rows = spread(t.reviews.select("review_id", *ITEM_KEY, "text")) \
         .withColumn("_row", F.monotonically_increasing_id())
     terms = model_terms(rows, [*ITEM_KEY, "review_id", "_row"], t.stop_terms, t.lemma_lexicon)
     return it.item_documents(rows, terms)

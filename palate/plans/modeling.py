@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from palate.operators import items as items_ops
 from palate.operators.joins import join_on_key
+from palate.operators.partitioning import spread
 from palate.operators.tokens import model_terms
 from palate.operators.weighting import VOCAB_SIZE, TfidfModel, fit_tfidf
 from palate.schemas import ITEM_KEY
@@ -48,7 +49,7 @@ def item_terms(reviews: DataFrame, items: DataFrame, stop_terms: DataFrame,
 
 def fit_model(spark: SparkSession, folder: str, vocab_size: int = VOCAB_SIZE) -> TfidfModel:
     t = Tables(spark, folder)
-    reviews = project_reviews(t.reviews)
+    reviews = spread(project_reviews(t.reviews))
     items, n = qualified_with_ids(reviews)
     terms = item_terms(reviews, items, t.stop_terms, t.lemma_lexicon, n)
     return fit_tfidf(items, n, terms, vocab_size)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from palate.functions import text as tx
 from palate.operators import tokens as tk
 from palate.operators.joins import join_on_key
+from palate.operators.partitioning import spread
 from palate.schemas import BEER_KEY
 from palate.sources.tables import Tables
 
@@ -61,7 +62,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 def stem_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Per beer, the stemmed text of all its review rows in review id order."""
     t = Tables(spark, folder)
-    rows = t.reviews.select("review_id", *BEER_KEY, "text") \
+    rows = spread(t.reviews.select("review_id", *BEER_KEY, "text")) \
         .withColumn("_row", F.monotonically_increasing_id())
     word_stops = t.stop_terms.where(F.col("term").rlike("\\p{L}"))
     stream = tk.remove_stop_terms(tk.token_stream(rows, [*BEER_KEY, "review_id", "_row"]),
