@@ -7,7 +7,7 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palate.functions.values import decimal_or_null
@@ -27,10 +27,14 @@ def item_stats(reviews: DataFrame, rating_col: str = "avg_rating",
         F.avg(decimal_or_null(F.col(rating_col))).alias("mean_rating"))
 
 
+def is_qualified(min_reviews: int = MIN_REVIEWS, min_mean: float = MIN_MEAN_RATING) -> Column:
+    """True for an item statistics row that passes the quality filter."""
+    return (F.col("review_count") > min_reviews) & (F.col("mean_rating") >= min_mean)
+
+
 def qualified_items(stats: DataFrame, min_reviews: int = MIN_REVIEWS,
                     min_mean: float = MIN_MEAN_RATING) -> DataFrame:
-    return stats.where((F.col("review_count") > min_reviews)
-                       & (F.col("mean_rating") >= min_mean))
+    return stats.where(is_qualified(min_reviews, min_mean))
 
 
 def assign_dense_ids(items: DataFrame, order: list[str] = ITEM_KEY,

@@ -10,12 +10,33 @@ from palate.functions.values import reads_as_decimal
 from palate.operators import items as it
 from palate.operators.partitioning import spread
 from palate.operators.tokens import model_terms
+from palate.plans import modeling
 from palate.schemas import ASPECTS, ITEM_KEY, REVIEW_COLUMNS
 from palate.session import run_folder
 from palate.sources.csv_export import export_csv, read_csv_export
 from palate.sources.tables import Tables
 
 
+def project_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The review columns the model reads: review id, item key, site rating and text.
+
+    Only these columns reach the scan's read schema; the other review fields stay on disk.
+    """
+    return modeling.project_reviews(Tables(spark, folder).reviews)
+
+
+def count_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes of the model's input in one row: review rows, distinct items, qualified items.
+
+    One grouping pass by item key (partial counts per task), then a global sum over the
+    per-item rows.
+    """
+    stats = it.item_stats(Tables(spark, folder).reviews)
+    return stats.agg(F.coalesce(F.sum("review_count"), F.lit(0)).cast("long").alias("reviews"),
+                     F.count(F.lit(1)).alias("items"),
+                     F.count(F.when(it.is_qualified(), 1)).alias("qualified_items"))
+
+
 def item_stats(spark: SparkSession, folder: str) -> DataFrame:
     return it.item_stats(Tables(spark, folder).reviews)
 
@@ -101,6 +122,11 @@ SELECT {_KEY}, count(*) AS review_count,
        avg(CASE WHEN {_DEC.format(x='avg_rating')} THEN CAST({_TRIM.format(x='avg_rating')} AS DOUBLE) END) AS mean_rating
 FROM reviews GROUP BY {_KEY}"""
 QUALIFIED_ITEMS_SQL = f"SELECT * FROM ({ITEM_STATS_SQL}) WHERE review_count > 20 AND mean_rating >= 3.0"
+PROJECT_REVIEWS_SQL = "SELECT review_id, brewery_name, beer_name, state, beer_style, avg_rating, text FROM reviews"
+COUNT_ITEMS_SQL = f"""
+SELECT CAST(coalesce(sum(review_count), 0) AS BIGINT) AS reviews, count(*) AS items,
+       count(*) FILTER (WHERE review_count > 20 AND mean_rating >= 3.0) AS qualified_items
+FROM ({ITEM_STATS_SQL})"""
 ASSIGN_DENSE_IDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY brewery_name NULLS FIRST, beer_name NULLS FIRST,
        state NULLS FIRST, beer_style NULLS FIRST) - 1 AS BIGINT) AS id, {_KEY}

@@ -38,6 +38,13 @@ def drop_trailer(spark: SparkSession, folder: str) -> DataFrame:
         .alias("tokens"))
 
 
+def change_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review's tokens lower-cased: punctuation out, split, trailer dropped, lowered."""
+    return _distinct_texts(spark, folder).select(
+        "review_id", tx.lower_tokens(tx.drop_trailer(tx.tokenize(tx.strip_punctuation(F.col("text")))))
+        .alias("tokens"))
+
+
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reviews = _distinct_texts(spark, folder)
@@ -93,6 +100,7 @@ _LOWERED = f"""
 low AS (SELECT review_id, list_transform({_DROPPED}, lambda x: lower(x)) AS tk
         FROM (SELECT DISTINCT review_id, {_SPLIT.format(x=_CLEAN)} AS tk FROM reviews)),
 stop AS (SELECT list(term) AS s FROM stop_terms)"""
+CHANGE_CASE_SQL = f"WITH {_LOWERED} SELECT review_id, tk AS tokens FROM low"
 REMOVE_STOPWORDS_SQL = f"""
 WITH {_LOWERED}
 SELECT review_id, list_filter(tk, lambda x: NOT list_contains(stop.s, x)) AS tokens FROM low, stop"""
