@@ -38,26 +38,28 @@ def range_scan(queries: DataFrame, catalog: DataFrame, field: str, limit: int =
     """Per query of at least `min_chars` characters: the first `limit` records whose
     `field` is >= the query (code point order, case-sensitive), by value then id.
 
+    Each distinct query text is scanned once and its hits are joined back to every
+    query id that typed it, so a popular query costs one scan.
     Returns ``query_id, pos (1..limit), id, value``.
     """
-    probes = queries.where(F.length("query") >= min_chars).select(
-        F.col("query").alias("_v"), F.lit(0).alias("_kind"),
-        F.col("query_id").alias("_qid"), F.lit(None).cast("long").alias("_cid"))
+    asked = queries.where(F.length("query") >= min_chars).select("query_id", "query")
+    probes = asked.select(F.col("query").alias("_v")).distinct().select(
+        "_v", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_cid"))
     names = catalog.where(F.col(field).isNotNull()).select(
-        F.col(field).alias("_v"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_qid"), F.col("id").alias("_cid"))
+        F.col(field).alias("_v"), F.lit(1).alias("_kind"), F.col("id").alias("_cid"))
     # a query sorts before names equal to it, so its count is of names strictly below
-    order = [F.col("_v").asc(), F.col("_kind").asc(), F.col("_cid").asc(), F.col("_qid").asc()]
+    order = [F.col("_v").asc(), F.col("_kind").asc(), F.col("_cid").asc()]
     counted = with_running_count(probes.unionByName(names), order, F.col("_kind") == 1, "_before")
     positions = counted.where(F.col("_kind") == 1).select(
         F.col("_before").alias("_cpos"), F.col("_cid").alias("id"), F.col("_v").alias("value"))
     bounds = counted.where(F.col("_kind") == 0).select(
-        F.col("_qid").alias("query_id"), F.col("_before").alias("_lb"))
-    wanted = bounds.select("query_id", "_lb", F.explode(
+        F.col("_v").alias("query"), F.col("_before").alias("_lb"))
+    wanted = bounds.select("query", "_lb", F.explode(
         F.sequence(F.col("_lb"), F.col("_lb") + (limit - 1))).alias("_cpos"))
-    return wanted.join(positions, "_cpos").select(
-        "query_id", (F.col("_cpos") - F.col("_lb") + 1).cast("int").alias("pos"),
+    hits = wanted.join(positions, "_cpos").select(
+        "query", (F.col("_cpos") - F.col("_lb") + 1).cast("int").alias("pos"),
         F.col("id").cast("long").alias("id"), "value")
+    return asked.join(hits, "query").select("query_id", "pos", "id", "value")
 
 
 def name_range_scan(queries: DataFrame, catalog: DataFrame, limit: int = SCAN_LIMIT) -> DataFrame:
@@ -105,20 +107,25 @@ def _grams(text: Column, n: int) -> Column:
 
 
 def name_contains(queries: DataFrame, catalog: DataFrame, gram: int = GRAM) -> DataFrame:
-    """Per non-empty query, every record whose label contains it, both lower-cased."""
+    """Per non-empty query, every record whose label contains it, both lower-cased.
+
+    Matches are found once per distinct lower-cased query text, then joined back to the
+    query ids that asked it.
+    """
     labelled = with_labels(catalog).select("id", "label", F.lower("label").alias("_low"))
     index = labelled.select("id", F.explode(F.array_union(
         F.flatten(F.array(*[_grams(F.col("_low"), g) for g in range(1, gram)])),
         _grams(F.col("_low"), gram))).alias("_gram")).where(F.length("_gram") > 0)
-    index = index.where(F.length("_gram") >= 1)
     gram_df = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))
-    q = queries.where(F.col("query").isNotNull() & (F.length("query") > 0)).select(
+    asked = queries.where(F.col("query").isNotNull() & (F.length("query") > 0)).select(
         "query_id", F.lower("query").alias("_q"))
-    q_grams = q.select("query_id", "_q", F.explode(_grams(F.col("_q"), gram)).alias("_gram"))
+    q_grams = asked.select("_q").distinct().select(
+        "_q", F.explode(_grams(F.col("_q"), gram)).alias("_gram"))
     rated = q_grams.join(gram_df, "_gram", "left").withColumn("_df", F.coalesce("_df", F.lit(0)))
-    probe = rated.groupBy("query_id", "_q").agg(F.min_by("_gram", F.struct("_df", "_gram")).alias("_gram"))
+    probe = rated.groupBy("_q").agg(F.min_by("_gram", F.struct("_df", "_gram")).alias("_gram"))
     cands = probe.join(index, "_gram").join(labelled, "id")
-    return cands.where(F.contains(F.col("_low"), F.col("_q"))).select(
+    found = cands.where(F.contains(F.col("_low"), F.col("_q"))).select("_q", "id", "label")
+    return asked.join(found, "_q").select(
         "query_id", F.col("id").cast("long").alias("id"), "label")
 
 
@@ -139,16 +146,23 @@ def _words(text: Column) -> Column:
 
 
 def name_token_search(queries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Records where every query word starts some word of the beer or maker name."""
+    """Records where every query word starts some word of the beer or maker name.
+
+    Each distinct word list is matched once, then joined back to its query ids.
+    """
     recs = catalog.select("id", F.concat(_words(F.col("beer_name")),
                                          _words(F.col("brewery_name"))).alias("_words"))
     prefixes = recs.select("id", F.explode("_words").alias("_w")).select(
         "id", F.explode(F.transform(F.sequence(F.lit(1), F.length("_w")),
                                     lambda n: F.substring("_w", 1, n))).alias("_p")).distinct()
-    q = queries.select("query_id", _words(F.col("query")).alias("_qw")).where(F.size("_qw") > 0)
+    asked = queries.select("query_id", _words(F.col("query")).alias("_qw")) \
+        .where(F.size("_qw") > 0).withColumn("_key", F.array_join("_qw", " "))
+    q = asked.select("_key", "_qw").dropDuplicates(["_key"])
     # probe with the longest query word, the most selective prefix
     q = q.withColumn("_p", F.aggregate("_qw", F.lit(""), lambda acc, w: F.when(
         F.length(w) > F.length(acc), w).otherwise(acc)))
     cands = q.join(prefixes, "_p").join(recs, "id")
     ok = F.forall("_qw", lambda t: F.exists("_words", lambda w: F.startswith(w, t)))
-    return cands.where(ok).select("query_id", F.col("id").cast("long").alias("id")).distinct()
+    found = cands.where(ok).select("_key", "id").distinct()
+    return asked.join(found, "_key").select(
+        "query_id", F.col("id").cast("long").alias("id")).distinct()

@@ -90,6 +90,37 @@ def test_range_scan_is_case_sensitive_and_unbounded(spark):
     assert by_q[3][:2] == ["(512) IPA", "Pale Ale"]
 
 
+def test_repeated_queries_get_the_same_hits_as_one(spark):
+    # a popular query typed under many ids, its lower-cased twin, and odd rows
+    cat = spark.createDataFrame([(0, "Pale Ale", "North Works"), (1, "Amber", "Pale Horse Co."),
+                                 (2, "Pale Ale", "South Works"), (3, None, "Nameless"),
+                                 (4, "Stout", None)],
+                                "id long, beer_name string, brewery_name string")
+    rows = [(i, "Pale") for i in range(40)] + [(100, "pale"), (101, None), (102, ""), (103, "Pa"),
+                                                (104, "  ")]
+    q = spark.createDataFrame(rows, "query_id long, query string")
+    lone = spark.createDataFrame([(0, "Pale")], "query_id long, query string")
+
+    def per_id(df, cols):
+        out = {}
+        for r in df.collect():
+            out.setdefault(r["query_id"], []).append(tuple(r[c] for c in cols))
+        return {k: sorted(v, key=str) for k, v in out.items()}
+
+    cases = [(search.range_scan(q, cat, "beer_name"), search.range_scan(lone, cat, "beer_name"),
+              ["pos", "id", "value"]),
+             (search.name_contains(q, cat), search.name_contains(lone, cat), ["id", "label"]),
+             (search.name_token_search(q, cat), search.name_token_search(lone, cat), ["id"])]
+    for many, one, cols in cases:
+        got, want = per_id(many, cols), per_id(one, cols)[0]
+        assert all(got[i] == want for i in range(40))
+        assert not {101, 102, 104} & set(got)
+    contains = per_id(search.name_contains(q, cat), ["id"])
+    assert contains[100] == [(0,), (1,), (2,)]
+    assert contains[103] == [(0,), (1,), (2,)]
+    assert 103 not in per_id(search.range_scan(q, cat, "beer_name"), ["id"])
+
+
 def test_highlight_is_literal_and_case_blind(spark):
     df = spark.createDataFrame([("A|B (512) a|b", "a|b")], "label string, q string")
     assert df.select(highlight_match(F.col("label"), F.col("q"))).first()[0] == \
