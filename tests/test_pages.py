@@ -163,3 +163,21 @@ def test_assembled_reviews(spark, folder):
     assert (b["beer_style"], b["text"], b["taste"]) == ("Amber, Red", "Fine, cut off here", "3.5")
     stored = collect(pages.write_reviews(spark, folder))
     assert len(stored) == 2 and len({r["review_id"] for r in stored}) == 2
+
+
+def test_elements_read_leniently(spark):
+    from palate.operators.pages import extract_elements
+    html = ('<DIV class="x user-comment">Outer &amp; <div class="user-comment">inner\n  one</div> tail</DIV>'
+            '<div class="user-comments">not this</div><p><div class="user-comment">unclosed <b>bold</p>'
+            '<div class="User-comment">wrong case</div><div class="user-comment">cut <sp')
+    df = spark.createDataFrame([(1, html), (2, "<p>none</p>"), (3, None)], "page_id long, html string")
+    got = sorted((r["page_id"], r["pos"], r["text"]) for r in extract_elements(df).collect())
+    assert got == [(1, 0, "Outer & inner one tail"), (1, 1, "inner one"), (1, 2, "unclosed bold"),
+                   (1, 3, "cut")]
+
+
+def test_whole_crawl_stores_the_assembled_reviews(spark, folder):
+    stored = collect(pages.crawl_reviews_from_pages(spark, folder))
+    assembled = collect(pages.assemble_reviews(spark, folder))
+    assert sorted(r["text"] for r in stored) == sorted(r["text"] for r in assembled)
+    assert sorted(r["review_id"] for r in stored) == [0, 1]
