@@ -12,6 +12,7 @@ from palate.plans import items
 from palate.schemas import CATALOG, CATALOG_COLUMNS, REVIEW_COLUMNS, REVIEWS
 from palate.sources.catalog_store import upsert, upsert_version
 from palate.sources.review_store import write_reviews
+from palate.sources.reviews_json import documents_to_table, read_reviews_json
 
 
 def _record(i, name, first=None):
@@ -88,3 +89,23 @@ def test_aspect_lines(spark):
     assert got[2] == {"look": "5"}
     assert got[3] is None and got[4] is None and got[5] is None and got[7] is None
     assert got[6] == {"overall": "4.5/5"}
+
+
+def test_json_dump_keeps_raw_strings_and_bad_lines(spark, tmp_path):
+    # a made-up dump: numbers as text, an unknown key, a missing field and a broken line
+    lines = ['{"review_id": 1, "beer_name": "Ale", "avg_rating": "3.90", "num_ratings": "48,112", "extra": 1}',
+             r'{"review_id": 2, "text": "caf\u00e9 \"quoted\"\nline"}',
+             '{"review_id": 3, "beer_name": "cut',
+             '{"review_id": 4, "abv": "?", "ba_score": 4.25}']
+    path = tmp_path / "dump.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = {r["review_id"]: r for r in read_reviews_json(spark, str(path)).cache().collect()}
+    assert got[1]["avg_rating"] == "3.90" and got[1]["num_ratings"] == "48,112"
+    assert got[1]["_corrupt_record"] is None and got[1]["text"] is None
+    assert got[2]["text"] == 'caf\u00e9 "quoted"\nline'
+    assert got[4]["abv"] == "?" and got[4]["ba_score"] == 4.25
+    broken = [r for r in got.values() if r["_corrupt_record"] is not None]
+    assert len(broken) == 1 and broken[0]["_corrupt_record"] == lines[2]
+    table = documents_to_table(spark, str(path))
+    assert {"review_id", "beer_name", "avg_rating", "num_ratings", "extra", "text", "abv", "ba_score"} \
+        <= set(table.columns)
