@@ -1,13 +1,17 @@
 """Helpers for streams over the stored tables.
 
 A file stream reads one table file of a folder.  Each micro-batch writes its result
-as a new version folder named by the batch id, overwriting only that version, so a
-batch replayed after a restart rewrites the same version instead of adding rows twice.
-The stream's own checkpoint keeps the progress.
+as a version named by the batch id.  An attempt writes into a new folder of its own
+under the version; a batch replayed after a restart finds its version already
+committed and writes nothing, so no rows are added twice and nothing is overwritten.
+Readers take one committed attempt per version.  The stream's own checkpoint keeps
+the progress.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from palate.session import run_folder
@@ -22,20 +26,52 @@ def version_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={batch_id:012d}"
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the complete versions written so far (Spark marks each with _SUCCESS)."""
+def _committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """Per batch id, the path of its first committed attempt (marked with _SUCCESS)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(table)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        if not name.startswith("batch="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
+                          if a.getPath().getName().startswith("attempt=")
+                          and fs.exists(Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            out[int(name.split("=", 1)[1])] = attempts[0]
+    return out
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids of the complete versions written so far."""
+    return sorted(_committed(spark, table))
+
+
+def read_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(_committed(spark, table)[batch_id])
+
+
+def read_all_versions(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The union of every committed version (an empty table when there is none)."""
+    paths = [p for _, p in sorted(_committed(spark, table).items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_version(df: DataFrame, table: str, batch_id: int) -> None:
+    """Writes `df` as the version of `batch_id` unless that version is already committed."""
+    spark = df.sparkSession
+    if batch_id in _committed(spark, table):
+        return
+    attempt = f"{version_path(table, batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
 
 
 def stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from palate.operators.positions import with_prefix_max
 from palate.schemas import FETCHED_PAGES
-from palate.streaming.common import run_available, stream_folders, stream_table, version_path, versions
+from palate.streaming.common import (read_version, run_available, stream_folders, stream_table,
+                                     versions, write_version)
 
 ALLOWED_DELAY = dt.timedelta(hours=24)
 LATEST_COLUMNS = ["url", "page_id", "fetched_at", "html"]
@@ -44,18 +45,21 @@ def start_latest_pages(spark: SparkSession, folder: str, checkpoint: str, table:
     pages = stream_table(spark, folder, "fetched_pages", FETCHED_PAGES, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in versions(spark, table):
+            return  # committed before a restart
         earlier = [v for v in versions(spark, table) if v < batch_id]
-        prev = spark.read.parquet(version_path(table, earlier[-1])) if earlier else None
+        prev = read_version(spark, table, earlier[-1]) if earlier else None
         carried = None
         if earlier:
-            carried = spark.read.parquet(version_path(table + "_watermark", earlier[-1])).first()["max_fetched_at"]
+            carried = read_version(spark, table + "_watermark", earlier[-1]).first()["max_fetched_at"]
         kept = on_time(batch, carried).where(F.col("http_status") == 200).select(*LATEST_COLUMNS)
         merged = latest_per_url(kept if prev is None else prev.unionByName(kept))
         seen = batch.agg(F.max("fetched_at").alias("m")).first()["m"]
         top = max([x for x in (carried, seen) if x is not None], default=None)
-        spark.createDataFrame([(top,)], "max_fetched_at timestamp").write.mode("overwrite").parquet(
-            version_path(table + "_watermark", batch_id))
-        merged.write.mode("overwrite").parquet(version_path(table, batch_id))
+        # the watermark goes first: a version of the table implies its watermark exists
+        write_version(spark.createDataFrame([(top,)], "max_fetched_at timestamp"),
+                      table + "_watermark", batch_id)
+        write_version(merged, table, batch_id)
 
     run_available(pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
@@ -64,7 +68,7 @@ def stream_latest_pages(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint, table = stream_folders(spark, "latest-pages-stream")
     start_latest_pages(spark, folder, checkpoint, table)
     done = versions(spark, table)
-    return spark.read.parquet(version_path(table, done[-1])).select(*LATEST_COLUMNS)
+    return read_version(spark, table, done[-1]).select(*LATEST_COLUMNS)
 
 
 STREAM_LATEST_PAGES_SQL = """

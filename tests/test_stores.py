@@ -11,7 +11,7 @@ from palate.functions.aspects import parse_aspect_scores
 from palate.plans import items
 from palate.schemas import CATALOG, CATALOG_COLUMNS, REVIEW_COLUMNS, REVIEWS
 from palate.sources.catalog_store import upsert, upsert_version
-from palate.sources.review_store import write_reviews
+from palate.sources.review_store import read_latest, runs, write_reviews
 from palate.sources.reviews_json import documents_to_table, read_reviews_json
 
 
@@ -47,10 +47,16 @@ def test_review_store_clears_then_numbers_appends(spark):
         rows = [tuple(t if f == "text" else (4.0 if f == "ba_score" else None) for f in fields) for t in texts]
         return spark.createDataFrame(rows, schema)
 
-    write_reviews(spark, [batch(["left over"])], path, ["text"])
+    first = write_reviews(spark, [batch(["left over"])], path, ["text"])
+    assert [r["text"] for r in first.collect()] == ["left over"]
     stored = write_reviews(spark, [batch(["b", "a"]), batch(["c", None])], path, ["text"])
     got = sorted((r["review_id"], r["text"]) for r in stored.collect())
     assert got == [(0, "a"), (1, "b"), (2, None), (3, "c")]
+    assert sorted((r["review_id"], r["text"]) for r in read_latest(spark, path).collect()) == got
+    # the earlier run is still on disk, unchanged
+    earlier = runs(spark, path)
+    assert len(earlier) == 2
+    assert [r["text"] for r in spark.read.parquet(earlier[0]).collect()] == ["left over"]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
