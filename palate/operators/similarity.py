@@ -159,6 +159,8 @@ def cosine_to(vec, target: list[float]):
 
 def _signatures(vec_col, planes: np.ndarray):
     """One bit per hyperplane: the sign of the vector's projection, packed in a long."""
+    if len(planes) == 0:
+        return F.lit(0).cast("long")
     bits = []
     for j, p in enumerate(planes):
         lit = F.array(*[F.lit(float(x)) for x in p])
@@ -172,20 +174,34 @@ def _signatures(vec_col, planes: np.ndarray):
 
 
 def approx_top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_K,
-                         tables: int = 8, bits: int = 6, block_rows: int = BLOCK_ROWS,
-                         seed: int = 7) -> DataFrame:
+                         tables: int = 8, bucket_rows: int = BLOCK_ROWS,
+                         block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
     """Approximate top `k` by cosine: vectors sharing a random-hyperplane signature in
     any of `tables` hash tables are compared exactly.
 
+    The signature has ``floor(log2(N / bucket_rows))`` bits, so a bucket holds about
+    `bucket_rows` vectors whatever the table size: up to `bucket_rows` vectors the
+    search is exact (one bucket, one table), and beyond that the work per vector stays
+    near `tables * bucket_rows` comparisons.  Recall then depends on how clustered the
+    vectors are; a larger `bucket_rows` or more `tables` buys recall with work.
+
     A bucket larger than `block_rows` is cut into sub-blocks compared pair by pair, so
     no task holds more than two sub-blocks however skewed the buckets are.  Reported
-    cosines are exact; only the candidate set is approximate.
+    cosines are exact; only the candidate set is approximate.  A vector that scores 0
+    with everything (null, all zeros, a null or NaN entry) gets its exact answer: the
+    `k` smallest other ids.
     """
-    vectors = prepare_vectors(df, id_col, vec_col).where(F.col("_vec").isNotNull())
+    prepared = prepare_vectors(df, id_col, vec_col)
+    dead = _zero_vector_neighbors(prepared, k)
+    vectors = prepared.where(F.col("_vec").isNotNull())
     dims = [r[0] for r in vectors.select(F.size("_vec")).distinct().limit(2).collect()]
     if not dims:
-        return df.sparkSession.createDataFrame([], "id long, rank int, neighbor_id long, cosine double")
+        return dead
     dim = dims[0]
+    n = vectors.count()
+    bits = max(0, int(math.floor(math.log2(max(n, 1) / bucket_rows)))) if n > bucket_rows else 0
+    if bits == 0:
+        tables = 1
     rng = np.random.default_rng(seed)
     sigs = [_signatures(F.col("_vec"), rng.standard_normal((bits, dim))).alias(f"_s{t}")
             for t in range(tables)]
@@ -208,7 +224,22 @@ def approx_top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_
     cands = pairs.groupBy("_t", "_s", "_pa", "_pb").applyInPandas(
         per_group, "id long, neighbor_id long, cosine double")
     distinct = cands.groupBy("id", "neighbor_id").agg(F.max("cosine").alias("cosine"))
-    return _rank(distinct, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
+    live = _rank(distinct, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
+    return live.unionByName(dead)
+
+
+def _zero_vector_neighbors(prepared: DataFrame, k: int) -> DataFrame:
+    """For each vector that scores 0 with every other, its `k` smallest other ids.
+
+    Only the `k + 1` smallest ids of the table reach the driver; each such vector then
+    takes the first `k` of them that are not its own id.
+    """
+    smallest = [r["_id"] for r in prepared.select("_id").distinct().orderBy("_id").limit(k + 1).collect()]
+    dead = prepared.where(F.col("_vec").isNull()).select("_id").distinct()
+    ids = F.array(*[F.lit(i).cast("long") for i in smallest]) if smallest else F.array().cast("array<bigint>")
+    firsts = F.slice(F.filter(ids, lambda x: x != F.col("_id")), 1, k)
+    return dead.select(F.col("_id").alias("id"), F.posexplode(firsts).alias("_r", "neighbor_id")).select(
+        "id", (F.col("_r") + 1).cast("int").alias("rank"), "neighbor_id", F.lit(0.0).alias("cosine"))
 
 
 def _cross_topk_fn(k: int):

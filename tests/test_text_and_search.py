@@ -140,13 +140,22 @@ def test_approximate_neighbors_recall(spark):
     rng = np.random.default_rng(5)
     centers = rng.standard_normal((20, 16))
     vecs = np.repeat(centers, 30, axis=0) + 0.3 * rng.standard_normal((600, 16))
-    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "vec_id long, v array<double>")
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vecs)]
+    # odd rows: all zeros, null, a NaN entry; each scores 0 with every other vector
+    rows += [(1000, [0.0] * 16), (1001, None), (1002, [float("nan")] + [1.0] * 15)]
+    df = spark.createDataFrame(rows, "vec_id long, v array<double>")
     exact = similarity.top_neighbors(df, "vec_id", "v").collect()
-    approx = similarity.approx_top_neighbors(df, "vec_id", "v").collect()
-    want, got = {}, {}
+    want = {}
     for r in exact:
         want.setdefault(r["id"], set()).add(r["neighbor_id"])
-    for r in approx:
-        got.setdefault(r["id"], set()).add(r["neighbor_id"])
-    recall = np.mean([len(want[i] & got.get(i, set())) / len(want[i]) for i in want])
-    assert recall >= 0.9
+    # one bucket (the table fits a block: exact), then hashed buckets of about 64 vectors
+    for bucket_rows, floor in ((1024, 1.0), (64, 0.9)):
+        approx = similarity.approx_top_neighbors(df, "vec_id", "v", bucket_rows=bucket_rows).collect()
+        for dead in (1000, 1001, 1002):
+            mine = sorted((r["rank"], r["neighbor_id"], r["cosine"]) for r in approx if r["id"] == dead)
+            assert mine == [(1, 0, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0), (5, 4, 0.0)]
+        got = {}
+        for r in approx:
+            got.setdefault(r["id"], set()).add(r["neighbor_id"])
+        recall = np.mean([len(want[i] & got.get(i, set())) / len(want[i]) for i in want])
+        assert recall >= floor
