@@ -21,21 +21,33 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """The size of `df`'s values, each row counted as its JSON text in UTF-8: one
+    aggregate job.  Only called on tables already known to have few rows."""
+    size = df.select(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).alias("_b")) \
+        .agg(F.sum("_b")).first()[0]
+    return int(size or 0)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                        known_rows: int | None = None) -> DataFrame:
     """`df` with a broadcast hint when it is known to be small.
 
-    Small means: a known row count of at most `max_rows`, else a planner estimate under
-    `BROADCAST_BYTE_LIMIT`, else a counted row count of at most `max_rows`.  Larger
-    tables are left to the planner: a shuffle join, which adaptive execution can still
-    turn into a broadcast at run time or split when a key is skewed.
+    Small means: a planner estimate (file sizes for a scan) under
+    `BROADCAST_BYTE_LIMIT`, or else at most `max_rows` rows (known or counted) whose
+    measured size is under `BROADCAST_BYTE_LIMIT` as well, so long strings cannot make
+    a table with few rows too big to copy to every task.  Larger tables are left to
+    the planner: a shuffle join, which adaptive execution can still turn into a
+    broadcast at run time or split when a key is skewed.
     """
-    if known_rows is not None:
-        return F.broadcast(df) if known_rows <= max_rows else df
-    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
-        return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if known_rows is not None and known_rows > max_rows:
+        return df
+    if known_rows is None:
+        if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+            return F.broadcast(df)
+        if df.limit(max_rows + 1).count() > max_rows:
+            return df
+    return F.broadcast(df) if measured_bytes(df) <= BROADCAST_BYTE_LIMIT else df
 
 
 def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",

@@ -159,3 +159,18 @@ def test_approximate_neighbors_recall(spark):
             got.setdefault(r["id"], set()).add(r["neighbor_id"])
         recall = np.mean([len(want[i] & got.get(i, set())) / len(want[i]) for i in want])
         assert recall >= floor
+
+
+def test_broadcast_needs_few_rows_and_few_bytes(spark):
+    from palate.operators.joins import broadcast_if_small, measured_bytes
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(3)], "k long, s string")
+    assert measured_bytes(small) == 3 * len('{"k":0,"s":"xxxxxxxxxx"}')
+    assert hinted(broadcast_if_small(small, known_rows=3))
+    # few rows, but each one far too long to copy to every task
+    wide = spark.range(3).withColumnRenamed("id", "k").withColumn("s", F.repeat(F.lit("y"), 30_000_000))
+    assert not hinted(broadcast_if_small(wide, known_rows=3))
+    assert not hinted(broadcast_if_small(small, max_rows=2, known_rows=3))
