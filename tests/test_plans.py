@@ -39,3 +39,21 @@ def test_item_aggregates_combine_before_the_shuffle(spark, folder):
     for df in (items.item_stats(spark, folder), items.count_items(spark, folder)):
         assert "partial_count" in _plan(df)
         assert _read_columns(df) == {"brewery_name", "beer_name", "state", "beer_style", "avg_rating"}
+
+
+def _no_pair_joins_cases():
+    from palate.plans import catalog, search, text, vectors, weighting
+    return [search.name_range_scan, search.search_candidates, search.search_suggestions,
+            search.name_contains, search.rank_suggestions, search.name_token_search,
+            search.highlight_match, catalog.recommend_for_requests, catalog.resolve_label,
+            catalog.catalog_integrity, catalog.lookup_item, text.preprocess_text, text.stem_reviews,
+            items.item_documents, items.dedupe_reviews, vectors.top_neighbors,
+            vectors.approx_top_neighbors, vectors.cosine_similarity, vectors.rank_against_item,
+            weighting.describe_items]
+
+
+@pytest.mark.parametrize("query", _no_pair_joins_cases(), ids=lambda f: f.__name__)
+def test_no_query_pairs_rows_without_a_key(spark, folder, query):
+    plan = query(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
