@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-# Planner size estimate (bytes) under which a table is broadcast without counting it.
+# Measured size (bytes) under which a table of few rows is broadcast.
 BROADCAST_BYTE_LIMIT = 64 << 20
 
+# Planner size estimate (bytes) under which a table is broadcast without measuring it.
+# A scan's estimate is its compressed file size, which can grow several times in memory,
+# so this stays well under the measured limit.
+ESTIMATE_BYTE_LIMIT = 8 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of `df` (file sizes for a scan), without a job."""
@@ -34,16 +39,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     """`df` with a broadcast hint when it is known to be small.
 
     Small means: a planner estimate (file sizes for a scan) under
-    `BROADCAST_BYTE_LIMIT`, or else at most `max_rows` rows (known or counted) whose
-    measured size is under `BROADCAST_BYTE_LIMIT` as well, so long strings cannot make
-    a table with few rows too big to copy to every task.  Larger tables are left to
+    `ESTIMATE_BYTE_LIMIT`, or else at most `max_rows` rows (known or counted) whose
+    measured size is under `BROADCAST_BYTE_LIMIT`, so long strings cannot make a table
+    with few rows too big to copy to every task.  Larger tables are left to
     the planner: a shuffle join, which adaptive execution can still turn into a
     broadcast at run time or split when a key is skewed.
     """
     if known_rows is not None and known_rows > max_rows:
         return df
     if known_rows is None:
-        if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+        if estimated_bytes(df) <= ESTIMATE_BYTE_LIMIT:
             return F.broadcast(df)
         if df.limit(max_rows + 1).count() > max_rows:
             return df
