@@ -21,7 +21,8 @@ ESTIMATE_BYTE_LIMIT = 8 << 20
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of `df` (file sizes for a scan), without a job."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
     except Exception:
         return 1 << 62
 
