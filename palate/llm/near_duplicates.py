@@ -5,9 +5,10 @@
 2. Documents with equal sets form a class; only its smallest id goes on, so thousands of
    copies cost one row.
 3. Documents that share a band hash are candidates.  Each is first compared with the
-   smallest id of its band.  Bands whose documents still lie in different components are
-   then compared between those components, so that no link is lost and no group of
-   similar documents is expanded into all its pairs.
+   most central document of its band.  Bands whose documents still lie in different components are
+   then compared between those components, but for pairs whose known distances from the
+   central document rule them out.  So no link is lost, and a group of similar documents
+   is not expanded into all its pairs.
 4. A candidate pair goes on if the similarity estimated from the packed bits, corrected
    for chance agreement, comes within five standard deviations of the threshold; the full
    shingle sets decide.
@@ -108,32 +109,42 @@ def _set_batches(width: int):
     return run
 
 
-def _confirm_batches(percent: int):
-    def run(batches):
-        for batch in batches:
-            a, b = [], []
-            for pair in zip(*(batch[c].to_pylist() for c in ("a", "b", "left", "right"))):
-                left, right = (np.frombuffer(x, np.uint64) for x in pair[2:])
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                if 100 * shared >= percent * (len(left) + len(right) - shared):
-                    a.append(pair[0]), b.append(pair[1])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-    return run
+def _measure_batches(batches):
+    """The number of shingles that only one side of each pair has."""
+    for batch in batches:
+        differing = []
+        for pair in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
+            left, right = (np.frombuffer(x, np.uint64) for x in pair)
+            differing.append(len(left) + len(right) - 2 * len(np.intersect1d(left, right, assume_unique=True)))
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["n"], pa.array(differing, pa.int64())],
+                                         ["a", "b", "n", "differing"])
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, id_col: str, text_col: str,
-               width: int, percent: int) -> DataFrame:
-    """Those of `pairs(a, b)` whose full shingle sets are similar enough."""
-    packed = sketches.select("id", "packed")
-    likely = stored(
-        pairs.join(packed.toDF("a", "left"), "a").join(packed.toDF("b", "right"), "b")
-        .where(estimated_similarity("left", "right") >= _lowest_estimate(percent / 100)).select("a", "b"), "pairs")
-    wanted = likely.select(F.col("a").alias("_id")).union(likely.select("b")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-    sets = stored(texts.join(wanted, "_id", "left_semi").mapInArrow(_set_batches(width), "id long, shingles binary"), "sets")
+def _near(differing: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets of `sizes` shingles together, of which `differing` are on one side only,
+    have a Jaccard similarity of `percent` hundredths."""
+    return differing * (100 + percent) <= sizes * (100 - percent)
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`pairs(a, b)` with the sizes of their full shingle sets and how far these differ."""
+    size = (F.octet_length("left") + F.octet_length("right")) / 8
     return stored(
-        likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        .select("a", "b", "left", "right").mapInArrow(_confirm_batches(percent), "a long, b long"), "links")
+        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        .select("a", "b", size.cast("long").alias("n"), "left", "right")
+        .mapInArrow(_measure_batches, "a long, b long, n long, differing long"), "measured")
+
+
+def _hubs(shared: DataFrame) -> DataFrame:
+    """The most central document of each band: `band, hub`.
+
+    The hub is the document whose bands hold the most documents in all.  Of a text and its
+    edited copies that is the text itself, which is closer to every copy than two copies
+    are to each other."""
+    weight = shared.groupBy("id").agg(F.sum("n").alias("weight"))
+    return (shared.select("id", "band").join(weight, "id").groupBy("band")
+            .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+            .select("band", (-F.col("top.id")).alias("hub")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -152,25 +163,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(
         sketches.where("id is not null and set_key is not null").groupBy("set_key", "n_shingles")
         .agg(F.min("id").alias("first")), "classes")
-    firsts = sketches.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    banded = stored(firsts.select("id", F.explode("bands").alias("band")), "bands")
-    hubs = (banded.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("band", "hub"))
-    near_hub = banded.join(hubs, "band").where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = _confirmed(near_hub, firsts, docs, id_col, text_col, width, percent)
+    firsts = classes.select(F.col("first").alias("id")).distinct()
+    banded = sketches.join(firsts, "id", "left_semi").dropDuplicates(["id"]).select("id", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(banded.join(sizes, "band"), "bands")
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("binary").alias("_text"))
+    # The documents with a candidate grow with the corpus, so this is a shuffle join at every size.
+    wanted = shared.select(F.col("id").alias("_id")).distinct().hint("merge")
+    sets = stored(texts.join(wanted, "_id", "left_semi").mapInArrow(_set_batches(width), "id long, shingles binary"), "sets")
+    packed = stored(sketches.select("id", "n_shingles", "packed").join(shared.select("id").distinct(), "id", "left_semi"), "packed")
+    likely = estimated_similarity("packed_a", "packed_b") >= _lowest_estimate(percent / 100)
+
+    members = stored(shared.select("id", "band").join(_hubs(shared), "band"), "members")
+    pair = [F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")]
+    sides = [packed.select(F.col("id").alias(x), F.col("packed").alias(f"packed_{x}")) for x in "ab"]
+    by_hub = members.where("id <> hub").select(*pair).distinct().join(sides[0], "a").join(sides[1], "b").where(likely)
+    measured = _measured(by_hub.select("a", "b"), sets)
+    links = measured.where(_near(F.col("differing"), F.col("n"), percent)).select("a", "b")
     components = connected_components(links)
 
-    placed = banded.join(components, "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("hub"))
-             .where("low < high").select("band", "hub"))
-    open_rows = stored(placed.join(split, "band"), "open")
-    left, right = (open_rows.select("band", *[F.col(c).alias(c + side) for c in ("id", "component", "hub")])
-                   for side in ("_a", "_b"))
-    across = (left.join(right, "band")
-              .where("component_a <> component_b and id_a < id_b and id_a <> hub_a")
+    placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band"))
+    # Two sets differ at least by the difference of their distances from the hub.
+    far = measured.select("a", "b", F.col("differing").alias("far"))
+    open_rows = stored(placed.join(split, "band").select("*", *pair).join(far, ["a", "b"], "left").join(packed, "id")
+                       .select("band", "id", "component", "n_shingles", "packed", F.when(F.col("id") == F.col("hub"), 0).otherwise(F.col("far")).alias("far")), "open")
+    left, right = (open_rows.withColumnsRenamed({c: f"{c}_{x}" for c in open_rows.columns}) for x in "ab")
+    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
+    within = F.coalesce(_near(F.abs(F.col("far_a") - F.col("far_b")), sizes, percent), F.lit(True))
+    similar_size = _near(F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")), sizes, percent)
+    across = (left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") != F.col("component_b"))
+                        & (F.col("id_a") < F.col("id_b")) & similar_size & within & likely)
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    more = _confirmed(across, firsts, docs, id_col, text_col, width, percent)
+    more = _measured(across.join(measured, ["a", "b"], "left_anti"), sets).where(_near(F.col("differing"), F.col("n"), percent)).select("a", "b")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
