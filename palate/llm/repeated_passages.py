@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document holds, by sorting suffixes.
 
 Only strings of `LENGTH` bytes that can repeat need sorting.  Every such string has an
-anchor: the 14 bytes inside it with the smallest hash.  Equal strings have equal anchors, so
+anchor: the 20 bytes inside it with the smallest hash.  Equal strings have equal anchors, so
 
 1. each document lists its anchors, about one for every twenty bytes, and those that
    no other document has are dropped;
@@ -29,7 +29,7 @@ from palate.llm.words import grouped, mix
 from palate.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR_BYTES = 14
+ANCHOR_BYTES = 20
 BATCH_BYTES = 16 << 20  # documents whose equal pieces are joined before the shuffle
 BLOCK_BYTES = 1 << 20  # pieces sorted together
 _POSITION_BITS = 26
@@ -46,7 +46,11 @@ def _anchors(text: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(text) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     words = words_at(np.frombuffer(text, np.uint8))
-    keys = mix(words[:len(text) - ANCHOR_BYTES + 1] * np.uint64(0x9E3779B97F4A7C15) + words[ANCHOR_BYTES - 8:len(text) - 7])
+    count = len(text) - ANCHOR_BYTES + 1
+    keys = np.zeros(count, np.uint64)
+    for i in (0, 8, ANCHOR_BYTES - 8):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    keys = mix(keys)
     position = np.uint64((1 << _POSITION_BITS) - 1)
     best = (keys & ~position) | np.arange(len(keys), dtype=np.uint64)
     span, width = LENGTH - ANCHOR_BYTES + 1, 1
@@ -86,6 +90,8 @@ def _piece_batches(batches):
         for first, texts in grouped(batch["text"].to_pylist(), BATCH_BYTES):
             rows, smallest = [], {}
             for i, text in enumerate(texts, first):
+                if not shared[i]:
+                    continue
                 keys, starts, ends = anchors(text)
                 wanted = np.isin(keys, np.array(shared[i], np.int64))
                 for key, start, end in zip(keys[wanted].tolist(), starts[wanted].tolist(), ends[wanted].tolist()):
@@ -119,18 +125,23 @@ def _sort_pieces(known: list[tuple], rows: list[tuple]) -> tuple[list[tuple], li
     starts = np.arange(len(which)) + np.repeat(offsets - (np.cumsum(counts) - counts), counts)
     owners = np.array([row[1] for row in firsts])[which]
     held = smallest_owner(text, starts, owners, LENGTH) < owners
-    edges = np.cumsum(counts)
-    found, new = [], {}
-    for row, end, n in zip(firsts, edges, counts):
-        new[row[3]] = held[end - n:end]
-    for anchor, owner, start, piece in rows:
+    piece_first = np.cumsum(counts) - counts
+    opens, closes = held.copy(), held.copy()
+    opens[1:] &= ~held[:-1] | (which[1:] != which[:-1])
+    closes[:-1] &= ~held[1:] | (which[1:] != which[:-1])
+    runs = {}
+    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
+    for i, low, high in zip(which[opens].tolist(), (opens - piece_first[which[opens]]).tolist(),
+                            (closes - piece_first[which[closes]]).tolist()):
+        runs.setdefault(firsts[i][3], []).append((low, high + LENGTH))
+    found = []
+    for _, owner, start, piece in rows:
         if classes[piece][1] < owner:
             found.append((owner, start, start + len(piece)))
-            continue
-        change = np.flatnonzero(np.diff(new[piece], prepend=False, append=False))
-        found += [(owner, start + int(a), start + int(b) + LENGTH - 1) for a, b in zip(change[::2], change[1::2])]
-    last = rows[-1][0]
-    return found, [row for row in firsts if row[0] == last and not new[row[3]].all()]
+        elif piece in runs:
+            found += [(owner, start + low, start + high) for low, high in runs[piece]]
+    last, whole = rows[-1][0], {piece for piece, parts in runs.items() if parts == [(0, len(piece))]}
+    return found, [row for row in firsts if row[0] == last and row[3] not in whole]
 
 
 def _sort_batches(batches):
@@ -186,7 +197,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     group = Window.partitionBy(spread)
     shared = (listed.withColumn("several", F.col("several") | (F.min("id").over(group) < F.max("id").over(group)))
               .where("several").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    pieces = texts.join(shared, "id").select("id", "text", "anchors").mapInArrow(
+    # Both joins with the texts are left joins, so that the texts are shuffled once for both.
+    pieces = texts.join(shared, "id", "left").select("id", "text", "anchors").mapInArrow(
         _piece_batches, "anchor long, id long, start long, end long, piece binary")
     ranges = (pieces.repartition("anchor").sortWithinPartitions("anchor", "id", "start")
               .mapInArrow(_sort_batches, "id long, start long, end long")

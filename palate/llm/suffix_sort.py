@@ -45,7 +45,7 @@ class BlindTrie:
     def __init__(self, length: int):
         self.length, self.root = length, None
 
-    def insert(self, string: bytes, value: int) -> None:
+    def insert(self, string: bytes, value) -> None:
         """Adds `value` to the leaf of `string`, which has the trie's length."""
         if self.root is None:
             self.root = (string, [value])
@@ -86,24 +86,32 @@ def smallest_owner(text: bytes, starts: np.ndarray, owners: np.ndarray, length:
     """For each start, the smallest owner among the starts of the same `length` bytes.
 
     All strings must end inside `text`, and `length` must cover the shallow keys."""
+    smallest = owners.copy()
+    if not len(starts):
+        return smallest
     words = words_at(np.frombuffer(text, np.uint8))
     order = shallow_sort(words, starts)
-    index = np.empty(len(words) + 1, np.int64)
+    index = np.empty(len(words), np.int64)
     index[starts] = np.arange(len(starts))
-    sorted_index = index[order]
-    smallest = owners.copy()
-    differs = np.ones(len(order) + 1, bool)
-    differs[1:-1] = False
+    index = index[order]
+    differs = np.zeros(len(order), bool)
+    differs[0] = True
     for d in range(SHALLOW_WORDS):
         keys = words[order + 8 * d]
-        differs[1:-1] |= keys[1:] != keys[:-1]
-    edges = np.flatnonzero(differs)
-    for low, high in zip(edges[:-1], edges[1:]):
-        if high - low > 1:
-            trie = BlindTrie(length)
-            for i in sorted_index[low:high].tolist():
-                trie.insert(text[starts[i]:starts[i] + length], i)
-            for _, same in trie.leaves():
-                if len(same) > 1:
-                    smallest[same] = owners[same].min()
+        differs[1:] |= keys[1:] != keys[:-1]
+    first = np.flatnonzero(differs)
+    last = np.append(first[1:], len(order))
+    owner = owners[index]
+    several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
+    changed, values = [], []
+    for low, high in zip(first[several].tolist(), last[several].tolist()):
+        trie = BlindTrie(length)
+        for start, value in zip(order[low:high].tolist(), zip(owner[low:high].tolist(), index[low:high].tolist())):
+            trie.insert(text[start:start + length], value)
+        for _, same in trie.leaves():
+            if len(same) > 1:
+                least = min(same)[0]
+                changed += [i for _, i in same]
+                values += [least] * len(same)
+    smallest[changed] = values
     return smallest
