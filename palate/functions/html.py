@@ -67,7 +67,8 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-_CUT_TAG = re.compile(r"<[^>]*\Z")
+# A tag cut off at the end; a `<` that no letter, `/` or `!` follows is plain text.
+_CUT_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 
 
 def parse(html: str | None) -> Node:

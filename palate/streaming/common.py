@@ -1,6 +1,6 @@
 """Helpers for streams over the stored tables.
 
-A file stream reads one table file of a folder.  Each micro-batch writes its result
+A file stream reads the files of one stored table.  Each micro-batch writes its result
 as a version named by the batch id.  An attempt writes into a new folder of its own
 under the version; a batch replayed after a restart finds its version already
 committed and writes nothing, so no rows are added twice and nothing is overwritten.
@@ -15,9 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from palate.session import run_folder
+from palate.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """The stored table as a stream of its files.  A table of several part files is a folder
+    and is streamed as such; Spark cannot stream from the path of a single file, so that one
+    is picked by name from the folder it lies in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table_path(folder, name))
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 

@@ -1,11 +1,10 @@
 """Latest successful fetch per URL over crawled pages read as a stream.
 
-Pages arrive in page id order.  A page is late when its fetch time is more than the
-allowed delay before the latest fetch time of any page that arrived before it; late
-pages are ignored.  The lateness rule is evaluated row by row (a prefix maximum in
-arrival order, carried from batch to batch), so the result does not depend on how the
-stream is cut into batches.  Each batch merges its winners into the previous version
-of the latest-page table and writes the merged table as the next version.
+A page is late when its fetch time is more than the allowed delay before the latest fetch
+time of any page with a smaller page id; late pages are ignored.  Each batch stores its
+pages once.  The rule is applied to the narrow columns of all stored pages, so the result
+does not depend on how the stream is cut into batches or in which order they come, and
+only the winners' html is read.
 """
 
 from __future__ import annotations
@@ -17,27 +16,17 @@ from pyspark.sql import functions as F
 
 from palate.operators.positions import with_prefix_max
 from palate.schemas import FETCHED_PAGES
-from palate.streaming.common import (read_version, run_available, stream_folders, stream_table,
-                                     versions, write_version)
+from palate.streaming.common import read_all_versions, run_available, stream_folders, stream_table, write_version
 
 ALLOWED_DELAY = dt.timedelta(hours=24)
 LATEST_COLUMNS = ["url", "page_id", "fetched_at", "html"]
 
 
-def latest_per_url(pages: DataFrame) -> DataFrame:
-    best = pages.groupBy("url").agg(F.max_by(F.struct("page_id", "fetched_at", "html"),
-                                             F.struct("fetched_at", "page_id")).alias("b"))
-    return best.select("url", "b.page_id", "b.fetched_at", "b.html")
-
-
-def on_time(batch: DataFrame, carried_max, delay: dt.timedelta = ALLOWED_DELAY) -> DataFrame:
-    """Rows of `batch` that are not late given the largest fetch time seen before it."""
-    flagged = with_prefix_max(batch, [F.col("page_id").asc()], "fetched_at", "_before")
-    before = flagged["_before"]
-    if carried_max is not None:
-        before = F.greatest(before, F.lit(carried_max))
-    late = before.isNotNull() & (F.col("fetched_at") < before - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
-    return flagged.where(~F.coalesce(late, F.lit(False))).drop("_before")
+def on_time(pages: DataFrame, delay: dt.timedelta = ALLOWED_DELAY) -> DataFrame:
+    """The pages that are not late given the largest fetch time of smaller page ids."""
+    flagged = with_prefix_max(pages, [F.col("page_id").asc()], "fetched_at", "_before")
+    limit = F.col("_before") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS")
+    return flagged.where(~F.coalesce(F.col("fetched_at") < limit, F.lit(False))).drop("_before")
 
 
 def start_latest_pages(spark: SparkSession, folder: str, checkpoint: str, table: str,
@@ -45,30 +34,23 @@ def start_latest_pages(spark: SparkSession, folder: str, checkpoint: str, table:
     pages = stream_table(spark, folder, "fetched_pages", FETCHED_PAGES, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in versions(spark, table):
-            return  # committed before a restart
-        earlier = [v for v in versions(spark, table) if v < batch_id]
-        prev = read_version(spark, table, earlier[-1]) if earlier else None
-        carried = None
-        if earlier:
-            carried = read_version(spark, table + "_watermark", earlier[-1]).first()["max_fetched_at"]
-        kept = on_time(batch, carried).where(F.col("http_status") == 200).select(*LATEST_COLUMNS)
-        merged = latest_per_url(kept if prev is None else prev.unionByName(kept))
-        seen = batch.agg(F.max("fetched_at").alias("m")).first()["m"]
-        top = max([x for x in (carried, seen) if x is not None], default=None)
-        # the watermark goes first: a version of the table implies its watermark exists
-        write_version(spark.createDataFrame([(top,)], "max_fetched_at timestamp"),
-                      table + "_watermark", batch_id)
-        write_version(merged, table, batch_id)
+        write_version(batch, table, batch_id)
 
     run_available(pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
+def latest_pages(spark: SparkSession, table: str) -> DataFrame:
+    """The latest successful fetch per URL among the pages stored so far."""
+    pages = read_all_versions(spark, table, FETCHED_PAGES)
+    kept = on_time(pages.select("page_id", "url", "fetched_at", "http_status")).where("http_status = 200")
+    best = kept.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best")).select("best.page_id")
+    return pages.join(best, "page_id", "left_semi").select(*LATEST_COLUMNS)
+
+
 def stream_latest_pages(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint, table = stream_folders(spark, "latest-pages-stream")
     start_latest_pages(spark, folder, checkpoint, table)
-    done = versions(spark, table)
-    return read_version(spark, table, done[-1]).select(*LATEST_COLUMNS)
+    return latest_pages(spark, table)
 
 
 STREAM_LATEST_PAGES_SQL = """

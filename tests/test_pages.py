@@ -181,3 +181,9 @@ def test_whole_crawl_stores_the_assembled_reviews(spark, folder):
     assembled = collect(pages.assemble_reviews(spark, folder))
     assert sorted(r["text"] for r in stored) == sorted(r["text"] for r in assembled)
     assert sorted(r["review_id"] for r in stored) == [0, 1]
+
+
+def test_a_bare_less_than_sign_is_text():
+    from palate.functions.html import parse, text_of
+    assert text_of(parse("<p>IBU < 20 and a dry finish")) == "IBU < 20 and a dry finish"
+    assert text_of(parse("<p>cut off <div class='x")).strip() == "cut off"
