@@ -5,10 +5,10 @@
 2. Documents with equal sets form a class; only its smallest id goes on, so thousands of
    copies cost one row.
 3. Documents that share a band hash are candidates.  Each is first compared with the
-   most central document of its band.  Bands whose documents still lie in different components are
-   then compared between those components, but for pairs whose known distances from the
-   central document rule them out.  So no link is lost, and a group of similar documents
-   is not expanded into all its pairs.
+   most central document of its band.  Where the documents around one centre still lie in
+   different components, they are compared between those components by single bits of many
+   more minima, but for pairs that their known distances from the centre rule out.  So no
+   link is lost, and a group of similar documents is not expanded into all its pairs.
 4. A candidate pair goes on if the similarity estimated from the packed bits, corrected
    for chance agreement, comes within five standard deviations of the threshold; the full
    shingle sets decide.
@@ -32,6 +32,7 @@ MINIMA = 128
 LOW_BITS = 2
 MISS_RATE = 1e-6  # highest chance that a pair at the threshold shares no band
 _PACKED = MINIMA * LOW_BITS // 64
+FINE_MINIMA = 4096  # one bit of each for documents that the first comparison leaves apart
 
 
 def rows_per_band(threshold: float) -> int:
@@ -93,10 +94,26 @@ def estimated_similarity(left: str, right: str) -> Column:
     return ((1 - differing / F.lit(float(MINIMA))) - chance) / (1 - chance)
 
 
-def _lowest_estimate(threshold: float) -> float:
-    chance = 1 / 2 ** LOW_BITS
+def _lowest_estimate(threshold: float, minima: int = MINIMA, bits: int = LOW_BITS) -> float:
+    chance = 1 / 2 ** bits
     agree = threshold + (1 - threshold) * chance
-    return threshold - 5 * math.sqrt(agree * (1 - agree) / MINIMA) / (1 - chance)
+    return threshold - 5 * math.sqrt(agree * (1 - agree) / minima) / (1 - chance)
+
+
+def _fine_batches(batches):
+    hasher = MinHasher(FINE_MINIMA, seed=11)
+    for batch in batches:
+        for i, shingles in enumerate(batch["shingles"].to_pylist()):
+            # the top bit of a second product, since the low bit of the factors is always set
+            minima = hasher.minima(np.frombuffer(shingles, np.uint64)) * np.uint32(0x9E3779B1)
+            bits = np.packbits((minima >> np.uint32(31)).astype(np.uint8)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(i, 1), pa.array([bits], pa.list_(pa.int64()))], ["id", "fine"])
+
+
+def _fine_similarity(left: str, right: str) -> Column:
+    """Jaccard similarity from single bits of many minima, which agree by chance half the time."""
+    differing = sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(FINE_MINIMA // 64)), F.lit(0))
+    return 1 - 2 * differing / F.lit(float(FINE_MINIMA))
 
 
 def _set_batches(width: int):
@@ -183,18 +200,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("band"))
+    split = (placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("hub"))
     # Two sets differ at least by the difference of their distances from the hub.
     far = measured.select("a", "b", F.col("differing").alias("far"))
-    open_rows = stored(placed.join(split, "band").select("*", *pair).join(far, ["a", "b"], "left").join(packed, "id")
-                       .select("band", "id", "component", "n_shingles", "packed", F.when(F.col("id") == F.col("hub"), 0).otherwise(F.col("far")).alias("far")), "open")
+    apart = stored(placed.select("hub", "id", "component").distinct().join(split, "hub"), "apart")
+    fine = sets.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_batches, "id long, fine array<long>")
+    open_rows = stored(apart.select("*", *pair).join(far, ["a", "b"], "left").join(packed.select("id", "n_shingles"), "id").join(fine, "id")
+                       .select("hub", "id", "component", "n_shingles", "fine",
+                               F.when(F.col("id") == F.col("hub"), 0).otherwise(F.col("far")).alias("far")), "open")
     left, right = (open_rows.withColumnsRenamed({c: f"{c}_{x}" for c in open_rows.columns}) for x in "ab")
     sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
     within = F.coalesce(_near(F.abs(F.col("far_a") - F.col("far_b")), sizes, percent), F.lit(True))
     similar_size = _near(F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")), sizes, percent)
-    across = (left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") != F.col("component_b"))
-                        & (F.col("id_a") < F.col("id_b")) & similar_size & within & likely)
+    alike = _fine_similarity("fine_a", "fine_b") >= _lowest_estimate(percent / 100, FINE_MINIMA, 1)
+    across = (left.join(right, (F.col("hub_a") == F.col("hub_b")) & (F.col("component_a") != F.col("component_b"))
+                        & (F.col("id_a") < F.col("id_b")) & similar_size & within & alike)
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     more = _measured(across.join(measured, ["a", "b"], "left_anti"), sets).where(_near(F.col("differing"), F.col("n"), percent)).select("a", "b")
     if not more.isEmpty():
