@@ -1,13 +1,12 @@
-"""Cosine similarity between vectors: all pairs, top k per vector, ranking, and an
-approximate top k by random-hyperplane hashing.
-
-Exact all-pairs work is N^2 however it is split.  Vectors are cut into blocks of
-bounded size; every pair of blocks meets in one task (each vector is sent to the
-block pairs it belongs to, an equi-join on the pair key rather than a cross join), the
-task multiplies the two blocks with NumPy and emits only each vector's best `k`
-candidates.  A final ranking window per vector merges the candidates.  Scores are
-ordered by cosine rounded to 6 places, descending, then by the smaller id; the same
-rule is used inside blocks and in the merge.
+"""Cosine similarity between vectors: all pairs, top k per vector, and ranking.
+
+Vectors are packed into blocks of bounded size, one row each.  Every two blocks meet in
+one row of a join, where NumPy multiplies them and only each vector's best `k` partners
+leave the task; a ranking window per vector merges them.  Scores are ordered by cosine
+rounded to 6 places, descending, then by the smaller id, in the blocks and in the merge.
+
+The approximate search scans blocks of one byte per number, an eighth of the data, and
+computes the exact cosine only for the pairs that come out on top.
 """
 
 from __future__ import annotations
@@ -15,12 +14,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 TOP_K = 5
+EXACT, COARSE = "float64", "int8"
+_NEVER = np.iinfo(np.int64).max
+_SIDE = ["ids", "lengths", "values"]
 
 
 def prepare_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -32,73 +35,106 @@ def prepare_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return df.select(F.col(id_col).cast("long").alias("_id"), F.when(ok, v).alias("_vec"))
 
 
-def _n_blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
-def _block_pairs(vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """Each vector once per block pair holding its block: ``(_pa, _pb, _blk, _id, _vec)``."""
-    blk = F.pmod(F.xxhash64("_id"), F.lit(n_blocks)).cast("int")
-    with_blk = vectors.withColumn("_blk", blk)
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
-    spread = with_blk.select("*", other)
-    return spread.select(F.least("_blk", "_other").alias("_pa"),
-                         F.greatest("_blk", "_other").alias("_pb"), "_blk", "_id", "_vec")
-
-
-def _cosine_matrix(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    """Cosines between two lists of vectors; 0 for null vectors or different lengths."""
-    out = np.zeros((len(left), len(right)))
-    lv, rv = list(left["_vec"]), list(right["_vec"])
-    l_len = np.array([-1 if v is None else len(v) for v in lv])
-    r_len = np.array([-1 if v is None else len(v) for v in rv])
-    for n in set(l_len.tolist()) & set(r_len.tolist()):
-        if n <= 0:
-            continue
-        li, ri = np.where(l_len == n)[0], np.where(r_len == n)[0]
-        a = np.stack([np.asarray(lv[i], dtype=float) for i in li])
-        b = np.stack([np.asarray(rv[i], dtype=float) for i in ri])
-        a = a / np.linalg.norm(a, axis=1, keepdims=True)
-        b = b / np.linalg.norm(b, axis=1, keepdims=True)
-        out[np.ix_(li, ri)] = np.clip(a @ b.T, -1.0, 1.0)
+def _n_blocks(vectors: DataFrame, block_rows: int) -> int:
+    return max(1, math.ceil(vectors.count() / block_rows))
+
+
+def _pack_batches(kind: str):
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                vectors = batch["vecs"][i].values
+                lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+                flat = vectors.flatten().to_numpy(zero_copy_only=False)
+                if kind == COARSE and len(flat):
+                    live = lengths[lengths > 0]
+                    peaks = np.maximum.reduceat(np.abs(flat), np.cumsum(live) - live)
+                    flat = np.rint(flat / np.repeat(peaks, live) * 127)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["blk"].slice(i, 1), batch["ids"].slice(i, 1), pa.array([lengths], pa.list_(pa.int32())),
+                     pa.array([flat.astype(kind).tobytes()], pa.binary())], ["blk", *_SIDE])
+    return run
+
+
+def _blocks(vectors: DataFrame, n_blocks: int, kind: str = EXACT) -> DataFrame:
+    """One row per block: ``blk, ids, lengths, values``; an unusable vector has length 0."""
+    block = F.pmod(F.xxhash64("_id"), F.lit(n_blocks)).cast("int").alias("blk")
+    rows = vectors.groupBy(block).agg(F.collect_list(F.struct("_id", "_vec")).alias("rows"))
+    return rows.select("blk", F.col("rows._id").alias("ids"), F.col("rows._vec").alias("vecs")).mapInArrow(
+        _pack_batches(kind), "blk int, ids array<long>, lengths array<int>, values binary")
+
+
+def _side(blocks: DataFrame, name: str, *more) -> DataFrame:
+    return blocks.select(F.col("blk").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in _SIDE], *more)
+
+
+def _block_pairs(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Every two blocks once, and each with itself.  Block a meets the blocks up to half
+    the ring ahead of it, so all blocks have the same number of partners."""
+    left = _side(blocks, "a", F.explode(F.sequence(F.lit(0), F.lit(n_blocks // 2))).alias("step"))
+    left = left.where((2 * F.col("step") != n_blocks) | (F.col("a") < F.col("step")))
+    left = left.withColumn("b", F.pmod(F.col("a") + F.col("step"), F.lit(n_blocks))).drop("step")
+    return left.join(_side(blocks, "b"), "b")
+
+
+def _unit_vectors(lengths: np.ndarray, values: bytes, kind: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Positions and unit vectors of a block, by vector length."""
+    flat, starts, out = np.frombuffer(values, kind), np.cumsum(lengths) - lengths, {}
+    for n in np.unique(lengths[lengths > 0]).tolist():
+        at = np.flatnonzero(lengths == n)
+        m = flat[starts[at][:, None] + np.arange(n)].astype(np.float32 if kind == COARSE else np.float64)
+        m /= np.abs(m).max(axis=1, keepdims=True)
+        out[n] = at, m / np.linalg.norm(m, axis=1, keepdims=True)
     return out
 
 
-def _best(ids_row: np.ndarray, ids_col: np.ndarray, cos: np.ndarray, k: int,
-          exclude_self: bool = True):
-    """Per row, the `k` best columns by (rounded cosine desc, column id asc); a column with
-    the row's own id is skipped when `exclude_self`."""
-    rows, nbrs, scores = [], [], []
-    if cos.size == 0:
-        return rows, nbrs, scores
-    rounded = np.round(cos, 6)
-    for i in range(cos.shape[0]):
-        cand = np.where(ids_col != ids_row[i])[0] if exclude_self else np.arange(ids_col.size)
-        if cand.size == 0:
-            continue
-        order = np.lexsort((ids_col[cand], -rounded[i, cand]))[:k]
-        pick = cand[order]
-        rows.extend([ids_row[i]] * len(pick))
-        nbrs.extend(ids_col[pick].tolist())
-        scores.extend(cos[i, pick].tolist())
-    return rows, nbrs, scores
-
-
-def _topk_fn(k: int):
-    def fn(key, pdf):
-        pa_, pb_ = int(key[0]), int(key[1])
-        left = pdf[pdf["_blk"] == pa_].reset_index(drop=True)
-        right = pdf[pdf["_blk"] == pb_].reset_index(drop=True) if pb_ != pa_ else left
-        cos = _cosine_matrix(left, right)
-        li, ri = left["_id"].to_numpy(), right["_id"].to_numpy()
-        a, b, s = _best(li, ri, cos, k)
-        if pb_ != pa_:
-            a2, b2, s2 = _best(ri, li, cos.T, k)
-            a, b, s = a + a2, b + b2, s + s2
-        return pd.DataFrame({"id": pd.array(a, dtype="int64"),
-                             "neighbor_id": pd.array(b, dtype="int64"),
-                             "cosine": np.asarray(s, dtype=float)})
-    return fn
+def _compared(pairs: DataFrame, kind: str, emit, schema: str) -> DataFrame:
+    """`emit(same block, left ids, right ids, cosines)` for every row of two blocks; it
+    gives the columns of `schema`.  Unusable vectors, and two of different lengths, score 0."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, units = [], []
+                for side in "ab":
+                    ids.append(batch[f"ids_{side}"][i].values.to_numpy())
+                    lengths = batch[f"lengths_{side}"][i].values.to_numpy()
+                    units.append(_unit_vectors(lengths, batch[f"values_{side}"][i].as_py(), kind))
+                cosines = np.zeros((len(ids[0]), len(ids[1])))
+                for n in units[0].keys() & units[1].keys():
+                    (rows, left), (columns, right) = units[0][n], units[1][n]
+                    cosines[np.ix_(rows, columns)] = np.clip(left @ right.T, -1.0, 1.0)
+                same = batch["a"][i].as_py() == batch["b"][i].as_py()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in emit(same, *ids, cosines)], names)
+    return pairs.mapInArrow(run, schema)
+
+
+def _best(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, k: int, skip_own: bool = True):
+    """Per row, the `k` best columns by (rounded cosine desc, column id asc), as three
+    arrays; a column with the row's own id is left out if `skip_own`."""
+    by_id = np.argsort(np.argsort(others, kind="stable"))
+    key = by_id - np.rint(cosines * 1e6).astype(np.int64) * len(others)
+    if skip_own:
+        key[ids[:, None] == others] = _NEVER
+    top = np.argpartition(key, min(k, len(others)) - 1, axis=1)[:, :k]
+    row, at = np.nonzero(np.take_along_axis(key, top, axis=1) != _NEVER)
+    column = top[row, at]
+    return ids[row], others[column], cosines[row, column]
+
+
+def _candidates(vectors: DataFrame, k: int, block_rows: int, kind: str) -> DataFrame:
+    """``id, neighbor_id, cosine``: each vector's `k` best partners in every block."""
+    n_blocks = _n_blocks(vectors, block_rows)
+
+    def emit(same, left, right, cosines):
+        found = [_best(left, right, cosines, k)]
+        if not same:
+            found.append(_best(right, left, cosines.T, k))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    pairs = _block_pairs(_blocks(vectors, n_blocks, kind), n_blocks)
+    return _compared(pairs, kind, emit, "id long, neighbor_id long, cosine double")
 
 
 def _rank(cands: DataFrame, k: int, id_col: str, nbr_col: str) -> DataFrame:
@@ -110,36 +146,23 @@ def _rank(cands: DataFrame, k: int, id_col: str, nbr_col: str) -> DataFrame:
 def top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_K,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each vector, its `k` most similar other vectors: ``id, rank, neighbor_id, cosine``."""
-    vectors = prepare_vectors(df, id_col, vec_col)
-    n = vectors.count()
-    pairs = _block_pairs(vectors, _n_blocks(n, block_rows))
-    schema = "id long, neighbor_id long, cosine double"
-    cands = pairs.groupBy("_pa", "_pb").applyInPandas(_topk_fn(k), schema)
+    cands = _candidates(prepare_vectors(df, id_col, vec_col), k, block_rows, EXACT)
     return _rank(cands, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
 
 
-def _pairs_fn(key, pdf):
-    pa_, pb_ = int(key[0]), int(key[1])
-    left = pdf[pdf["_blk"] == pa_].reset_index(drop=True)
-    right = pdf[pdf["_blk"] == pb_].reset_index(drop=True) if pb_ != pa_ else left
-    cos = _cosine_matrix(left, right)
-    li, ri = left["_id"].to_numpy(), right["_id"].to_numpy()
-    a, b = np.meshgrid(li, ri, indexing="ij")
-    a, b, c = a.ravel(), b.ravel(), cos.ravel()
-    keep = a < b if pb_ == pa_ else a != b
-    a, b, c = a[keep], b[keep], c[keep]
-    lo, hi = np.minimum(a, b), np.maximum(a, b)
-    return pd.DataFrame({"vec_id_a": lo, "vec_id_b": hi, "cosine": c})
-
-
 def cosine_pairs(df: DataFrame, id_col: str, vec_col: str,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The cosine of every pair ``a < b``: the full N^2 / 2 table, block by block."""
     vectors = prepare_vectors(df, id_col, vec_col)
-    n = vectors.count()
-    pairs = _block_pairs(vectors, _n_blocks(n, block_rows))
-    return pairs.groupBy("_pa", "_pb").applyInPandas(
-        _pairs_fn, "vec_id_a long, vec_id_b long, cosine double")
+    n_blocks = _n_blocks(vectors, block_rows)
+
+    def emit(same, left, right, cosines):
+        row, column = np.nonzero(left[:, None] < right if same else left[:, None] != right)
+        a, b = left[row], right[column]
+        return np.minimum(a, b), np.maximum(a, b), cosines[row, column]
+
+    return _compared(_block_pairs(_blocks(vectors, n_blocks), n_blocks), EXACT, emit,
+                     "vec_id_a long, vec_id_b long, cosine double")
 
 
 def cosine_to(vec, target: list[float]):
@@ -155,102 +178,39 @@ def cosine_to(vec, target: list[float]):
     return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), dot / (norm * tn)))).otherwise(0.0)
 
 
-# ---------------------------------------------------------------- approximate top k
+def _pair_batches(batches):
+    for batch in batches:
+        sizes = [pc.fill_null(pc.list_value_length(batch[side]), 0) for side in ("left", "right")]
+        usable = pc.and_(pc.greater(sizes[0], 0), pc.equal(*sizes))
+        left, right = (batch[side].filter(usable).flatten().to_numpy(zero_copy_only=False) for side in ("left", "right"))
+        cosines = np.zeros(batch.num_rows)
+        if len(left):
+            n = sizes[0].filter(usable).to_numpy()
+            dot, a, b = (np.add.reduceat(x, np.cumsum(n) - n) for x in (left * right, left * left, right * right))
+            cosines[usable.to_numpy(zero_copy_only=False)] = np.clip(dot / np.sqrt(a) / np.sqrt(b), -1.0, 1.0)
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["neighbor_id"], pa.array(cosines)],
+                                         ["id", "neighbor_id", "cosine"])
 
-def _signatures(vec_col, planes: np.ndarray):
-    """One bit per hyperplane: the sign of the vector's projection, packed in a long."""
-    if len(planes) == 0:
-        return F.lit(0).cast("long")
-    bits = []
-    for j, p in enumerate(planes):
-        lit = F.array(*[F.lit(float(x)) for x in p])
-        proj = F.aggregate(F.zip_with(vec_col, lit, lambda a, b: a * b), F.lit(0.0),
-                           lambda acc, x: acc + x)
-        bits.append(F.when(proj >= 0, F.lit(1 << j)).otherwise(F.lit(0)))
-    out = bits[0]
-    for b in bits[1:]:
-        out = out + b
-    return out.cast("long")
 
+def pair_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The exact cosine of given pairs ``(id, neighbor_id)`` of `prepare_vectors` rows."""
+    return (pairs.join(vectors.toDF("id", "left"), "id").join(vectors.toDF("neighbor_id", "right"), "neighbor_id")
+            .select("id", "neighbor_id", "left", "right")
+            .mapInArrow(_pair_batches, "id long, neighbor_id long, cosine double"))
 
-def approx_top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_K,
-                         tables: int = 8, bucket_rows: int = BLOCK_ROWS,
-                         block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
-    """Approximate top `k` by cosine: vectors sharing a random-hyperplane signature in
-    any of `tables` hash tables are compared exactly.
-
-    The signature has ``floor(log2(N / bucket_rows))`` bits, so a bucket holds about
-    `bucket_rows` vectors whatever the table size: up to `bucket_rows` vectors the
-    search is exact (one bucket, one table), and beyond that the work per vector stays
-    near `tables * bucket_rows` comparisons.  Recall then depends on how clustered the
-    vectors are; a larger `bucket_rows` or more `tables` buys recall with work.
-
-    A bucket larger than `block_rows` is cut into sub-blocks compared pair by pair, so
-    no task holds more than two sub-blocks however skewed the buckets are.  Reported
-    cosines are exact; only the candidate set is approximate.  A vector that scores 0
-    with everything (null, all zeros, a null or NaN entry) gets its exact answer: the
-    `k` smallest other ids.
-    """
-    prepared = prepare_vectors(df, id_col, vec_col)
-    dead = _zero_vector_neighbors(prepared, k)
-    vectors = prepared.where(F.col("_vec").isNotNull())
-    dims = [r[0] for r in vectors.select(F.size("_vec")).distinct().limit(2).collect()]
-    if not dims:
-        return dead
-    dim = dims[0]
-    n = vectors.count()
-    bits = max(0, int(math.floor(math.log2(max(n, 1) / bucket_rows)))) if n > bucket_rows else 0
-    if bits == 0:
-        tables = 1
-    rng = np.random.default_rng(seed)
-    sigs = [_signatures(F.col("_vec"), rng.standard_normal((bits, dim))).alias(f"_s{t}")
-            for t in range(tables)]
-    hashed = vectors.where(F.size("_vec") == dim).select("_id", "_vec", *sigs)
-    buckets = hashed.select("_id", "_vec", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("t"), F.col(f"_s{t}").alias("s")) for t in range(tables)]))
-        .alias("_b")).select("_id", "_vec", F.col("_b.t").alias("_t"), F.col("_b.s").alias("_s"))
-    sizes = buckets.groupBy("_t", "_s").agg(F.count(F.lit(1)).alias("_n"))
-    sized = buckets.join(F.broadcast(sizes), ["_t", "_s"]).withColumn(
-        "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int"))
-    sub = sized.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-    spread = sub.select("*", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other"))
-    pairs = spread.select("_t", "_s", F.least("_blk", "_other").alias("_pa"),
-                          F.greatest("_blk", "_other").alias("_pb"), "_blk", "_id", "_vec")
-    fn = _topk_fn(k)
-
-    def per_group(key, pdf):
-        return fn((key[2], key[3]), pdf)
-
-    cands = pairs.groupBy("_t", "_s", "_pa", "_pb").applyInPandas(
-        per_group, "id long, neighbor_id long, cosine double")
-    distinct = cands.groupBy("id", "neighbor_id").agg(F.max("cosine").alias("cosine"))
-    live = _rank(distinct, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
-    return live.unionByName(dead)
-
-
-def _zero_vector_neighbors(prepared: DataFrame, k: int) -> DataFrame:
-    """For each vector that scores 0 with every other, its `k` smallest other ids.
-
-    Only the `k + 1` smallest ids of the table reach the driver; each such vector then
-    takes the first `k` of them that are not its own id.
-    """
-    smallest = [r["_id"] for r in prepared.select("_id").distinct().orderBy("_id").limit(k + 1).collect()]
-    dead = prepared.where(F.col("_vec").isNull()).select("_id").distinct()
-    ids = F.array(*[F.lit(i).cast("long") for i in smallest]) if smallest else F.array().cast("array<bigint>")
-    firsts = F.slice(F.filter(ids, lambda x: x != F.col("_id")), 1, k)
-    return dead.select(F.col("_id").alias("id"), F.posexplode(firsts).alias("_r", "neighbor_id")).select(
-        "id", (F.col("_r") + 1).cast("int").alias("rank"), "neighbor_id", F.lit(0.0).alias("cosine"))
 
+def approx_top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_K,
+                         block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Approximate top `k` by cosine: ``id, rank, neighbor_id, cosine``.
 
-def _cross_topk_fn(k: int):
-    def fn(key, pdf):
-        left = pdf[pdf["_side"] == 0].reset_index(drop=True)
-        right = pdf[pdf["_side"] == 1].reset_index(drop=True)
-        cos = _cosine_matrix(left, right)
-        a, b, s = _best(left["_id"].to_numpy(), right["_id"].to_numpy(), cos, k, exclude_self=False)
-        return pd.DataFrame({"id": pd.array(a, dtype="int64"), "match_id": pd.array(b, dtype="int64"),
-                             "cosine": np.asarray(s, dtype=float)})
-    return fn
+    All vectors are compared as one byte per number; each one's `2 k` best partners are
+    then scored exactly.  So the reported cosines are exact, and a neighbour is missed only
+    where rounding moves it below `k` others.  Rows that share an id count once.
+    """
+    vectors = prepare_vectors(df, id_col, vec_col).groupBy("_id").agg(F.min("_vec").alias("_vec"))
+    likely = _rank(_candidates(vectors, 2 * k, block_rows, COARSE), 2 * k, "id", "neighbor_id")
+    exact = pair_cosines(likely.select("id", "neighbor_id"), vectors)
+    return _rank(exact, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
 
 
 def top_matches(probes: DataFrame, targets: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -259,14 +219,9 @@ def top_matches(probes: DataFrame, targets: DataFrame, k: int, block_rows: int =
     Inputs are ``(_id, _vec)`` as from `prepare_vectors`; ids of the two sets are
     independent.  Returns ``id, rank, match_id, cosine``.
     """
-    n_p, n_t = probes.count(), targets.count()
-    bp, bt = _n_blocks(n_p, block_rows), _n_blocks(n_t, block_rows)
-    p = probes.select("_id", "_vec", F.pmod(F.xxhash64("_id"), F.lit(bp)).cast("int").alias("_pb"),
-                      F.lit(0).alias("_side")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(bt - 1))).alias("_tb"))
-    t = targets.select("_id", "_vec", F.pmod(F.xxhash64("_id"), F.lit(bt)).cast("int").alias("_tb"),
-                       F.lit(1).alias("_side")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(bp - 1))).alias("_pb"))
-    both = p.unionByName(t)
-    cands = both.groupBy("_pb", "_tb").applyInPandas(_cross_topk_fn(k), "id long, match_id long, cosine double")
+    n_probes, n_targets = _n_blocks(probes, block_rows), _n_blocks(targets, block_rows)
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_targets - 1))).alias("b")
+    pairs = _side(_blocks(probes, n_probes), "a", every).join(_side(_blocks(targets, n_targets), "b"), "b")
+    cands = _compared(pairs, EXACT, lambda same, left, right, cosines: _best(left, right, cosines, k, skip_own=False),
+                      "id long, match_id long, cosine double")
     return _rank(cands, k, "id", "match_id").select("id", "rank", "match_id", "cosine")

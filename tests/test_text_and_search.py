@@ -148,9 +148,9 @@ def test_approximate_neighbors_recall(spark):
     want = {}
     for r in exact:
         want.setdefault(r["id"], set()).add(r["neighbor_id"])
-    # one bucket (the table fits a block: exact), then hashed buckets of about 64 vectors
-    for bucket_rows, floor in ((1024, 1.0), (64, 0.9)):
-        approx = similarity.approx_top_neighbors(df, "vec_id", "v", bucket_rows=bucket_rows).collect()
+    # all vectors in one block, then in about ten
+    for block_rows, floor in ((1024, 1.0), (64, 0.9)):
+        approx = similarity.approx_top_neighbors(df, "vec_id", "v", block_rows=block_rows).collect()
         for dead in (1000, 1001, 1002):
             mine = sorted((r["rank"], r["neighbor_id"], r["cosine"]) for r in approx if r["id"] == dead)
             assert mine == [(1, 0, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0), (5, 4, 0.0)]
@@ -174,3 +174,22 @@ def test_broadcast_needs_few_rows_and_few_bytes(spark):
     wide = spark.range(3).withColumnRenamed("id", "k").withColumn("s", F.repeat(F.lit("y"), 30_000_000))
     assert not hinted(broadcast_if_small(wide, known_rows=3))
     assert not hinted(broadcast_if_small(small, max_rows=2, known_rows=3))
+
+
+def test_vectors_of_every_length_are_answered(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in rng.standard_normal(3 if i % 2 else 5)]) for i in range(12)]
+    df = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    for search_fn in (similarity.top_neighbors, similarity.approx_top_neighbors):
+        for block_rows in (100, 3):
+            got = search_fn(df, "vec_id", "v", block_rows=block_rows).collect()
+            assert {(r["id"], r["rank"]) for r in got} == {(i, k) for i in range(12) for k in range(1, 6)}
+
+
+def test_neighbor_search_shuffles_blocks_not_rows(spark):
+    n_blocks = 6
+    vectors = similarity.prepare_vectors(spark.range(600).select(
+        "id", F.array(F.sin("id"), F.cos("id")).alias("v")), "id", "v")
+    pairs = similarity._block_pairs(similarity._blocks(vectors, n_blocks), n_blocks).select("a", "b").collect()
+    assert len(pairs) == n_blocks * (n_blocks + 1) // 2
+    assert len({frozenset(p) for p in pairs}) == len(pairs)
