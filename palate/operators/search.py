@@ -9,7 +9,8 @@
 * Word-prefix search probes an index of word prefixes with one query word and checks
   the remaining words on the candidates.
 
-None of these compares every query with every record.
+None of these compares every query with every record.  Each distinct text is answered and
+ranked once; only the finished rows are joined to the query ids that typed it.
 """
 
 from __future__ import annotations
@@ -33,18 +34,18 @@ def with_labels(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("label", display_label(F.col("beer_name"), F.col("brewery_name")))
 
 
-def range_scan(queries: DataFrame, catalog: DataFrame, field: str, limit: int = SCAN_LIMIT,
-               min_chars: int = MIN_QUERY_CHARS) -> DataFrame:
-    """Per query of at least `min_chars` characters: the first `limit` records whose
-    `field` is >= the query (code point order, case-sensitive), by value then id.
+def _texts(queries: DataFrame) -> DataFrame:
+    return queries.select("query").distinct()
 
-    Each distinct query text is scanned once and its hits are joined back to every
-    query id that typed it, so a popular query costs one scan.
-    Returns ``query_id, pos (1..limit), id, value``.
-    """
-    asked = queries.where(F.length("query") >= min_chars).select("query_id", "query")
-    probes = asked.select(F.col("query").alias("_v")).distinct().select(
-        "_v", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_cid"))
+
+def _per_id(queries: DataFrame, found: DataFrame) -> DataFrame:
+    """What was found for each distinct text, for every query id that typed it."""
+    return queries.select("query_id", "query").join(found, "query")
+
+
+def _scan(texts: DataFrame, catalog: DataFrame, field: str, limit: int, min_chars: int) -> DataFrame:
+    probes = texts.where(F.length("query") >= min_chars).select(
+        F.col("query").alias("_v"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_cid"))
     names = catalog.where(F.col(field).isNotNull()).select(
         F.col(field).alias("_v"), F.lit(1).alias("_kind"), F.col("id").alias("_cid"))
     # a query sorts before names equal to it, so its count is of names strictly below
@@ -56,30 +57,45 @@ def range_scan(queries: DataFrame, catalog: DataFrame, field: str, limit: int =
         F.col("_v").alias("query"), F.col("_before").alias("_lb"))
     wanted = bounds.select("query", "_lb", F.explode(
         F.sequence(F.col("_lb"), F.col("_lb") + (limit - 1))).alias("_cpos"))
-    hits = wanted.join(positions, "_cpos").select(
+    return wanted.join(positions, "_cpos").select(
         "query", (F.col("_cpos") - F.col("_lb") + 1).cast("int").alias("pos"),
         F.col("id").cast("long").alias("id"), "value")
-    return asked.join(hits, "query").select("query_id", "pos", "id", "value")
+
+
+def range_scan(queries: DataFrame, catalog: DataFrame, field: str, limit: int = SCAN_LIMIT,
+               min_chars: int = MIN_QUERY_CHARS) -> DataFrame:
+    """Per query of at least `min_chars` characters: the first `limit` records whose
+    `field` is >= the query (code point order, case-sensitive), by value then id.
+
+    Returns ``query_id, pos (1..limit), id, value``.
+    """
+    hits = _scan(_texts(queries), catalog, field, limit, min_chars)
+    return _per_id(queries, hits).select("query_id", "pos", "id", "value")
+
+
+def _scans(texts: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
+    beers, makers = (_scan(texts, catalog, f, limit, MIN_QUERY_CHARS).withColumn("field", F.lit(f))
+                     for f in SEARCH_FIELDS)
+    return beers.unionByName(makers)
 
 
 def name_range_scan(queries: DataFrame, catalog: DataFrame, limit: int = SCAN_LIMIT) -> DataFrame:
-    scans = [range_scan(queries, catalog, f, limit).withColumn("field", F.lit(f))
-             for f in SEARCH_FIELDS]
-    out = scans[0].unionByName(scans[1])
-    return out.select("query_id", "field", "pos", "id", "value")
+    return _per_id(queries, _scans(_texts(queries), catalog, limit)).select("query_id", "field", "pos", "id", "value")
 
 
-def search_candidates(queries: DataFrame, catalog: DataFrame, limit: int = SCAN_LIMIT) -> DataFrame:
-    """Beer-name hits (positions 1..) then maker-name hits numbered on; repeats kept."""
-    scans = name_range_scan(queries, catalog, limit)
-    n_first = F.count(F.when(F.col("field") == SEARCH_FIELDS[0], 1)).over(
-        Window.partitionBy("query_id"))
+def _candidates(texts: DataFrame, catalog: DataFrame, limit: int = SCAN_LIMIT) -> DataFrame:
+    scans = _scans(texts, catalog, limit)
+    n_first = F.count(F.when(F.col("field") == SEARCH_FIELDS[0], 1)).over(Window.partitionBy("query"))
     numbered = scans.withColumn("position", F.when(
         F.col("field") == SEARCH_FIELDS[0], F.col("pos")).otherwise(n_first + F.col("pos")))
     labels = with_labels(catalog).select("id", "label")
     return numbered.join(labels, "id").select(
-        "query_id", F.col("position").cast("int").alias("position"),
-        F.col("field").alias("source"), "id", "label")
+        "query", F.col("position").cast("int").alias("position"), F.col("field").alias("source"), "id", "label")
+
+
+def search_candidates(queries: DataFrame, catalog: DataFrame, limit: int = SCAN_LIMIT) -> DataFrame:
+    """Beer-name hits (positions 1..) then maker-name hits numbered on; repeats kept."""
+    return _per_id(queries, _candidates(_texts(queries), catalog, limit)).drop("query")
 
 
 def tier(label: Column, query: Column) -> Column:
@@ -88,15 +104,27 @@ def tier(label: Column, query: Column) -> Column:
             .when(F.contains(label, query), 2).otherwise(3))
 
 
-def search_suggestions(queries: DataFrame, catalog: DataFrame, size: int = MENU_SIZE) -> DataFrame:
-    """The suggestion menu: range-scan candidates whose label holds the query (any
-    case), ranked by tier then candidate position, first `size` kept."""
-    cands = search_candidates(queries, catalog).join(
-        queries.select("query_id", "query"), "query_id")
-    kept = cands.where(F.contains(F.lower("label"), F.lower("query")))
-    w = Window.partitionBy("query_id").orderBy(tier(F.col("label"), F.col("query")), "position")
+def menus(texts: DataFrame, catalog: DataFrame, size: int = MENU_SIZE) -> DataFrame:
+    """The suggestion menu of each distinct text: range-scan candidates whose label holds
+    it (any case), ranked by tier then candidate position, first `size` kept."""
+    kept = _candidates(texts, catalog).where(F.contains(F.lower("label"), F.lower("query")))
+    w = Window.partitionBy("query").orderBy(tier(F.col("label"), F.col("query")), "position")
     ranked = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "id", "label", "query")
+    return ranked.select("query", F.col("rank").cast("int").alias("rank"), "id", "label")
+
+
+def search_suggestions(queries: DataFrame, catalog: DataFrame, size: int = MENU_SIZE) -> DataFrame:
+    """The suggestion menu of every query id."""
+    return _per_id(queries, menus(_texts(queries), catalog, size)).select("query_id", "rank", "id", "label", "query")
+
+
+def unanswered_searches(queries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Texts long enough to be looked up whose menu is empty, with how often and when they
+    were typed: ``query, times_asked, first_asked, last_asked``."""
+    asked = queries.where(F.length("query") >= MIN_QUERY_CHARS).groupBy("query").agg(
+        F.count(F.lit(1)).alias("times_asked"), F.min("asked_at").alias("first_asked"),
+        F.max("asked_at").alias("last_asked"))
+    return asked.join(menus(_texts(queries), catalog).select("query"), "query", "left_anti")
 
 
 def _grams(text: Column, n: int) -> Column:
@@ -106,38 +134,35 @@ def _grams(text: Column, n: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, n)))
 
 
-def name_contains(queries: DataFrame, catalog: DataFrame, gram: int = GRAM) -> DataFrame:
-    """Per non-empty query, every record whose label contains it, both lower-cased.
-
-    Matches are found once per distinct lower-cased query text, then joined back to the
-    query ids that asked it.
-    """
+def _containing(texts: DataFrame, catalog: DataFrame, gram: int) -> DataFrame:
     labelled = with_labels(catalog).select("id", "label", F.lower("label").alias("_low"))
     index = labelled.select("id", F.explode(F.array_union(
         F.flatten(F.array(*[_grams(F.col("_low"), g) for g in range(1, gram)])),
         _grams(F.col("_low"), gram))).alias("_gram")).where(F.length("_gram") > 0)
     gram_df = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))
-    asked = queries.where(F.col("query").isNotNull() & (F.length("query") > 0)).select(
-        "query_id", F.lower("query").alias("_q"))
+    asked = texts.where(F.length("query") > 0).select("query", F.lower("query").alias("_q"))
     q_grams = asked.select("_q").distinct().select(
         "_q", F.explode(_grams(F.col("_q"), gram)).alias("_gram"))
     rated = q_grams.join(gram_df, "_gram", "left").withColumn("_df", F.coalesce("_df", F.lit(0)))
     probe = rated.groupBy("_q").agg(F.min_by("_gram", F.struct("_df", "_gram")).alias("_gram"))
     cands = probe.join(index, "_gram").join(labelled, "id")
     found = cands.where(F.contains(F.col("_low"), F.col("_q"))).select("_q", "id", "label")
-    return asked.join(found, "_q").select(
-        "query_id", F.col("id").cast("long").alias("id"), "label")
+    return asked.join(found, "_q").select("query", F.col("id").cast("long").alias("id"), "label")
+
+
+def name_contains(queries: DataFrame, catalog: DataFrame, gram: int = GRAM) -> DataFrame:
+    """Per non-empty query, every record whose label contains it, both lower-cased."""
+    return _per_id(queries, _containing(_texts(queries), catalog, gram)).drop("query")
 
 
 def rank_suggestions(queries: DataFrame, catalog: DataFrame, size: int = MENU_SIZE) -> DataFrame:
     """Whole-catalog matches ranked into tiers, then by id; first `size` kept."""
-    matches = name_contains(queries, catalog).join(queries.select("query_id", "query"), "query_id")
     t = tier(F.col("label"), F.col("query"))
-    w = Window.partitionBy("query_id").orderBy(t, "id")
-    ranked = matches.withColumn("tier", t).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= size).select(
-        "query_id", F.col("rank").cast("int").alias("rank"), "id", "label",
-        F.col("tier").cast("int").alias("tier"))
+    w = Window.partitionBy("query").orderBy(t, "id")
+    ranked = (_containing(_texts(queries), catalog, GRAM).withColumn("tier", t)
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size))
+    return _per_id(queries, ranked).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "id", "label", F.col("tier").cast("int").alias("tier"))
 
 
 def _words(text: Column) -> Column:

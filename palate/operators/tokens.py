@@ -2,7 +2,7 @@
 
 Lookups are equi-joins of exploded tokens against the stop list and the lemma lexicon.
 Those tables are bounded (checked before broadcasting), so each token costs one hash
-probe in the JVM.  Suffix rules are compiled into one column expression.  The model
+probe in the JVM.  Suffix rules are joined with the distinct tokens.  The model
 never rebuilds per-review arrays: it counts ``(item, term)`` pairs straight from the
 token stream.  Per-review arrays are
 rebuilt only where a query returns them, grouped by review id (the same shuffle that
@@ -76,31 +76,23 @@ def distinct_reviews(reviews: DataFrame, columns: list[str]) -> DataFrame:
     return reviews.select(*columns).dropDuplicates(["review_id"])
 
 
-RULE_LIMIT = 10_000
-
-
-def suffix_stemmer(rules: DataFrame):
-    """A column function applying the longest matching suffix rule once to a token.
+def stem_tokens(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """`tokens` with the longest matching suffix rule applied once to each ``token``.
 
     A rule matches when its suffix ends the token and leaves at least ``min_stem``
-    characters before it; ties on suffix length go to the smaller rule id.  The rule
-    table is small and fixed, so it is read once (its size checked) and compiled into a
-    ``CASE`` chain evaluated in the JVM, with no join on the token stream.
+    characters before it; ties on suffix length go to the smaller rule id.  The ends of
+    each distinct token are joined with the suffixes, so any number of rules will do.
     """
-    n = rules.limit(RULE_LIMIT + 1).count()
-    if n > RULE_LIMIT:
-        raise ValueError(f"suffix rule table has more than {RULE_LIMIT} rows")
-    rows = sorted(rules.select("rule_id", "suffix", "replacement", "min_stem").collect(),
-                  key=lambda r: (-len(r["suffix"]), r["rule_id"]))
-
-    def stem(token):
-        expr = None
-        for r in rows:
-            k = len(r["suffix"])
-            cond = token.endswith(F.lit(r["suffix"])) & (F.length(token) - k >= r["min_stem"])
-            value = F.concat(token.substr(F.lit(1), F.length(token) - k),
-                             F.lit(r["replacement"]))
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return token if expr is None else expr.otherwise(token)
-
-    return stem
+    longest = rules.agg(F.max(F.length("suffix"))).first()[0]
+    if longest is None:
+        return tokens
+    token, length = F.col("token"), F.length("token")
+    starts = F.sequence(F.greatest(length - longest + 1, F.lit(1)), length + 1)
+    ends = tokens.select("token").distinct().select(
+        "token", F.explode(F.transform(starts, lambda i: token.substr(i, length))).alias("suffix"))
+    fitting = ends.join(rules, "suffix").where(length - F.length("suffix") >= F.col("min_stem"))
+    best = fitting.groupBy("token").agg(F.min_by(
+        F.struct("suffix", "replacement"), F.struct(-F.length("suffix"), F.col("rule_id"))).alias("_rule"))
+    stem = F.concat(token.substr(F.lit(1), length - F.length("_rule.suffix")), F.col("_rule.replacement"))
+    stems = best.select("token", stem.alias("_stem"))
+    return tokens.join(stems, "token", "left").withColumn("token", F.coalesce("_stem", "token")).drop("_stem")

@@ -41,6 +41,20 @@ def item_stats(spark: SparkSession, folder: str) -> DataFrame:
     return it.item_stats(Tables(spark, folder).reviews)
 
 
+def item_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and mean reviewer score per item and month of writing.
+
+    The date ends a review's text, as in ``, Apr 22, 2016``; reviews without one are
+    counted under a null month.
+    """
+    part = lambda i: F.regexp_extract("text", f", ({'|'.join(MONTHS)}) ([0-9]{{1,2}}), ([0-9]{{4}})\\z", i)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(1)).cast("string")
+    written = F.concat_ws("-", part(3), month, part(2)).try_cast("date")
+    score = F.when(~F.isnan("ba_score"), F.col("ba_score"))
+    return (Tables(spark, folder).reviews.groupBy(*ITEM_KEY, F.trunc(written, "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("review_count"), F.avg(score).alias("mean_score")))
+
+
 def qualified_items(spark: SparkSession, folder: str) -> DataFrame:
     return it.qualified_items(it.item_stats(Tables(spark, folder).reviews))
 
@@ -114,6 +128,7 @@ def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return clean.unionByName(bad)
 
 
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _KEY = "brewery_name, beer_name, state, beer_style"
 _TRIM = r"regexp_replace({x}, '^[\s\x{{0B}}\x{{1c}}-\x{{1f}}\x{{85}}\x{{a0}}]+|[\s\x{{0B}}\x{{1c}}-\x{{1f}}\x{{85}}\x{{a0}}]+$', '', 'g')"
 _DEC = "regexp_full_match(" + _TRIM + ", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
@@ -121,6 +136,11 @@ ITEM_STATS_SQL = f"""
 SELECT {_KEY}, count(*) AS review_count,
        avg(CASE WHEN {_DEC.format(x='avg_rating')} THEN CAST({_TRIM.format(x='avg_rating')} AS DOUBLE) END) AS mean_rating
 FROM reviews GROUP BY {_KEY}"""
+ITEM_STATS_BY_MONTH_SQL = f"""
+SELECT {_KEY}, month, count(*) AS review_count, avg(ba_score) FILTER (WHERE NOT isnan(ba_score)) AS mean_score
+FROM (SELECT *, CAST(date_trunc('month', try_strptime(regexp_extract(
+        text, ', ((?:{'|'.join(MONTHS)}) [0-9]{{1,2}}, [0-9]{{4}})$', 1), '%b %d, %Y')) AS DATE) AS month FROM reviews)
+GROUP BY {_KEY}, month"""
 QUALIFIED_ITEMS_SQL = f"SELECT * FROM ({ITEM_STATS_SQL}) WHERE review_count > 20 AND mean_rating >= 3.0"
 PROJECT_REVIEWS_SQL = "SELECT review_id, brewery_name, beer_name, state, beer_style, avg_rating, text FROM reviews"
 COUNT_ITEMS_SQL = f"""

@@ -110,6 +110,12 @@ def item_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     return sim.top_neighbors(vectors, "id", "vector", NEIGHBORS)
 
 
+def item_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The approximate nearest items in the latent space, for very large catalogs."""
+    vectors = fit_lsa(spark, folder).item_vectors()
+    return sim.approx_top_neighbors(vectors, "id", "vector", NEIGHBORS)
+
+
 def _energy(spark, sigma: np.ndarray) -> DataFrame:
     rows = [(j + 1, float(s)) for j, s in enumerate(sigma)]
     df = spark.createDataFrame(rows, "component int, sigma double")

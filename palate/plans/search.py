@@ -45,6 +45,12 @@ def name_token_search(spark: SparkSession, folder: str) -> DataFrame:
     return s.name_token_search(*_inputs(spark, folder))
 
 
+def unanswered_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed searches that get no suggestion, with how often they are asked."""
+    t = Tables(spark, folder)
+    return s.unanswered_searches(t.name_queries, t.beer_catalog)
+
+
 _LABEL = "CASE WHEN c.beer_name IS NULL OR c.brewery_name IS NULL THEN 'error' " \
          "ELSE c.beer_name || ' - ' || c.brewery_name END"
 
@@ -98,3 +104,9 @@ WITH s AS ({SEARCH_SUGGESTIONS_SQL})
 SELECT s.query_id, s.rank,
        regexp_replace(s.label, '(?i)\\Q' || replace(q.query, '\\E', '\\E\\\\E\\Q') || '\\E', '<strong>\\0</strong>', 'g') AS html
 FROM s JOIN name_queries q ON q.query_id = s.query_id"""
+UNANSWERED_SEARCHES_SQL = f"""
+SELECT query, count(*) AS times_asked, min(asked_at) AS first_asked, max(asked_at) AS last_asked
+FROM name_queries
+WHERE length(query) >= 3
+  AND query NOT IN (SELECT q.query FROM name_queries q JOIN ({SEARCH_SUGGESTIONS_SQL}) s ON s.query_id = q.query_id)
+GROUP BY query"""

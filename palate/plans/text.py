@@ -74,8 +74,7 @@ def stem_reviews(spark: SparkSession, folder: str) -> DataFrame:
     word_stops = t.stop_terms.where(F.col("term").rlike("\\p{L}"))
     stream = tk.remove_stop_terms(tk.token_stream(rows, [*BEER_KEY, "review_id", "_row"]),
                                   word_stops)
-    stem = tk.suffix_stemmer(t.suffix_rules)
-    stemmed = stream.withColumn("token", stem(F.col("token")))
+    stemmed = tk.stem_tokens(stream, t.suffix_rules)
     per_row = stemmed.groupBy(*BEER_KEY, "review_id", "_row").agg(
         F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
     per_beer = per_row.groupBy(*BEER_KEY).agg(F.array_sort(F.collect_list(

@@ -193,3 +193,16 @@ def test_neighbor_search_shuffles_blocks_not_rows(spark):
     pairs = similarity._block_pairs(similarity._blocks(vectors, n_blocks), n_blocks).select("a", "b").collect()
     assert len(pairs) == n_blocks * (n_blocks + 1) // 2
     assert len({frozenset(p) for p in pairs}) == len(pairs)
+
+
+def test_stemming_takes_any_number_of_rules(spark):
+    many = spark.range(12_000).select(
+        F.col("id").alias("rule_id"), F.concat(F.lit("q"), "id").alias("suffix"), F.lit("").alias("replacement"),
+        F.lit(1).alias("min_stem"))
+    rules = many.unionByName(spark.createDataFrame(
+        [(20_001, "ing", "", 3), (20_002, "ring", "r", 3), (20_000, "ing", "e", 3)],
+        "rule_id long, suffix string, replacement string, min_stem int"))
+    words = ["brewing", "sharing", "ring", "aq77", "", "ale"]
+    stream = spark.createDataFrame(list(enumerate(words)), "pos int, token string")
+    got = tokens.stem_tokens(stream, rules).orderBy("pos").collect()
+    assert [r["token"] for r in got] == ["brewe", "shar", "ring", "a", "", "ale"]
