@@ -280,17 +280,20 @@ def review_blocks(tree: Node) -> list[dict]:
     return out
 
 
-def page_facts(html: str | None, root: str = SITE_ROOT) -> dict:
-    """Every extraction of one page from a single parse."""
+PAGE_PARTS = {
+    "n_comments": lambda tree, root: len(find_all(tree, "div", "user-comment")),
+    "links": location_links,
+    "category": category_link,
+    "listing": listing,
+    "next_url": next_page,
+    "records": table_records,
+    "stats": lambda tree, root: numeric_stats(tree),
+    "headline": lambda tree, root: headline_score(tree),
+    "reviews": lambda tree, root: review_blocks(tree),
+}
+
+
+def page_facts(html: str | None, root: str = SITE_ROOT, parts: list[str] | None = None) -> dict:
+    """The wanted `PAGE_PARTS` of one page (all by default) from a single parse."""
     tree = parse(html)
-    return {
-        "n_comments": len(find_all(tree, "div", "user-comment")),
-        "links": location_links(tree, root),
-        "category": category_link(tree, root),
-        "listing": listing(tree, root),
-        "next_url": next_page(tree, root),
-        "records": table_records(tree, root),
-        "stats": numeric_stats(tree),
-        "headline": headline_score(tree),
-        "reviews": review_blocks(tree),
-    }
+    return {part: PAGE_PARTS[part](tree, root) for part in parts or PAGE_PARTS}

@@ -41,12 +41,14 @@ FACTS_TYPE = pa.struct([
 PAGE_COLUMNS = ["page_id", "url", "http_status", "fetched_at"]
 
 
-def with_facts(pages: DataFrame, root: str = H.SITE_ROOT) -> DataFrame:
-    """Pages with a ``facts`` struct from one parse of each page; html is dropped."""
+def with_facts(pages: DataFrame, root: str = H.SITE_ROOT, parts: list[str] | None = None) -> DataFrame:
+    """Pages with a ``facts`` struct from one parse of each page; html is dropped.
+
+    Only the wanted `parts` of the struct are extracted; the others are null."""
     def run(batches):
         for b in batches:
             html = b.column("html").to_pylist()
-            facts = [H.page_facts(h, root) for h in html]
+            facts = [H.page_facts(h, root, parts) for h in html]
             yield pa.RecordBatch.from_arrays(
                 [b.column("page_id"), b.column("url"), b.column("http_status"), b.column("fetched_at"),
                  pa.array(facts, type=FACTS_TYPE)],
@@ -94,6 +96,18 @@ def is_item(url: Column) -> Column:
     return url.rlike(ITEM_URL)
 
 
+def is_maker(url: Column) -> Column:
+    return url.rlike(MAKER_URL)
+
+
+def is_list(url: Column) -> Column:
+    return F.contains(url, F.lit(LIST_MARK))
+
+
+def shows_reviews(url: Column, http_status: Column) -> Column:
+    return (http_status == 200) & url.rlike(ITEM_ANY_QUERY)
+
+
 def extract_links(facts: DataFrame) -> DataFrame:
     return facts.select("page_id", F.explode("facts.links").alias("l")).select(
         "page_id", "l.location", "l.url")
@@ -105,18 +119,18 @@ def first_category_link(facts: DataFrame) -> DataFrame:
 
 
 def extract_listing(facts: DataFrame) -> DataFrame:
-    return facts.where(F.contains("url", F.lit(LIST_MARK))).select(
+    return facts.where(is_list(F.col("url"))).select(
         "page_id", F.explode("facts.listing").alias("r")).select(
         "page_id", "r.pos", "r.name", "r.url", "r.address")
 
 
 def next_page_link(facts: DataFrame) -> DataFrame:
-    return facts.where(F.contains("url", F.lit(LIST_MARK))).select(
+    return facts.where(is_list(F.col("url"))).select(
         "page_id", "url", F.col("facts.next_url").alias("next_url"))
 
 
 def extract_table_records(facts: DataFrame) -> DataFrame:
-    return facts.where(F.col("url").rlike(MAKER_URL)).select(
+    return facts.where(is_maker(F.col("url"))).select(
         "page_id", F.explode("facts.records").alias("r")).select(
         "page_id", "r.pos", "r.url", *[f"r.{f}" for f in H.RECORD_FIELDS])
 
@@ -129,7 +143,7 @@ def dedupe_last_wins(records: DataFrame) -> DataFrame:
 
 
 def extract_numeric_stats(facts: DataFrame) -> DataFrame:
-    return facts.where(F.col("url").rlike(MAKER_URL)).select(
+    return facts.where(is_maker(F.col("url"))).select(
         "page_id", *[F.col(f"facts.stats.{n}").alias(n) for n in H.STAT_NAMES])
 
 
@@ -138,7 +152,7 @@ def extract_headline_score(facts: DataFrame) -> DataFrame:
 
 
 def extract_reviews(facts: DataFrame) -> DataFrame:
-    rows = facts.where((F.col("http_status") == 200) & F.col("url").rlike(ITEM_ANY_QUERY)).select(
+    rows = facts.where(shows_reviews(F.col("url"), F.col("http_status"))).select(
         "page_id", F.explode("facts.reviews").alias("r"))
     return rows.select("page_id", "r.pos", "r.score_text", "r.aspect_line",
                        parse_aspect_scores(F.col("r.aspect_line")).alias("aspects"), "r.body")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -42,6 +43,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if v is pd.NaT:
         return None
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     try:
         if pd.isna(v):
             return None

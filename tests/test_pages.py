@@ -187,3 +187,10 @@ def test_a_bare_less_than_sign_is_text():
     from palate.functions.html import parse, text_of
     assert text_of(parse("<p>IBU < 20 and a dry finish")) == "IBU < 20 and a dry finish"
     assert text_of(parse("<p>cut off <div class='x")).strip() == "cut off"
+
+
+def test_pages_are_filtered_before_they_are_parsed(spark, folder):
+    for query in (pages.extract_headline_score, pages.extract_table_records, pages.extract_reviews):
+        plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("MapInArrow") == 1
+        assert "Filter" in plan[plan.index("MapInArrow"):]
