@@ -1,6 +1,7 @@
 """Removal of passages that an earlier document holds, by sorting suffixes.
 
-Only strings of `LENGTH` bytes that can repeat need sorting.  Every such string has an
+A document whose whole text an earlier one has loses all of it, and needs no sorting.  For
+the others, only strings of `LENGTH` bytes that can repeat do.  Every such string has an
 anchor: the 20 bytes inside it with the smallest hash.  Equal strings have equal anchors, so
 
 1. each document lists its anchors, about one for every twenty bytes, and those that
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from palate.llm.store import stored
 from palate.llm.suffix_sort import smallest_owner, words_at
 from palate.llm.words import grouped, mix
 from palate.sources.tables import read_table
@@ -32,6 +34,7 @@ LENGTH = 50
 ANCHOR_BYTES = 20
 BATCH_BYTES = 16 << 20  # documents whose equal pieces are joined before the shuffle
 BLOCK_BYTES = 1 << 20  # pieces sorted together
+_KEY_BITS = 48  # of an anchor's hash; two anchors taken for one only cost a comparison
 _POSITION_BITS = 26
 _SLICE = 1 << (_POSITION_BITS - 1)
 
@@ -59,14 +62,17 @@ def _anchors(text: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if span > width:
         best = np.minimum(best[:width - span], best[span - width:])
     starts = np.flatnonzero(np.diff(best, prepend=~best[:1]))
-    return keys[best[starts] & position].view(np.int64), starts + at, np.append(starts[1:], len(best)) + at
+    chosen = keys[best[starts] & position] >> np.uint64(64 - _KEY_BITS)
+    return chosen.view(np.int64), starts + at, np.append(starts[1:], len(best)) + at
 
 
 def _anchor_batches(batches):
     """Each document's distinct anchors.  Of an anchor that several documents of a group
-    share, all rows are marked `several`, and all but the first `settled`: those need not meet
-    the rows of other groups."""
+    share, all rows are marked `several`, and all but the first are settled: those need not
+    meet the rows of other groups, so their own id in `apart` spreads them.  Rows stay in
+    the order of documents, which packs best."""
     for batch in batches:
+        batch = batch.filter(batch["first"].is_valid())
         ids = np.asarray(batch["id"])
         for first, texts in grouped(batch["text"].to_pylist(), BATCH_BYTES):
             keys = [np.unique(anchors(text or b"")[0]) for text in texts]
@@ -75,16 +81,20 @@ def _anchor_batches(batches):
             if not len(key):
                 continue
             order = np.lexsort([owner, key])
-            key, owner = key[order], owner[order]
-            same = key[1:] == key[:-1]
+            same = key[order[1:]] == key[order[:-1]]
+            settled = np.zeros(len(key), bool)
+            settled[order[1:]] = same
+            several = settled.copy()
+            several[order[:-1]] |= same
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(owner), pa.array(np.append(False, same)),
-                 pa.array(np.append(False, same) | np.append(same, False))], ["anchor", "id", "settled", "several"])
+                [pa.array(key), pa.array(owner), pa.array(owner, mask=~settled), pa.array(several)],
+                ["anchor", "id", "apart", "several"])
 
 
 def _piece_batches(batches):
     """The pieces around shared anchors.  Of equal pieces in a group of documents, only the
-    one with the smallest id is sent; the others are settled as ranges without a piece."""
+    one with the smallest id is sent; the others are settled as ranges without a piece,
+    joined where they touch."""
     for batch in batches:
         ids, shared = batch["id"].to_pylist(), batch["anchors"].to_pylist()
         for first, texts in grouped(batch["text"].to_pylist(), BATCH_BYTES):
@@ -98,12 +108,19 @@ def _piece_batches(batches):
                     piece = text[start:end + LENGTH - 1]
                     rows.append((key, ids[i], start, piece))
                     smallest[piece] = min(smallest.get(piece, ids[i]), ids[i])
-            out = [(mixed(owner, start), owner, start, start + len(piece), None) if smallest[piece] < owner
-                   else (key, owner, start, start + len(piece), piece) for key, owner, start, piece in rows]
+            settled, out = [], []
+            for key, owner, start, piece in rows:
+                if smallest[piece] == owner:
+                    out.append((owner, None, key, start, piece))
+                elif settled and settled[-1][0] == owner and settled[-1][1] <= start <= settled[-1][2]:
+                    settled[-1][2] = max(settled[-1][2], start + len(piece))
+                else:
+                    settled.append([owner, start, start + len(piece)])
+            out += [(owner, end, mixed(owner, start), start, None) for owner, start, end in settled]
             columns = zip(*out) if out else [[]] * 5
             kinds = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["anchor", "id", "start", "end", "piece"])
+                                             ["id", "end", "anchor", "start", "piece"])
 
 
 def mixed(owner: int, start: int) -> int:
@@ -169,8 +186,10 @@ def _sort_batches(batches):
 def _cut_batches(batches):
     for batch in batches:
         out = []
-        for text, ranges in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist()):
+        for owner, text, ranges, first in zip(*(batch[c].to_pylist() for c in ("id", "text", "ranges", "first"))):
             text, kept, end, spans, last = text or b"", [], 0, 0, -1
+            if owner is not None and first is None and len(text) >= LENGTH:
+                ranges = [{"start": 0, "end": len(text)}]
             for r in sorted(ranges or [], key=lambda r: (r["start"], r["end"])):
                 if r["start"] > last:
                     kept.append(text[end:r["start"]])
@@ -192,18 +211,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     null id stay whole and count for no other row.  Rows that share an id must share their text.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    listed = texts.where("id is not null").mapInArrow(_anchor_batches, "anchor long, id long, settled boolean, several boolean")
-    spread = F.when(F.col("settled"), F.xxhash64("anchor", "id")).otherwise(F.col("anchor"))
-    group = Window.partitionBy(spread)
+    # The smallest id of each different text.
+    firsts = stored(texts.where("id is not null").groupBy(F.md5("text")).agg(F.min("id").alias("id"))
+                    .select("id", F.lit(True).alias("first")), "first-texts")
+    # All joins with the texts are left joins, so that the texts are shuffled once for all.
+    listed = texts.join(firsts, "id", "left").select("id", "text", "first").mapInArrow(
+        _anchor_batches, "anchor long, id long, apart long, several boolean")
+    group = Window.partitionBy("anchor", "apart")
     shared = (listed.withColumn("several", F.col("several") | (F.min("id").over(group) < F.max("id").over(group)))
               .where("several").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    # Both joins with the texts are left joins, so that the texts are shuffled once for both.
     pieces = texts.join(shared, "id", "left").select("id", "text", "anchors").mapInArrow(
-        _piece_batches, "anchor long, id long, start long, end long, piece binary")
+        _piece_batches, "id long, end long, anchor long, start long, piece binary")
     ranges = (pieces.repartition("anchor").sortWithinPartitions("anchor", "id", "start")
               .mapInArrow(_sort_batches, "id long, start long, end long")
               .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    return texts.join(ranges, "id", "left").select("id", "text", "ranges").mapInArrow(
+    return texts.join(ranges, "id", "left").join(firsts, "id", "left").select("id", "text", "ranges", "first").mapInArrow(
         _cut_batches, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
