@@ -3,15 +3,14 @@
 A matrix is a DataFrame of sparse rows ``(row long, indices array<int>, values
 array<double>)`` with a known number of columns.  Only matrices whose sides are
 bounded by the smaller of the two dimensions (at most the vocabulary size) reach the
-driver: Gram matrices, factor loadings and the spectrum.  Each such matrix is a sum of
-per-partition partial products: every task densifies bounded chunks of its rows with
-NumPy, the partials are emitted as rows and summed per row index by a grouped
-aggregation before they are collected.
-
-The exact SVD eigen-decomposes the Gram matrix of the smaller side: ``A'A`` when there
-are more rows than columns, ``AA'`` (from the transposed rows) otherwise.  Eigenvalues
-below the numerical floor of that Gram matrix count as zero, so exactly rank-deficient
-components are dropped instead of surfacing as noise.
+driver: triangular factors, Gram matrices, factor loadings and the spectrum.  A product
+is a sum of per-partition partial products: every task densifies bounded chunks of its
+rows with NumPy, and the partials are summed in a tree before they are collected.
+
+The exact SVD factors the rows (or the transposed rows, if there are fewer rows than
+columns) by QR in every partition, combines the triangular factors in a tree, and
+decomposes the last one on the driver.  The matrix is never squared, so singular values
+down to about 1e-14 times the largest keep their meaning.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CELLS = 4_000_000  # dense cells per NumPy chunk inside a task
-MAX_PARTIALS = 64        # partitions that each emit one partial product
+FAN_IN = 64        # partial products summed by one task
+QR_FAN_IN = 8      # triangular factors combined by one task
 
 
 def _dense_chunks(batch: pa.RecordBatch, dim: int, ind_col: str, val_col: str):
@@ -63,12 +63,18 @@ def _matrix_chunks(m: np.ndarray) -> pa.RecordBatch:
         names=["c", "v"])
 
 
-def _sum_chunks(partials: DataFrame, n_rows: int, width: int) -> np.ndarray:
-    """Sums partial matrices emitted as chunks and collects the total."""
+def _sum_chunks(partials: DataFrame, n_parts: int, n_rows: int, width: int) -> np.ndarray:
+    """Sums the partial matrices that `n_parts` partitions emit as chunks, `FAN_IN` at a
+    time, and collects the total."""
     def add(key, pdf):
-        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"c": [int(key[0])], "v": [total]})
-    summed = partials.groupBy("c").applyInPandas(add, "c long, v array<double>")
+        return pd.DataFrame({"c": [int(key[0])], "part": [int(key[1])], "v": [pdf["v"].sum()]})
+    summed = partials.withColumn("part", F.spark_partition_id())
+    while True:
+        group = F.floor(F.col("part") / FAN_IN).alias("part")
+        summed = summed.groupBy("c", group).applyInPandas(add, "c long, part long, v array<double>")
+        n_parts = -(-n_parts // FAN_IN)
+        if n_parts <= 1:
+            break
     flat = np.zeros(n_rows * width)
     for row in summed.toLocalIterator():
         start = row["c"] * CHUNK_VALUES
@@ -80,9 +86,6 @@ def _sum_chunks(partials: DataFrame, n_rows: int, width: int) -> np.ndarray:
 def _partial_products(rows: DataFrame, dim: int, fn, n_out: int, width: int) -> np.ndarray:
     """Sum over row chunks of ``fn(row_ids, X)`` (an ``n_out x width`` matrix)."""
     src = rows.select("row", "indices", "values")
-    n_parts = src.rdd.getNumPartitions()
-    if n_parts > MAX_PARTIALS:
-        src = src.repartition(MAX_PARTIALS)
 
     def part(batches):
         acc = None
@@ -94,7 +97,51 @@ def _partial_products(rows: DataFrame, dim: int, fn, n_out: int, width: int) ->
             yield _matrix_chunks(acc)
 
     partials = src.mapInArrow(part, "c long, v array<double>")
-    return _sum_chunks(partials, n_out, width)
+    return _sum_chunks(partials, src.rdd.getNumPartitions(), n_out, width)
+
+
+def _triangular_rows(r: np.ndarray):
+    """An upper triangular matrix as sparse rows, about 1 MiB at a time."""
+    step = max(1, CHUNK_VALUES // r.shape[1])
+    for s in range(0, len(r), step):
+        ids = np.arange(s, min(s + step, len(r)))
+        at = [np.arange(i, r.shape[1], dtype=np.int32) for i in ids]
+        offsets = pa.array(np.cumsum([0] + [len(a) for a in at]).astype(np.int32))
+        values = np.concatenate([r[i, i:] for i in ids])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(at))),
+             pa.ListArray.from_arrays(offsets, pa.array(values))], names=["row", "indices", "values"])
+
+
+def triangular_factor(rows: DataFrame, dim: int) -> np.ndarray:
+    """``R`` with ``R'R = X'X`` for the sparse rows X with `dim` columns, without forming X'X.
+
+    The factor of some rows can stand for them, so each round factors what the round
+    before left, in `QR_FAN_IN` times fewer partitions.  A task holds its factor and half
+    as many rows again, whatever the number of rows."""
+    def factor(batches):
+        r, waiting, n = np.zeros((0, dim)), [], 0
+        for batch in batches:
+            for _, x in _dense_chunks(batch, dim, "indices", "values"):
+                waiting.append(x)
+                n += len(x)
+                if 2 * n >= dim:
+                    r, waiting, n = np.linalg.qr(np.vstack([r, *waiting]), mode="r"), [], 0
+        if n:
+            r = np.linalg.qr(np.vstack([r, *waiting]), mode="r")
+        yield from _triangular_rows(r)
+
+    schema = "row long, indices array<int>, values array<double>"
+    left = rows.select("row", "indices", "values")
+    n_parts = left.rdd.getNumPartitions()
+    left = left.mapInArrow(factor, schema)
+    while n_parts > 1:
+        n_parts = -(-n_parts // QR_FAN_IN)
+        left = left.repartition(n_parts, "row").mapInArrow(factor, schema)
+    r = np.zeros((dim, dim))
+    for row in left.toLocalIterator():
+        r[row["row"], row["indices"]] = row["values"]
+    return r
 
 
 def gram(rows: DataFrame, dim: int) -> np.ndarray:
@@ -156,25 +203,14 @@ def truncated_svd(rows: DataFrame, n_rows: int, n_cols: int, k: int,
     k = max(0, min(k, n_rows, n_cols))
     if k == 0:
         return Spectrum(np.zeros(0), np.zeros((n_cols, 0)))
-    if n_rows >= n_cols:
-        vals, vecs = _eigh_desc(gram(rows, n_cols))
-        floor = max(vals[0], 0.0) * n_cols * np.finfo(float).eps * 8
-        keep = [j for j in range(k) if vals[j] > floor]
-        sigma = np.sqrt(np.maximum(vals[keep], 0.0))
-        loadings = vecs[:, keep]
-    else:
-        t = transpose_rows(rows)
-        vals, vecs = _eigh_desc(gram(t, n_rows))
-        floor = max(vals[0], 0.0) * n_rows * np.finfo(float).eps * 8
-        keep = [j for j in range(k) if vals[j] > floor]
-        sigma = np.sqrt(np.maximum(vals[keep], 0.0))
-        u = vecs[:, keep]
-        loadings = left_product(rows, n_cols, u, n_rows) / sigma if len(keep) else np.zeros((n_cols, 0))
-        if len(keep):
-            loadings /= np.linalg.norm(loadings, axis=0, keepdims=True)
-    if sigma.size:
-        cut = sigma >= r_cond * sigma[0]
-        sigma, loadings = sigma[cut], loadings[:, cut]
+    tall = n_rows >= n_cols
+    factor = triangular_factor(rows if tall else transpose_rows(rows), min(n_rows, n_cols))
+    _, sigma, vectors = np.linalg.svd(factor)
+    keep = (sigma[:k] > 0) & (sigma[:k] >= r_cond * sigma[0])
+    sigma, loadings = sigma[:k][keep], vectors[:k][keep].T
+    if not tall and sigma.size:
+        loadings = left_product(rows, n_cols, loadings, n_rows) / sigma
+        loadings /= np.linalg.norm(loadings, axis=0, keepdims=True)
     return Spectrum(sigma, fix_signs(loadings))
 
 

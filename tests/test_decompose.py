@@ -57,6 +57,22 @@ def test_rank_deficient_components_are_dropped(spark):
     assert s.sigma.size == 3
 
 
+@pytest.mark.parametrize("n_rows, n_cols", [(60, 4), (4, 60)])
+def test_small_singular_values_are_kept(spark, n_rows, n_cols):
+    draw = np.random.default_rng(3)
+    left, right = (np.linalg.qr(draw.standard_normal((n, 4)))[0] for n in (n_rows, n_cols))
+    want = np.array([1, 1e-3, 1e-8, 1e-10])
+    rows = rows_df(spark, (left * want @ right.T).tolist()).repartition(20)
+    s = dec.truncated_svd(rows, n_rows, n_cols, 4)
+    assert np.allclose(s.sigma, want[:3], rtol=1e-5)
+    assert np.allclose(np.abs(np.sum(s.loadings * right[:, :3], axis=0)), 1)
+
+
+def test_products_sum_more_partitions_than_one_task_takes(spark):
+    dense = np.random.default_rng(4).standard_normal((300, 3))
+    assert np.allclose(dec.gram(rows_df(spark, dense.tolist()).repartition(150), 3), dense.T @ dense)
+
+
 def test_signs_follow_largest_loading(spark):
     s = dec.truncated_svd(rows_df(spark, A_3X11), 3, 11, 3)
     for j in range(s.sigma.size):
