@@ -38,7 +38,7 @@ def texts():
     made = [base, base.upper(), edited(base, 3, 3), edited(base, 4, 12), edited(base, 5, 25), other, other + " tail", None, "", " \n\t ",
             "one", "One", "two words", "aaaa " * 90, "a" * 500, "é" * 120 + "\n" + "é" * 120, prose(9, 3000) + base[:400]]
     made += [f"{shared}\n  {shared.upper()}  \n{prose(20 + i, 30)}\n\n{i}" for i in range(12)]
-    return made
+    return [*made, base, "a" * 500, other]
 
 
 @pytest.fixture(scope="module")
