@@ -30,8 +30,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that ten or more documents share, from every one of them."""
-    cleaned = drop_common_lines(docs)
+    """Drops lines that ten or more documents share from all but the first of them, and
+    documents that are left without words by that."""
+    cleaned = drop_common_lines(docs, keep_first=True).where(r"n_dropped = 0 or text rlike '[^ \\t-\\r]'")
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

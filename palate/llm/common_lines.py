@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.llm.store import new_folder
+from palate.llm.store import new_folder, stored
 from palate.sources.tables import read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -98,9 +98,13 @@ def id_ranges(docs: DataFrame, id_col: str, parts: int) -> list[DataFrame]:
 
 
 def without_lines(docs: DataFrame, common: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """`docs` without the lines whose keys are in `common`; see `drop_common_lines`."""
-    hits = (line_keys(docs, id_col, text_col, min_chars).join(common, _KEY)
-            .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct(*_KEY)).alias("__hits")))
+    """`docs` without the lines whose keys are in `common`; see `drop_common_lines`.
+
+    If `common` has a column `first`, the document of that id keeps the line."""
+    hits = line_keys(docs, id_col, text_col, min_chars).join(common, _KEY)
+    if "first" in common.columns:
+        hits = hits.where("doc <> first")
+    hits = (hits.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct(*_KEY)).alias("__hits")))
     lines = F.arrays_zip(_lines(F.col(text_col)).alias("line"), _keys(F.col(text_col)).alias("key"))
     left = F.filter(lines, lambda x: ~F.array_contains(F.col("__hits"), _hashed(x["key"])))
     kept = F.when(F.col("__hits").isNull(), _lines(F.col(text_col))).otherwise(left["line"])
@@ -113,18 +117,24 @@ def without_lines(docs: DataFrame, common: DataFrame, id_col: str, text_col: str
 
 
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+                      min_docs: int = 10, min_chars: int = 1, batches: int = 4, keep_first: bool = False) -> DataFrame:
     """`docs` without the lines whose keys stand in at least `min_docs` documents.
 
     A key is a line without white space at its ends and with A-Z lower-cased; keys shorter
     than `min_chars` characters always stay.  Adds `n_lines` (before) and `n_dropped`, in
     place of columns of those names.  A null text counts as one empty line and stays null;
-    a text that loses all lines becomes empty.  Each row counts as a document.
+    a text that loses all lines becomes empty.  Each row counts as a document.  With
+    `keep_first`, the document with the smallest id of those that hold a line keeps it, so
+    that no content is lost altogether; ids must not be null then.
     """
     runs = LineRuns(docs.sparkSession, min_docs)
     for batch in id_ranges(docs, id_col, batches):
         runs.add(line_keys(batch, id_col, text_col, min_chars))
-    return without_lines(docs, runs.common(), id_col, text_col, min_chars)
+    common = runs.common()
+    if keep_first:
+        holders = line_keys(docs, id_col, text_col, min_chars).join(common, _KEY)
+        common = stored(holders.groupBy(*_KEY).agg(F.min("doc").alias("first")), "first-holders")
+    return without_lines(docs, common, id_col, text_col, min_chars)
 
 
 def drop_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from palate.llm import (common_lines, decontamination, fertility, licenses, main_text, mixing, near_duplicates, quotes,
                         repeated_passages, surrogates)
 from palate.llm.components import connected_components
@@ -101,6 +102,14 @@ def test_common_lines_match_brute_force(docs, texts):
     assert sum(r["n_dropped"] for r in got.values()) == 24
 
 
+def test_line_stage_keeps_one_copy_of_every_line(spark):
+    copied, footer = "\n".join(prose(600 + i, 12) for i in range(5)), "a footer under many pages"
+    rows = [(i, copied) for i in range(20, 35)] + [(i, f"{prose(i, 9)}\n{footer}") for i in range(40, 52)] + [(60, footer), (61, "")]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.line_dedup(spark, table, "").collect()}
+    assert got == {20: copied, 40: f"{prose(40, 9)}\n{footer}", **{i: prose(i, 9) for i in range(41, 52)}, 61: ""}
+
+
 def test_quality_measures_and_bands(spark):
     clean = [(i, prose(i, 80 + 5 * i), "en") for i in range(40)]
     odd = [(100, "外" * 400 + " x" * 60, "en"), (101, None, None), (102, "few words", "en"), (103, "same three words " * 40, "en"),
