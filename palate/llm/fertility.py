@@ -3,8 +3,9 @@
 Clean prose of a language gives a narrow range of characters per token, few tokens that
 hold only part of a character, and a typical spread of token frequencies.  Shouted,
 garbled or repeated text falls outside.  The bands come from the corpus itself: the median
-of each measure over all documents of one language and similar length, widened by a
-multiple of the median distance from it.
+of each measure over all different texts of one language and similar length, widened by a
+multiple of the median distance from it.  Copies of a text count once, so that a text
+copied often does not narrow the band around itself.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ PARTIAL_TOKENS = 64  # texts of fewer tokens are not judged by that share
 MOST_LENGTH_CLASS = 12  # texts of 2**12 tokens or more form one length class
 
 _MEASURES = ("chars_per_token", "partial_share", "token_entropy")
-_SCHEMA = ("id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+_SCHEMA = ("id long, language string, text_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
            "n_repeat_words long, n_tokens long, " + ", ".join(f"{m} double" for m in _MEASURES))
 _SPACES = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
@@ -95,7 +96,7 @@ def _measure_batches(ranks: dict[bytes, int]):
             columns = zip(*rows) if rows else [[]] * 9
             kinds = [pa.int64()] * 6 + [pa.float64()] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["language"], *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                [batch["id"], batch["language"], batch["text_key"], *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 [part.split()[0] for part in _SCHEMA.split(", ")])
     return run
 
@@ -108,7 +109,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     `TOKENIZER_DIR` names.  It is read once here and sent to the tasks (under 1 MB)."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(language_col).cast("string").alias("language"),
-                         F.col(text_col).cast("binary").alias("text"))
+                         F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(_measure_batches(read_ranks(path)), _SCHEMA)
 
 
@@ -145,8 +146,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
         .withColumn("length_class", F.least(F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))), F.lit(MOST_LENGTH_CLASS)).cast("int"))
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))), "measures")
-    partial = measures.groupBy("language").agg(F.percentile_approx("partial_share", 0.5, 1000).alias("partial_mid"))
-    judged = _same_group(_same_group(measures, _bands(measures), ["language", "length_class"]), partial, ["language"])
+    texts = stored(measures.select("language", "length_class", "text_key", *_MEASURES).distinct(), "different-texts")
+    partial = texts.groupBy("language").agg(F.percentile_approx("partial_share", 0.5, 1000).alias("partial_mid"))
+    judged = _same_group(_same_group(measures, _bands(texts), ["language", "length_class"]), partial, ["language"])
     outside = (F.col("n_tokens") >= PARTIAL_TOKENS) & (F.col("partial_share") > F.col("partial_mid") + PARTIAL_MARGIN)
     for m in LEAST_SPREAD:
         outside |= F.abs(F.col(m) - F.col(f"{m}_mid")) > BAND_WIDTH * F.col(f"{m}_spread")

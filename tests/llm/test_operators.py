@@ -120,6 +120,13 @@ def test_quality_measures_and_bands(spark):
     assert (got[104]["n_words"], got[104]["word_chars"], got[104]["n_symbols"], got[104]["n_dup_lines"], got[104]["n_repeat_words"]) == (7, 8, 2, 1, 6)
 
 
+def test_copies_of_one_text_do_not_narrow_the_bands(spark):
+    texts = [" ".join(random.Random(i).choices(WORDS[i % 8:i % 8 + 12], k=150)) for i in range(40)]
+    table = lambda copies: spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + [texts[0]] * copies)], "doc_id long, text string, lang string")
+    kept = lambda copies: {r["id"] for r in fertility.judge(table(copies), most_repeated_percent=100).where("kept and id < 40").collect()}
+    assert len(kept(0)) >= 38 and kept(100) == kept(0)
+
+
 def test_test_items_are_found_inside_long_documents(spark):
     items = [(i, prose(500 + i, 8 + 7 * i)) for i in range(9)] + [(50, None), (51, "two words")]
     held = {(1000 + i, i) for i in range(9)}
