@@ -19,31 +19,42 @@ from palate.llm.store import stored
 from palate.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the rows whose `doc_id` is in the first column of `dropped`."""
-    return docs.join(dropped.toDF("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds `row_key`: the `doc_id`, or for a row without one a number above all usual ids
+    that depends on its text and language only, so that each such row is judged by itself."""
+    digest = F.shiftrightunsigned(F.xxhash64("text", "lang"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), digest))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`keyed` without its key and the rows whose key is in the one column of `dropped`."""
+    return keyed.join(dropped.toDF("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the length, repetition and tokenizer rules reject."""
-    return _without(docs, judge(docs).where("not kept").select("id"))
+    docs = _keyed(docs)
+    return _without(docs, judge(docs, "row_key").where("not kept").select("id"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that ten or more documents share from all but the first of them, and
     documents that are left without words by that."""
-    cleaned = drop_common_lines(docs, keep_first=True).where(r"n_dropped = 0 or text rlike '[^ \\t-\\r]'")
+    cleaned = drop_common_lines(_keyed(docs), "row_key", keep_first=True).where(r"n_dropped = 0 or text rlike '[^ \\t-\\r]'")
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest id, of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("not kept").select("id"))
+    nameless = docs.where("doc_id is null").dropDuplicates(["text", "lang"])
+    docs = _keyed(docs.where("doc_id is not null").unionByName(nameless))
+    return _without(docs, near_duplicates(docs, "row_key").where("not kept").select("id"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return _without(docs, find_test_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    docs = _keyed(docs)
+    return _without(docs, find_test_items(docs, read_table(spark, sf_dir, "benchmark"), "row_key").select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

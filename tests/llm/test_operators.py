@@ -127,6 +127,17 @@ def test_copies_of_one_text_do_not_narrow_the_bands(spark):
     assert len(kept(0)) >= 38 and kept(100) == kept(0)
 
 
+def test_rows_without_id_are_judged_each(spark, tmp_path):
+    item, good = prose(700, 30), [prose(701 + i, 90) for i in range(3)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, t, "en", "s", len(t)) for t in [*good, good[0], good[1] + " " + item, "too short"]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = lambda stage: sorted(r["text"] for r in stage(spark, table, str(tmp_path)).collect())
+    assert left(corpus_pipeline.quality_rules) == sorted([*good, good[0], good[1] + " " + item])
+    assert left(corpus_pipeline.decontaminate) == sorted([*good, good[0], "too short"])
+    assert left(corpus_pipeline.near_dedup) == sorted([*good, good[1] + " " + item, "too short"])
+
+
 def test_test_items_are_found_inside_long_documents(spark):
     items = [(i, prose(500 + i, 8 + 7 * i)) for i in range(9)] + [(50, None), (51, "two words")]
     held = {(1000 + i, i) for i in range(9)}
