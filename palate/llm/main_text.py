@@ -3,7 +3,7 @@
 Pages of one host share a template.  Each page names the container that holds most of its
 readable text, as a path of tags and classes without numbers.  The pages of a host vote,
 weighted by that text, and every page is then read again inside the winning path.  A page
-without that path is read inside its own best container.
+without that path, or with parts of its article around it, is read inside its own container.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from palate.llm.store import stored
 from palate.operators.joins import broadcast_if_small
 from palate.sources.tables import read_table
 
-MAIN_SHARE = 0.8  # the main container is the innermost that holds this share of the text
+MAIN_SHARE = 0.8  # the main container holds this share of the text at least
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -30,52 +30,83 @@ _CLASS_ONLY = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
-# Elements that never hold the article, by tag and by a word of their class, id or role.
-_ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
+_ARTICLE_TAGS = ("article", "main")
+# Blocks that an article is written in; other text without the end of a sentence is page furniture.
+_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th caption figcaption".split())
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।](?:\W|\Z)")
+# Elements beside the article, by tag and by a word of their class, id or role.  Such words
+# also name wrappers of the whole layout ("has-sidebar"), and a form can span the page.
+_ASIDE_TAGS = frozenset("head nav footer aside button select dialog menu".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related "
     "replies share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Of these, elements that can hold more text than a short article.
+_NEVER_WRAPPERS = frozenset("comment comments consent cookie cookies disqus replies".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "aside", "size")
+    __slots__ = ("tag", "parent", "path", "aside", "named", "linked", "holds_article", "size")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.parent, self.size = tag, parent, 0
+        self.tag, self.parent, self.size, self.holds_article = tag, parent, 0, False
         classes = " ".join("".join(m) for m in _CLASS_ONLY.findall(attributes)) if "class" in attributes.lower() else ""
         names = sorted({re.sub(r"\d+", "", name) for name in classes.split()} - {""})
         self.path = (parent.path + "/" if parent else "") + ".".join([tag, *names])
-        words = {word for m in _CLASS.findall(attributes) for word in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in attributes else ()
+        words = {word for m in _CLASS.findall(attributes) for word in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in attributes else set()
         page_header = tag == "header" and not re.search(r"\b(?:article|main)\b", parent.path if parent else "")
-        self.aside = bool(parent and parent.aside) or tag in _ASIDE_TAGS or page_header or (
-            tag not in ("html", "body", "article", "main") and not _ASIDE_NAMES.isdisjoint(words))
+        self.aside = bool(parent and parent.aside) or tag in _ASIDE_TAGS or page_header
+        self.named = {"form"} if tag == "form" else set() if tag in ("html", "body", *_ARTICLE_TAGS) else words & _ASIDE_NAMES
+        self.linked = tag == "a" or bool(parent and parent.linked and tag in _INLINE)
 
 
-def read_blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
+def _mark_asides(elements: list[_Element], chunks: list[tuple[_Element, str]]) -> None:
+    """Settles which elements with a listed name are asides, and not wrappers of the article.
+
+    A wrapper holds an article or main element (small ones, such as teasers, do not count
+    beside a larger one) or, on pages without one outside such names, most of the text."""
+    for element, text in chunks:
+        element.size += len(text.strip())
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+    articles = [e for e in elements if e.tag in _ARTICLE_TAGS and e.size and not e.aside]
+    largest, any_free = max((e.size for e in articles), default=0), False
+    for article in articles:
+        holder, free = article.parent, True
+        while holder:
+            free = free and not holder.named
+            holder.holds_article |= 2 * article.size >= largest
+            holder = holder.parent
+        any_free |= free
+    for element in elements[1:]:
+        most = not any_free and 2 * element.size > elements[0].size and element.named.isdisjoint(_NEVER_WRAPPERS)
+        element.aside |= element.parent.aside or bool(element.named) and not element.holds_article and not most
+
+
+def read_blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, bool]]]:
     """All elements of a page in order, and its readable blocks of text with the element
-    each stands in."""
+    each stands in and whether it looks like page furniture."""
     root = _Element("", "", None)
-    elements, blocks, current, chunks, at = [root], [], root, [], 0
+    elements, parts, current, chunks, at = [root], [], root, [], 0
 
     def close_block():
-        if text := " ".join(unescape("".join(chunks)).split()):
+        if chunks:
             holder = current
             while holder.tag in _INLINE:
                 holder = holder.parent
-            blocks.append((holder, text))
-        chunks.clear()
+            parts.append((holder, chunks.copy()))
+            chunks.clear()
 
     for match in _TOKEN.finditer(html):
-        if not current.aside:
-            chunks.append(html[at:match.start()])
+        if not current.aside and at < match.start():
+            chunks.append((current, html[at:match.start()]))
         at = match.end()
         end, tag, attributes = (match[2], match[3], match[4]) if match[3] else (match[5], match[6], match[7])
         if not tag:
             continue
         tag = tag.lower()
         if tag == "br":
-            chunks.append(" ")
+            chunks.append((current, " "))
         elif tag in _INLINE and tag != "a" and not _CLASS.search(attributes):
             continue
         elif end:
@@ -99,29 +130,45 @@ def read_blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
                 current = _Element(tag, attributes or "", current)
                 elements.append(current)
     if not current.aside:
-        chunks.append(html[at:])
+        chunks.append((current, html[at:]))
     close_block()
+
+    _mark_asides(elements, [chunk for _, block in parts for chunk in block])
+    blocks = []
+    for holder, block in parts:
+        read = [(element, text) for element, text in block if not element.aside]
+        if text := " ".join(unescape("".join(text for _, text in read)).split()):
+            linked = sum(len(text.strip()) for element, text in read if element.linked)
+            blocks.append((holder, text, 2 * linked > len(text) or holder.tag not in _PROSE_TAGS and not _SENTENCE_END.search(text)))
     return elements, blocks
 
 
-def main_path(elements: list[_Element], blocks: list[tuple[_Element, str]]) -> tuple[str | None, int]:
-    """The path of the innermost container of most text, and how much text it holds."""
-    for holder, text in blocks:
+def main_path(elements: list[_Element], blocks: list[tuple[_Element, str, bool]]) -> tuple[str | None, int]:
+    """The path of the container of the main text, and how much text it holds.
+
+    The search goes down while one child holds most of the text."""
+    for element in elements:
+        element.size = 0
+    prose = dict.fromkeys(elements, 0)
+    for holder, text, furniture in blocks:
         holder.size += len(text)
+        prose[holder] += not furniture
     for element in reversed(elements[1:]):
         element.parent.size += element.size
+        prose[element.parent] += prose[element]
     best = elements[0]
     if not best.size:
         return None, 0
     for element in elements[1:]:
-        if element.parent is best and element.size >= MAIN_SHARE * elements[0].size and element.tag != "p":
+        if (element.parent is best and element.tag != "p"
+                and element.size >= MAIN_SHARE * elements[0].size):
             best = element
     return best.path, best.size
 
 
-def text_inside(blocks: list[tuple[_Element, str]], path: str) -> str:
+def text_inside(blocks: list[tuple[_Element, str, bool]], path: str) -> str:
     """The blocks inside elements of a path, in page order, joined by spaces."""
-    return " ".join(text for holder, text in blocks if holder.path == path or holder.path.startswith(path + "/"))
+    return " ".join(text for holder, text, _ in blocks if holder.path == path or holder.path.startswith(path + "/"))
 
 
 def _vote_batches(batches):
@@ -137,8 +184,9 @@ def _extract_batches(batches):
         texts = []
         for html, path in zip(batch["html"].to_pylist(), batch["path"].to_pylist()):
             elements, blocks = read_blocks((html or b"").decode("utf-8", "replace"))
+            own = main_path(elements, blocks)[0]
             text = text_inside(blocks, path) if path is not None else ""
-            if not text and (own := main_path(elements, blocks)[0]) is not None:
+            if own is not None and (not text or path.startswith(own + "/")):
                 text = text_inside(blocks, own)
             texts.append(text)
         yield pa.RecordBatch.from_arrays(

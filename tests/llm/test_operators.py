@@ -183,6 +183,20 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {**dict.fromkeys(range(3), "A&B First bold line Second one here"), 7: "", 8: "", 9: "plain"}
 
 
+def main_texts(spark, *bodies):
+    rows = [(i, f"http://h{i}.example/", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return [r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_wrappers_named_like_asides_keep_the_article(spark):
+    story, side = "<p>A long story about ale.</p>", '<div class="sidebar"><p>Ads</p></div>'
+    assert main_texts(
+        spark, f'<div class="content-sidebar-wrap"><article>{story}</article>{side}</div>', f'<div class="layout has-sidebar"><div>{story}</div>{side}</div>',
+        f'<form id="page">{story}</form>', f'<div class="post">{story}</div><div class="comments"><p>{"So true. " * 9}</p></div>',
+        f'<article>{story}</article><div class="related"><article>Teaser</article></div>', f'<article>{story}</article><div class="ad">{"Buy now. " * 9}</div>',
+    ) == ["A long story about ale."] * 6
+
+
 def test_quotes_link_to_their_originals(spark):
     rows = [("m", 1, "Shall we\nmeet today?"), ("m", 2, "On Monday A wrote:\n> Shall we meet\n> today?\n\nYes, at noon."),
             ("m", 3, ">> shall we meet today?\n> Yes, at noon.\nFine."), ("m", 4, "Other topic"), ("n", 9, "> Yes, at noon.\nWho?"), ("n", 10, None), (None, 1, "x")]
