@@ -146,7 +146,8 @@ def read_blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, bo
 def main_path(elements: list[_Element], blocks: list[tuple[_Element, str, bool]]) -> tuple[str | None, int]:
     """The path of the container of the main text, and how much text it holds.
 
-    The search goes down while one child holds most of the text."""
+    The search goes down while one child holds most of the text and all the rest is page
+    furniture, and ends at an article or main element."""
     for element in elements:
         element.size = 0
     prose = dict.fromkeys(elements, 0)
@@ -160,8 +161,8 @@ def main_path(elements: list[_Element], blocks: list[tuple[_Element, str, bool]]
     if not best.size:
         return None, 0
     for element in elements[1:]:
-        if (element.parent is best and element.tag != "p"
-                and element.size >= MAIN_SHARE * elements[0].size):
+        if (element.parent is best and best.tag not in _ARTICLE_TAGS and element.tag != "p"
+                and element.size >= MAIN_SHARE * elements[0].size and prose[element] == prose[best]):
             best = element
     return best.path, best.size
 

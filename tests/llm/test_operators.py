@@ -197,6 +197,13 @@ def test_wrappers_named_like_asides_keep_the_article(spark):
     ) == ["A long story about ale."] * 6
 
 
+def test_titles_and_closing_paragraphs_stay(spark):
+    story = "An ale is brewed here. " * 9
+    inner = f'<h1>Title</h1><div class="entry-content"><p>{story}</p></div><p>Closing</p>'
+    assert main_texts(spark, f"<article>{inner}</article>", f"<div>{inner}</div>", f'<div>Site name</div><div class="post">{inner}</div><div><a href="/">Home</a></div>') == [
+        f"Title {story}Closing"] * 3
+
+
 def test_quotes_link_to_their_originals(spark):
     rows = [("m", 1, "Shall we\nmeet today?"), ("m", 2, "On Monday A wrote:\n> Shall we meet\n> today?\n\nYes, at noon."),
             ("m", 3, ">> shall we meet today?\n> Yes, at noon.\nFine."), ("m", 4, "Other topic"), ("n", 9, "> Yes, at noon.\nWho?"), ("n", 10, None), (None, 1, "x")]
