@@ -227,6 +227,23 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert [got[i]["n_entities"] for i in range(6)] == [3, 3, 0, 2, 0, 1]
 
 
+def test_phone_numbers_of_many_layouts(spark):
+    numbers = ["555-382-4410", "+15235551055", "+49 30 1234567", "5553824410", "(555) 382-4410", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "030 1234567", "555.382.4410"]
+    other = "on 01-02-2023 12:30, 2023-01-02, 1700000000 s, +3.1415926, 12345678 and 20 ales"
+    rows = [(i, f"call {n} 20 times") for i, n in enumerate(numbers)] + [(99, other)]
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test").collect()}
+    for i, text in rows[:-1]:
+        assert got[i]["n_entities"] == 1 and got[i]["text"] != text and re.sub(r"\d", "9", got[i]["text"]) == re.sub(r"\d", "9", text)
+    assert got[99]["text"] == other
+
+
+def test_names_stay_the_same_person_without_title(spark):
+    rows = [(0, "Mrs Ann Lee came. Ann Lee sat; Mrs Lee spoke, Mrs Ann laughed. Ann's hat, Lee."), (1, "Ann Lee, Annabel"), (2, "Mr Lee met Lee")]
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test").collect()}
+    given, family = re.match(r"Mrs (\w+na) (\w+) came", got[0]).groups()
+    assert got == {i: re.sub(r"\bLee\b", family, re.sub(r"\bAnn\b", given, text)) if i != 1 else text for i, text in rows}
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     items = spark.createDataFrame([], "item_id long, text string")
