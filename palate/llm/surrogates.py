@@ -72,11 +72,12 @@ def _same_shape(text: Column, digest: Column) -> Column:
 
 
 def _name(digest: Column, script: str) -> Column:
-    """One word of a name: three syllables.  Given names show their gender."""
+    """One word of a name: three syllables, and one more at every further attempt, so that
+    free words never run out.  Given names show their gender."""
     syllables = F.array(*map(F.lit, _SYLLABLES[script]))
     pick = lambda i: F.element_at(syllables, _number(digest, i) % len(_SYLLABLES[script]) + 1)
     ending = F.coalesce(*[F.when(F.col("role") == role, end) for role, end in _ENDINGS[script].items()], F.lit(""))
-    return F.initcap(F.concat(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2)), pick), ""), ending))
+    return F.initcap(F.concat(F.array_join(F.transform(F.sequence(F.lit(0), F.col("attempt") + 2), pick), ""), ending))
 
 
 def _draw(key: str) -> Column:

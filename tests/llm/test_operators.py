@@ -244,6 +244,13 @@ def test_names_stay_the_same_person_without_title(spark):
     assert got == {i: re.sub(r"\bLee\b", family, re.sub(r"\bAnn\b", given, text)) if i != 1 else text for i, text in rows}
 
 
+def test_more_surnames_than_short_surrogates(spark):
+    letters = "abcdefghijklmnopqr"
+    names = ["Q" + a + b + c for a in letters for b in letters for c in letters][:5000]
+    table = spark.createDataFrame([(i, f"Mr {name}") for i, name in enumerate(names)], "doc_id long, text string")
+    assert surrogates.replace_personal_data(table, "test").select("text").distinct().count() == 5000
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     items = spark.createDataFrame([], "item_id long, text string")
