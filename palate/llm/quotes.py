@@ -2,7 +2,8 @@
 
 Lines that start with `>` are quoted, once per `>`.  Runs of lines of one level are
 passages; a passage is known by a hash of its words, so a quote that was wrapped anew still
-matches.  A message answers the latest message whose own words it quotes at the first level.
+matches.  So are its sentences and lines, for quotes that were trimmed or have answers between
+their lines.  A message answers the latest message whose own words it quotes at the first level.
 Following those links gives each message its conversation and its depth in it.
 """
 
@@ -17,6 +18,7 @@ _MARKS = r"^(?:[ \t]*>)+[ \t]?"
 # The line that mail programs put above a quote, in English, French, German and Spanish.
 _INTRODUCTION = r"^(?:On .+ wrote|Le .+ a écrit|Am .+ schrieb.*|El .+ escribió) ?:[ \t\r]*$"
 _MESSAGE = ["mailbox", "position"]
+LEAST_WORDS = 3  # shorter sentences and lines, such as greetings, do not identify a longer quote
 
 
 def passages(messages: DataFrame) -> DataFrame:
@@ -36,6 +38,18 @@ def passages(messages: DataFrame) -> DataFrame:
             .withColumn("words", F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))))
 
 
+def _units(parts: DataFrame) -> DataFrame:
+    """`mailbox, position, first_line, level, whole, n_words, key`: each passage as a whole, and
+    its different sentences and lines."""
+    one_space = lambda text: F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+    pieces = F.array_distinct(F.concat(F.split("words", r"(?<=[.!?…]) "), F.transform(F.split("text", "\n"), one_space)))
+    pieces = F.filter(pieces, lambda piece: (piece != "") & (piece != F.col("words")))
+    unit = lambda piece, whole: F.struct(F.lit(whole).alias("whole"), F.size(F.split(piece, " ")).alias("n_words"),
+                                         F.struct(F.xxhash64(piece), F.hash(piece)).alias("key"))
+    units = F.concat(F.array(unit(F.col("words"), True)), F.transform(pieces, lambda piece: unit(piece, False)))
+    return parts.where("words <> ''").select(*_MESSAGE, "first_line", "level", F.inline(units))
+
+
 def _threads(links: DataFrame) -> DataFrame:
     """`mailbox, position, root, depth` from `mailbox, position, parent`; each round doubles
     the distance that every message sees towards its root."""
@@ -57,18 +71,23 @@ def link_quotes(messages: DataFrame, mailbox_col: str, position_col: str, text_c
     the position of the message answered (null if none), `root` that of the conversation's
     first message; root, depth and position put a conversation in reply order.  `text` is
     the message without quotes and their introductions.  `n_quotes` counts quoted passages
-    of any level, and `n_linked` those found in an earlier message; a passage belongs to the
-    first message that wrote it.  Rows without mailbox or position are left out; of rows
+    of any level, and `n_linked` those found in an earlier message, whole or in part; a passage
+    belongs to the first message that wrote it, and else to the last one that first wrote one of
+    its sentences or lines.  Rows without mailbox or position are left out; of rows
     with the same two, the one with the smallest text stays.  A null text is an empty one.
     """
     unique = (messages.select(F.col(mailbox_col).alias("mailbox"), F.col(position_col).alias("position"),
                               F.coalesce(F.col(text_col), F.lit("")).alias("text"))
               .where("mailbox is not null and position is not null").groupBy(*_MESSAGE).agg(F.min("text").alias("text")))
-    parts = stored(passages(unique).withColumn("key", F.sha2("words", 256)), "passages")
-    written = (parts.where("level = 0 and words <> ''").groupBy("mailbox", "key").agg(F.min("position").alias("origin")))
-    quotes = parts.where("level > 0 and words <> ''").select(*_MESSAGE, "level", "key")
-    linked = (quotes.join(written, ["mailbox", "key"], "left")
-              .withColumn("origin", F.when(F.col("origin") < F.col("position"), F.col("origin")))
+    parts = stored(passages(unique), "passages")
+    units = _units(parts)
+    written = units.where("level = 0").groupBy("mailbox", "key").agg(
+        F.min("position").alias("any_origin"), F.min(F.when(F.col("whole"), F.col("position"))).alias("whole_origin"))
+    quotes = units.where("level > 0").where(F.col("whole") | (F.col("n_words") >= LEAST_WORDS))
+    earlier = lambda origin: F.when(F.col(origin) < F.col("position"), F.col(origin))
+    linked = (quotes.join(written, ["mailbox", "key"], "left").groupBy(*_MESSAGE, "first_line", "level")
+              .agg(F.max(F.when(F.col("whole"), earlier("whole_origin"))).alias("whole_origin"), F.max(earlier("any_origin")).alias("any_origin"))
+              .withColumn("origin", F.coalesce("whole_origin", "any_origin"))
               .groupBy(*_MESSAGE).agg(F.max(F.when(F.col("level") == 1, F.col("origin"))).alias("parent"),
                                       F.count(F.lit(1)).alias("n_quotes"), F.count("origin").alias("n_linked")))
     own = F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("level") == 0, F.struct("first_line", "text")))),

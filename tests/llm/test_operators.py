@@ -214,6 +214,16 @@ def test_quotes_link_to_their_originals(spark):
     assert got["m", 2]["text"].strip() == "Yes, at noon." and got["m", 3]["text"] == "Fine." and got["m", 3]["n_linked"] == 2
 
 
+def test_trimmed_and_interleaved_quotes_link(spark):
+    first = "Hello all,\nthe new cask is in. Who can\ncome and taste it on Friday? Bring\na glass of your own."
+    rows = [("m", 1, first), ("m", 2, "> Who can come and taste it on Friday?\nI can."), ("m", 3, "> come and taste it on Friday? Bring\nWhat size?"),
+            ("m", 4, "> the new cask is in. Who can\nGood!\n> come and taste it on Friday? Bring\n> a glass of your own.\nSure."),
+            ("m", 5, "> Hello all,\n> this was written elsewhere.\nWas it?")]
+    got = quotes.link_quotes(spark.createDataFrame(rows, "box string, at long, body string"), "box", "at", "body").collect()
+    assert {r["position"]: (r["parent"], r["n_quotes"], r["n_linked"]) for r in got} == {
+        1: (None, 0, 0), 2: (1, 1, 1), 3: (1, 1, 1), 4: (1, 2, 2), 5: (None, 1, 0)}
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     rows = [(0, "Write to Ann.Lee@mail.example.org or +1 (487) 555-7209, Mrs Ann Lee."), (1, "ann.lee@mail.example.org; Herr Karl Maier, 10.1.2.3!"),
             (2, None), (3, "4785 3805 9239 1139 and 4785380592391139"), (4, "nothing"), (5, "г-жа Анна Петрова")]
