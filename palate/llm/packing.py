@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from palate.llm.store import stored
+from palate.llm.words import slices
 from palate.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 GROUP_PIECES = 16384
-GROUP_BYTES = 4 << 20  # texts are encoded together in groups of about this size
 KNOWN_WORDS = 1_000_000  # that a task remembers the ids of, at most
 LONG_WORD = 1 << 16  # bytes of a word too long to be remembered
 RESIDUAL_NORM, DOT_PRODUCT = "residual norm", "dot product"
@@ -91,18 +91,11 @@ def _encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
-def _groups(texts: pa.Array):
-    """Slices of about `GROUP_BYTES`, so that working memory does not grow with the batch."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_BYTES)) + 1).tolist(), len(texts)]
-    return [(a, b) for a, b in zip(edges, edges[1:]) if a < b]
-
-
 def _cut_batches(vocabulary: str, longest: int, end_id: int, with_ids: bool):
     def run(batches):
         encoder = _encoder(vocabulary)
         for batch in batches:
-            for first, last in _groups(batch["text"]):
+            for first, last in slices(batch["text"]):
                 texts = batch["text"].slice(first, last - first).cast(pa.string(), safe=False)
                 ids, lengths = encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))

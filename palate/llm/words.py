@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 GROUP_BYTES = 1 << 20  # texts are hashed together in groups of about this size
 _BASE = 0x9E3779B97F4A7C15
@@ -49,6 +51,14 @@ def grouped(texts: list, limit: int = GROUP_BYTES) -> Iterator[tuple[int, list]]
         yield start, texts[start:]
 
 
+def slices(texts: pa.Array, limit: int = 4 * GROUP_BYTES) -> list[tuple[int, int]]:
+    """First and last index of consecutive runs of `texts` of about `limit` bytes, so that
+    working memory does not grow with the batch."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1).tolist(), len(texts)]
+    return [(first, last) for first, last in zip(edges, edges[1:]) if first < last]
+
+
 def word_hashes(texts: list) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and where each text's words start (one more
     entry than texts).  A null text has no words."""
