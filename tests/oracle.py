@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["reviews", "fetched_pages", "beer_catalog", "name_queries", "rec_requests",
-          "stop_terms", "lemma_lexicon", "suffix_rules", "embeddings", "part", "nation"]
+          "stop_terms", "lemma_lexicon", "suffix_rules", "embeddings", "part", "nation", "documents", "labels"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
