@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from palate.llm.store import stored
 
-_MARKS = r"^(?:[ \t]*>)+[ \t]?"
+_MARKS = r"^[ \t>]*>[ \t]?"
 # The line that mail programs put above a quote, in English, French, German and Spanish.
 _INTRODUCTION = r"^(?:On .+ wrote|Le .+ a écrit|Am .+ schrieb.*|El .+ escribió) ?:[ \t\r]*$"
 _MESSAGE = ["mailbox", "position"]

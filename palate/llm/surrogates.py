@@ -36,9 +36,10 @@ _PHONES = [
     r"1?[2-9]\d\d[2-9]\d{6}(?!\w|\.\d)",  # 5553824410
 ]
 
-# Kinds in the order they are tried; each pattern matches a whole mention.
+# Kinds in the order they are tried; each pattern matches a whole mention.  Unbounded groups are
+# possessive: Java recurses into others, which very long runs would turn into a stack overflow.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)",
     "card": rf"(?<![\d.]){_CARD}",
     "ip": rf"(?<![\d.]){_IP}",
