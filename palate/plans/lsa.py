@@ -1,8 +1,9 @@
 """Latent semantic analysis over the qualified items' TF-IDF matrix.
 
-A fitted model is four tables: the vocabulary with IDF, the spectrum, the term
-loadings (right singular vectors) and the item coordinates.  The first and the last
-stay distributed; the spectrum and loadings are bounded by the vocabulary size and k.
+A fitted model is a vocabulary with IDF, a spectrum, term loadings (right singular
+vectors) and item coordinates.  Items stay distributed; all else is bounded by the
+vocabulary size and k.  Stored once, it answers searches and places new items without
+reading the reviews it was fitted on.
 """
 
 from __future__ import annotations
@@ -10,17 +11,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palate.operators import decompose as dec
 from palate.operators import similarity as sim
 from palate.operators import weighting as w
+from palate.operators.items import assign_dense_ids, is_qualified, item_stats
 from palate.operators.tokens import model_terms
-from palate.plans.modeling import fit_model, item_columns
-from palate.schemas import CATALOG_COLUMNS, NEIGHBOR_COLUMNS
+from palate.plans.modeling import fit_model, item_columns, item_terms, project_reviews
+from palate.schemas import CATALOG_COLUMNS, ITEM_KEY, NEIGHBOR_COLUMNS
 from palate.session import reliable_checkpoint, run_folder
-from palate.sources.catalog_store import upsert_version
+from palate.sources import model_store
 from palate.sources.tables import Tables
 
 SVD_RANK = 500
@@ -30,15 +33,19 @@ SEARCH_HITS = 10
 TOPIC_TERMS = 10
 
 
-def matrix_rows(model: w.TfidfModel) -> DataFrame:
-    """Sparse rows of A, one per qualified item (empty when it has no weighted term)."""
-    nz = model.weights.where(F.col("weight") != 0).groupBy("id").agg(
+def sparse_rows(ids: DataFrame, weights: DataFrame) -> DataFrame:
+    """One sparse row per `id` of `ids`, from `weights(id, term_id, weight)`; empty without any."""
+    nz = weights.where(F.col("weight") != 0).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("_e"))
-    rows = model.items.select("id").join(nz, "id", "left").select(
+    return ids.select("id").join(nz, "id", "left").select(
         F.col("id").cast("long").alias("row"),
         F.coalesce(F.transform("_e", lambda e: e["term_id"]), F.array().cast("array<int>")).alias("indices"),
         F.coalesce(F.transform("_e", lambda e: e["weight"]), F.array().cast("array<double>")).alias("values"))
-    return reliable_checkpoint(rows)
+
+
+def matrix_rows(model: w.TfidfModel) -> DataFrame:
+    """Sparse rows of A, one per qualified item (empty when it has no weighted term)."""
+    return reliable_checkpoint(sparse_rows(model.items, model.weights))
 
 
 @dataclass
@@ -59,15 +66,40 @@ class LsaModel:
             return dec.project_rows(self.rows, self.tfidf.vocab_size, s.loadings, None)
         return dec.project_rows(self.rows, self.tfidf.vocab_size, s.loadings, s.sigma)
 
-    def loadings_table(self) -> DataFrame:
+    def factors_table(self) -> DataFrame:
+        """`term_id, factors`: each term's loadings over the singular values."""
+        factors = self.spectrum.loadings / self.spectrum.sigma
+        offsets = np.arange(0, factors.size + 1, max(self.k, 1), dtype=np.int32) if self.k else np.zeros(len(factors) + 1, np.int32)
+        column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(factors.ravel()))
+        return self.rows.sparkSession.createDataFrame(
+            pa.table({"term_id": pa.array(np.arange(len(factors), dtype=np.int32)), "factors": column}),
+            "term_id int, factors array<double>")
+
+    def save(self, store: str) -> str:
+        """Stores the model; see `palate.sources.model_store`."""
         spark = self.rows.sparkSession
-        data = [(int(t), [float(x) for x in self.spectrum.loadings[t]])
-                for t in range(self.spectrum.loadings.shape[0])]
-        return spark.createDataFrame(data, "term_id int, loading array<double>")
+        terms = self.tfidf.vocabulary.select("term_id", "term", "idf").join(self.factors_table(), "term_id")
+        items = item_columns(self.tfidf.items).join(self.item_vectors(), "id")
+        spectrum = spark.createDataFrame([(j + 1, float(x)) for j, x in enumerate(self.spectrum.sigma)], "component int, sigma double")
+        return model_store.save(spark, store, terms, items, spectrum, self.tfidf.vocab_size, self.k)
 
 
 def fit_lsa(spark: SparkSession, folder: str, rank: int = SVD_RANK) -> LsaModel:
-    model = fit_model(spark, folder)
+    return decompose(fit_model(spark, folder), rank)
+
+
+def stored_model(spark: SparkSession, folder: str, store: str | None = None) -> model_store.StoredModel:
+    """The latest model of `store`, read without its reviews.  Where there is none, or no
+    store is given, the reviews of `folder` are fitted and stored first."""
+    store = store or run_folder(spark, "models")
+    found = model_store.latest(spark, store)
+    if found is None:
+        fit_lsa(spark, folder).save(store)
+        found = model_store.latest(spark, store)
+    return found
+
+
+def decompose(model: w.TfidfModel, rank: int = SVD_RANK) -> LsaModel:
     rows = matrix_rows(model)
     k = min(rank, model.n_items - 1, model.vocab_size)
     spectrum = dec.truncated_svd(rows, model.n_items, model.vocab_size, k, R_COND)
@@ -165,41 +197,56 @@ def topic_terms(spark: SparkSession, folder: str, n: int = TOPIC_TERMS) -> DataF
         .select("component", "rank", "term", "loading")
 
 
-def fold_in(lsa: LsaModel, queries: DataFrame, stop_terms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each query as a new document in the latent space: ``q V / sigma``."""
-    k = lsa.k
-    terms = model_terms(queries.select("query_id", F.col("query").alias("text")), ["query_id"],
-                        stop_terms, lexicon, drop_last=0)
-    vocab = F.broadcast(lsa.tfidf.vocabulary.select(F.col("term").alias("token"), "term_id"))
-    counts = terms.join(vocab, "token").groupBy("query_id", "term_id").agg(F.count(F.lit(1)).alias("tf"))
-    loads = F.broadcast(lsa.loadings_table())
-    scaled = counts.join(loads, "term_id").select(
-        "query_id", F.transform("loading", lambda x: x * F.col("tf")).alias("_v"))
-    zero = F.array_repeat(F.lit(0.0), k)
-    summed = scaled.groupBy("query_id").agg(F.aggregate(
-        F.collect_list("_v"), zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("_s"))
-    sig = F.array(*[F.lit(float(s)) for s in lsa.spectrum.sigma]) if k else F.array().cast("array<double>")
-    folded = summed.select("query_id", F.zip_with("_s", sig, lambda a, b: a / b).alias("vector"))
-    return queries.select("query_id").join(folded, "query_id", "left").select(
-        "query_id", F.coalesce("vector", zero).alias("vector"))
-
-
-def fold_in_query(spark: SparkSession, folder: str) -> DataFrame:
+def place(ids: DataFrame, weights: DataFrame, model: model_store.StoredModel) -> DataFrame:
+    """`id, vector`: documents in the model's latent space, given by `weights(id, term_id, weight)`."""
+    return dec.project_rows(sparse_rows(ids, weights), model.vocab_size, model.factors(), None)
+
+
+def fold_in(model: model_store.StoredModel, queries: DataFrame, stop_terms: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each query as a new document in the latent space: its term counts times the factors."""
+    queries = queries.select(F.col("query_id").alias("id"), F.col("query").alias("text"))
+    terms = model_terms(queries, ["id"], stop_terms, lexicon, drop_last=0)
+    known = F.broadcast(model.terms.select(F.col("term").alias("token"), "term_id"))  # one vocabulary
+    counts = terms.join(known, "token").groupBy("id", "term_id").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return place(queries, counts, model).withColumnRenamed("id", "query_id")
+
+
+def fold_in_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return fold_in(fit_lsa(spark, folder), t.name_queries, t.stop_terms, t.lemma_lexicon)
+    return fold_in(stored_model(spark, folder, store), t.name_queries, t.stop_terms, t.lemma_lexicon)
 
 
-def search_by_text(spark: SparkSession, folder: str, hits: int = SEARCH_HITS) -> DataFrame:
+def search_by_text(spark: SparkSession, folder: str, hits: int = SEARCH_HITS, store: str | None = None) -> DataFrame:
     """Items whose reviews best match each free-text query, by latent cosine."""
     t = Tables(spark, folder)
-    lsa = fit_lsa(spark, folder)
-    folded = fold_in(lsa, t.name_queries, t.stop_terms, t.lemma_lexicon)
+    model = stored_model(spark, folder, store)
+    folded = fold_in(model, t.name_queries, t.stop_terms, t.lemma_lexicon)
     probes = sim.prepare_vectors(folded, "query_id", "vector").where(F.col("_vec").isNotNull())
-    targets = sim.prepare_vectors(lsa.item_vectors(), "id", "vector")
+    targets = sim.prepare_vectors(model.items, "id", "vector")
     out = sim.top_matches(probes, targets, hits)
     return out.select(F.col("id").alias("query_id"), "rank", F.col("match_id").alias("id"), "cosine")
 
 
+def save_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits and stores the model, and reads its terms back."""
+    return stored_model(spark, folder).terms
+
+
+def recommend_unqualified_items(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """For each item left out of the model, the most similar items in it.
+
+    The items' own reviews are weighted and placed with the stored model.  An item whose
+    words are all unknown or without weight gives no rows."""
+    t = Tables(spark, folder)
+    model = stored_model(spark, folder, store)
+    reviews = project_reviews(t.reviews)
+    left_out = assign_dense_ids(item_stats(reviews).where(~F.coalesce(is_qualified(), F.lit(False))).select(*ITEM_KEY))
+    weights = reliable_checkpoint(w.weigh(w.term_counts(item_terms(reviews, left_out, t.stop_terms, t.lemma_lexicon)), model.terms))
+    placed = place(weights.where("weight > 0").select("id").distinct(), weights, model)
+    found = sim.top_matches(sim.prepare_vectors(placed, "id", "vector"), sim.prepare_vectors(model.items, "id", "vector"), NEIGHBORS)
+    return left_out.select("id", *ITEM_KEY).join(found, "id").select(*ITEM_KEY, "rank", F.col("match_id").alias("neighbor_id"), "cosine")
+
+
 def randomized_svd(spark: SparkSession, folder: str, components: int = 14, n_iter: int = 5,
                    seed: int = 1234) -> DataFrame:
     model = fit_model(spark, folder)
@@ -226,19 +273,14 @@ def recommendations(lsa: LsaModel) -> DataFrame:
     return described.join(wide, "id", "left").select(*CATALOG_COLUMNS)
 
 
-def build_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """End to end: reviews to one published record per well-reviewed item, written as a
-    table and read back."""
-    records = recommendations(fit_lsa(spark, folder))
-    out = run_folder(spark, "recommendations")
-    records.write.mode("errorifexists").parquet(f"{out}/beer_catalog")
-    return spark.read.parquet(f"{out}/beer_catalog")
-
+def write_recommendations(lsa: LsaModel) -> DataFrame:
+    """The catalog records of a model, written as a table and read back."""
+    spark = lsa.rows.sparkSession
+    path = f"{run_folder(spark, 'recommendations')}/beer_catalog"
+    recommendations(lsa).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
-def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Upserts freshly built records into the published catalog as a new table version;
-    the previous version stays readable until the new one is complete."""
-    new = recommendations(fit_lsa(spark, folder))
-    old = Tables(spark, folder).beer_catalog
-    return upsert_version(spark, old, new, run_folder(spark, "catalog"))
 
+def build_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """End to end: reviews to one published record per well-reviewed item."""
+    return write_recommendations(fit_lsa(spark, folder))

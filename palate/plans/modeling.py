@@ -47,12 +47,15 @@ def item_terms(reviews: DataFrame, items: DataFrame, stop_terms: DataFrame,
     return model_terms(attach_item_ids(reviews, items, n_items), ["id"], stop_terms, lexicon)
 
 
+def fit_reviews(reviews: DataFrame, stop_terms: DataFrame, lexicon: DataFrame, vocab_size: int = VOCAB_SIZE) -> TfidfModel:
+    """The TF-IDF model of the qualified items of `reviews`."""
+    items, n = qualified_with_ids(reviews)
+    return fit_tfidf(items, n, item_terms(reviews, items, stop_terms, lexicon, n), vocab_size)
+
+
 def fit_model(spark: SparkSession, folder: str, vocab_size: int = VOCAB_SIZE) -> TfidfModel:
     t = Tables(spark, folder)
-    reviews = spread(project_reviews(t.reviews))
-    items, n = qualified_with_ids(reviews)
-    terms = item_terms(reviews, items, t.stop_terms, t.lemma_lexicon, n)
-    return fit_tfidf(items, n, terms, vocab_size)
+    return fit_reviews(spread(project_reviews(t.reviews)), t.stop_terms, t.lemma_lexicon, vocab_size)
 
 
 def item_columns(items: DataFrame) -> DataFrame:

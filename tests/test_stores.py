@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from palate.functions.aspects import parse_aspect_scores
 from palate.plans import items
+from palate.plans.publishing import diff_catalogs
 from palate.schemas import CATALOG, CATALOG_COLUMNS, REVIEW_COLUMNS, REVIEWS
-from palate.sources.catalog_store import upsert, upsert_version
+from palate.sources.catalog_store import catalog_versions, publish, read_catalog, upsert
 from palate.sources.review_store import read_latest, runs, write_reviews
 from palate.sources.reviews_json import documents_to_table, read_reviews_json
 
@@ -27,15 +28,34 @@ def test_upsert_replaces_matching_ids_and_keeps_others(spark):
     assert got == {0: ("Old A", None), 1: ("New B", 2), 2: ("Old C", None), 5: ("New F", None)}
 
 
-def test_upsert_writes_a_new_version_and_never_overwrites(spark):
+def test_publishing_builds_on_the_version_before(spark):
     store = tempfile.mkdtemp(prefix="catalog-store-")
-    old = spark.createDataFrame([_record(0, "Old A")], CATALOG)
-    new = spark.createDataFrame([_record(0, "New A")], CATALOG)
-    v1 = upsert_version(spark, old, new, store, 1)
-    assert [r["beer_name"] for r in v1.collect()] == ["New A"]
-    assert v1.columns == CATALOG_COLUMNS
-    with pytest.raises(Exception):
-        upsert_version(spark, v1, new, store, 1)
+    table = lambda *rows: spark.createDataFrame(list(rows), CATALOG)
+    assert publish(spark, store, table(_record(0, "Old A"), _record(1, "Old B", 0), _record(2, "Old C"))) == 1
+    assert publish(spark, store, table(_record(1, "New B"), _record(5, "New F"))) == 2
+    assert publish(spark, store, table(_record(0, "Old A"))) == 3
+    read = lambda n=None: {r["id"]: (r["beer_name"], r["first"], r["version"]) for r in read_catalog(spark, store, n).collect()}
+    assert read() == {0: ("Old A", None, 3), 1: ("New B", None, 2), 2: ("Old C", None, 1), 5: ("New F", None, 2)}
+    assert read(1) == {0: ("Old A", None, 1), 1: ("Old B", 0, 1), 2: ("Old C", None, 1)}
+
+
+def test_a_publish_that_stops_halfway_changes_nothing_for_readers(spark):
+    store = tempfile.mkdtemp(prefix="catalog-store-")
+    publish(spark, store, spark.createDataFrame([_record(0, "Old A")], CATALOG))
+    breaks = spark.createDataFrame([_record(i, "New A") for i in range(40)], CATALOG).repartition(8).withColumn(
+        "top1", F.when(F.col("id") < 39, F.col("top1")).otherwise(F.raise_error(F.lit("made to fail"))))
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark, store, breaks)
+    assert catalog_versions(spark, store) == [1] and read_catalog(spark, store).first()["beer_name"] == "Old A"
+    assert publish(spark, store, spark.createDataFrame([_record(0, "New A")], CATALOG)) == 2
+    assert read_catalog(spark, store).first()["beer_name"] == "New A"
+
+
+def test_catalogs_are_compared_field_by_field(spark):
+    stored = spark.createDataFrame([_record(0, "A"), _record(1, None, 4), _record(2, "C")], CATALOG)
+    fresh = spark.createDataFrame([_record(0, "A"), _record(1, "", 5), _record(3, "D")], CATALOG)
+    got = {r["id"]: tuple(r)[1:] for r in diff_catalogs(stored, fresh).collect()}
+    assert got == {0: (True, True, []), 1: (True, True, ["beer_name", "first"]), 2: (True, False, None), 3: (False, True, None)}
 
 
 def test_review_store_clears_then_numbers_appends(spark):
