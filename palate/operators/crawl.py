@@ -2,17 +2,19 @@
 
 location pages -> maker-list chains -> maker pages -> item review pages -> reviews.
 Every step is an equi-join on URL; the "latest successful fetch" of a URL is a partial
-aggregate.  Following next-page links is a frontier join repeated once per chain step,
-with visited pages removed by an anti-join, so all chains advance together.
+aggregate.  Next-page links are followed by joins whose links span twice as many pages
+each time, so all chains advance together and long ones take few rounds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palate.operators import pages as P
-from palate.schemas import ASPECTS, REVIEW_COLUMNS
+from palate.schemas import ASPECTS
 from palate.session import reliable_checkpoint
 
 PAGE_STEP = 25
@@ -26,24 +28,48 @@ def chain_starts(facts: DataFrame) -> DataFrame:
     return P.first_category_link(located).select(F.col("url").alias("start_url")).distinct()
 
 
-def follow_page_chain(facts: DataFrame, max_steps: int | None = None) -> DataFrame:
+def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """`start_url, url, depth`: all that each start leads to by `links(url, next_url)`, itself
+    included; urls that are passed again keep their first depth.
+
+    Each round doubles the distance that links span, so a chain of n pages takes about
+    log2(n) rounds, and a cycle ends when a round finds nothing new."""
+    reached = reliable_checkpoint(starts.select("start_url", F.col("start_url").alias("url"), F.lit(0).alias("depth")))
+    jumps, span, n = links, 1, reached.count()
+    while True:
+        further = reached.join(jumps, "url").select("start_url", F.col("next_url").alias("url"), (F.col("depth") + span).alias("depth"))
+        reached = reliable_checkpoint(reached.unionByName(further).groupBy("start_url", "url").agg(F.min("depth").alias("depth")))
+        before, n = n, reached.count()
+        if n == before:
+            return reached
+        onward = jumps.toDF("next_url", "after")
+        jumps, span = reliable_checkpoint(jumps.join(onward, "next_url").select("url", F.col("after").alias("next_url"))), 2 * span
+
+
+def follow_page_chain(facts: DataFrame) -> DataFrame:
     """All list pages reachable from each start by next links, stopping at a repeat, a
     missing link or a page without a successful fetch: ``start_url, url, depth, page_id``."""
-    latest = P.latest_successful(facts)
-    edges = reliable_checkpoint(latest.select("url", "page_id", F.col("facts.next_url").alias("next_url")))
-    frontier = chain_starts(facts).join(edges, F.col("start_url") == F.col("url")).select(
-        "start_url", "url", F.lit(0).alias("depth"), "page_id", "next_url")
-    frontier = reliable_checkpoint(frontier)
-    visited = frontier.select("start_url", "url", "depth", "page_id")
-    step = 0
-    while frontier.limit(1).count() > 0 and (max_steps is None or step < max_steps):
-        step += 1
-        nxt = frontier.where(F.col("next_url").isNotNull()).select(
-            "start_url", F.col("next_url").alias("url"), (F.col("depth") + 1).alias("depth"))
-        nxt = nxt.join(edges, "url").join(visited.select("start_url", "url"), ["start_url", "url"], "left_anti")
-        frontier = reliable_checkpoint(nxt.select("start_url", "url", "depth", "page_id", "next_url"))
-        visited = reliable_checkpoint(visited.unionByName(frontier.select("start_url", "url", "depth", "page_id")))
-    return visited.select("start_url", "url", F.col("depth").cast("int").alias("depth"), "page_id")
+    pages = reliable_checkpoint(P.latest_successful(facts).select("url", "page_id", F.col("facts.next_url").alias("next_url")))
+    fetched = pages.select("url", "page_id")
+    links = pages.join(fetched.select(F.col("url").alias("next_url")), "next_url", "left_semi").select("url", "next_url")
+    starts = chain_starts(facts).join(fetched.select(F.col("url").alias("start_url")), "start_url", "left_semi")
+    return follow_links(starts, links).join(fetched, "url").select("start_url", "url", F.col("depth").cast("int").alias("depth"), "page_id")
+
+
+def crawl_frontier(facts: DataFrame, fetches: DataFrame) -> DataFrame:
+    """`url, failed_fetches`: what the pages in `facts` lead to and no one of `fetches` got.
+
+    `facts` are the successfully fetched pages; the page after an item's last one with
+    reviews is wanted too."""
+    after_last = review_page_sequence(facts).groupBy("item_url").agg(F.max("offset").alias("last")).select(
+        F.concat("item_url", F.lit(PAGE_QUERY), F.col("last") + PAGE_STEP).alias("url"))
+    located = facts.where(F.contains("url", F.lit(P.DIRECTORY_MARK)))
+    wanted = [P.extract_links(facts), P.first_category_link(located), P.extract_listing(facts),
+              P.next_page_link(facts).drop("url").withColumnRenamed("next_url", "url"), P.extract_table_records(facts), after_last]
+    urls = reduce(DataFrame.union, [links.select("url") for links in wanted]).where("url is not null").distinct()
+    tried = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.bool_or(F.col("http_status") == 200), F.lit(False)).alias("got"))
+    return urls.join(tried, "url", "left").where(~F.coalesce("got", F.lit(False))).select(
+        "url", F.coalesce("n", F.lit(0)).alias("failed_fetches"))
 
 
 def review_page_sequence(facts: DataFrame) -> DataFrame:
@@ -116,6 +142,3 @@ def assemble_reviews(facts: DataFrame) -> DataFrame:
         F.col("location").alias("state"), "beer_style", "avg_rating", "text", "abv", "num_ratings", "bros",
         "weighted_ba_score", "ba_score", *[F.try_element_at("aspects", F.lit(a)).alias(a) for a in ASPECTS])
 
-
-def store_columns(df: DataFrame) -> DataFrame:
-    return df.select(*REVIEW_COLUMNS)

@@ -4,9 +4,6 @@ Vectors are packed into blocks of bounded size, one row each.  Every two blocks
 one row of a join, where NumPy multiplies them and only each vector's best `k` partners
 leave the task; a ranking window per vector merges them.  Scores are ordered by cosine
 rounded to 6 places, descending, then by the smaller id, in the blocks and in the merge.
-
-The approximate search scans blocks of one byte per number, an eighth of the data, and
-computes the exact cosine only for the pairs that come out on top.
 """
 
 from __future__ import annotations
@@ -16,12 +13,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2048
 TOP_K = 5
-EXACT, COARSE = "float64", "int8"
 _NEVER = np.iinfo(np.int64).max
 _SIDE = ["ids", "lengths", "values"]
 
@@ -39,56 +35,53 @@ def _n_blocks(vectors: DataFrame, block_rows: int) -> int:
     return max(1, math.ceil(vectors.count() / block_rows))
 
 
-def _pack_batches(kind: str):
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                vectors = batch["vecs"][i].values
-                lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
-                flat = vectors.flatten().to_numpy(zero_copy_only=False)
-                if kind == COARSE and len(flat):
-                    live = lengths[lengths > 0]
-                    peaks = np.maximum.reduceat(np.abs(flat), np.cumsum(live) - live)
-                    flat = np.rint(flat / np.repeat(peaks, live) * 127)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["blk"].slice(i, 1), batch["ids"].slice(i, 1), pa.array([lengths], pa.list_(pa.int32())),
-                     pa.array([flat.astype(kind).tobytes()], pa.binary())], ["blk", *_SIDE])
-    return run
-
-
-def _blocks(vectors: DataFrame, n_blocks: int, kind: str = EXACT) -> DataFrame:
-    """One row per block: ``blk, ids, lengths, values``; an unusable vector has length 0."""
-    block = F.pmod(F.xxhash64("_id"), F.lit(n_blocks)).cast("int").alias("blk")
-    rows = vectors.groupBy(block).agg(F.collect_list(F.struct("_id", "_vec")).alias("rows"))
+def _pack_batches(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            vectors = batch["vecs"][i].values
+            lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+            flat = vectors.flatten().to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [batch["blk"].slice(i, 1), batch["ids"].slice(i, 1), pa.array([lengths], pa.list_(pa.int32())),
+                 pa.array([flat.astype(np.float64).tobytes()], pa.binary())], ["blk", *_SIDE])
+
+
+def pack(vectors: DataFrame, block: Column) -> DataFrame:
+    """One row per value of `block`: ``blk, ids, lengths, values``; an unusable vector has length 0."""
+    rows = vectors.groupBy(block.cast("int").alias("blk")).agg(F.collect_list(F.struct("_id", "_vec")).alias("rows"))
     return rows.select("blk", F.col("rows._id").alias("ids"), F.col("rows._vec").alias("vecs")).mapInArrow(
-        _pack_batches(kind), "blk int, ids array<long>, lengths array<int>, values binary")
+        _pack_batches, "blk int, ids array<long>, lengths array<int>, values binary")
+
 
+def _blocks(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    return pack(vectors, F.pmod(F.xxhash64("_id"), F.lit(n_blocks)))
 
-def _side(blocks: DataFrame, name: str, *more) -> DataFrame:
+
+def side(blocks: DataFrame, name: str, *more) -> DataFrame:
     return blocks.select(F.col("blk").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in _SIDE], *more)
 
 
 def _block_pairs(blocks: DataFrame, n_blocks: int) -> DataFrame:
     """Every two blocks once, and each with itself.  Block a meets the blocks up to half
     the ring ahead of it, so all blocks have the same number of partners."""
-    left = _side(blocks, "a", F.explode(F.sequence(F.lit(0), F.lit(n_blocks // 2))).alias("step"))
+    left = side(blocks, "a", F.explode(F.sequence(F.lit(0), F.lit(n_blocks // 2))).alias("step"))
     left = left.where((2 * F.col("step") != n_blocks) | (F.col("a") < F.col("step")))
     left = left.withColumn("b", F.pmod(F.col("a") + F.col("step"), F.lit(n_blocks))).drop("step")
-    return left.join(_side(blocks, "b"), "b")
+    return left.join(side(blocks, "b"), "b")
 
 
-def _unit_vectors(lengths: np.ndarray, values: bytes, kind: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def _unit_vectors(lengths: np.ndarray, values: bytes) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Positions and unit vectors of a block, by vector length."""
-    flat, starts, out = np.frombuffer(values, kind), np.cumsum(lengths) - lengths, {}
+    flat, starts, out = np.frombuffer(values), np.cumsum(lengths) - lengths, {}
     for n in np.unique(lengths[lengths > 0]).tolist():
         at = np.flatnonzero(lengths == n)
-        m = flat[starts[at][:, None] + np.arange(n)].astype(np.float32 if kind == COARSE else np.float64)
+        m = flat[starts[at][:, None] + np.arange(n)]
         m /= np.abs(m).max(axis=1, keepdims=True)
         out[n] = at, m / np.linalg.norm(m, axis=1, keepdims=True)
     return out
 
 
-def _compared(pairs: DataFrame, kind: str, emit, schema: str) -> DataFrame:
+def compared(pairs: DataFrame, emit, schema: str) -> DataFrame:
     """`emit(same block, left ids, right ids, cosines)` for every row of two blocks; it
     gives the columns of `schema`.  Unusable vectors, and two of different lengths, score 0."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -100,7 +93,7 @@ def _compared(pairs: DataFrame, kind: str, emit, schema: str) -> DataFrame:
                 for side in "ab":
                     ids.append(batch[f"ids_{side}"][i].values.to_numpy())
                     lengths = batch[f"lengths_{side}"][i].values.to_numpy()
-                    units.append(_unit_vectors(lengths, batch[f"values_{side}"][i].as_py(), kind))
+                    units.append(_unit_vectors(lengths, batch[f"values_{side}"][i].as_py()))
                 cosines = np.zeros((len(ids[0]), len(ids[1])))
                 for n in units[0].keys() & units[1].keys():
                     (rows, left), (columns, right) = units[0][n], units[1][n]
@@ -110,7 +103,7 @@ def _compared(pairs: DataFrame, kind: str, emit, schema: str) -> DataFrame:
     return pairs.mapInArrow(run, schema)
 
 
-def _best(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, k: int, skip_own: bool = True):
+def best(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, k: int, skip_own: bool = True):
     """Per row, the `k` best columns by (rounded cosine desc, column id asc), as three
     arrays; a column with the row's own id is left out if `skip_own`."""
     by_id = np.argsort(np.argsort(others, kind="stable"))
@@ -123,21 +116,21 @@ def _best(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, k: int, skip
     return ids[row], others[column], cosines[row, column]
 
 
-def _candidates(vectors: DataFrame, k: int, block_rows: int, kind: str) -> DataFrame:
+def _candidates(vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
     """``id, neighbor_id, cosine``: each vector's `k` best partners in every block."""
     n_blocks = _n_blocks(vectors, block_rows)
 
     def emit(same, left, right, cosines):
-        found = [_best(left, right, cosines, k)]
+        found = [best(left, right, cosines, k)]
         if not same:
-            found.append(_best(right, left, cosines.T, k))
+            found.append(best(right, left, cosines.T, k))
         return [np.concatenate(column) for column in zip(*found)]
 
-    pairs = _block_pairs(_blocks(vectors, n_blocks, kind), n_blocks)
-    return _compared(pairs, kind, emit, "id long, neighbor_id long, cosine double")
+    pairs = _block_pairs(_blocks(vectors, n_blocks), n_blocks)
+    return compared(pairs, emit, "id long, neighbor_id long, cosine double")
 
 
-def _rank(cands: DataFrame, k: int, id_col: str, nbr_col: str) -> DataFrame:
+def rank_candidates(cands: DataFrame, k: int, id_col: str, nbr_col: str) -> DataFrame:
     w = Window.partitionBy(id_col).orderBy(F.desc(F.round("cosine", 6)), F.asc(nbr_col))
     return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
@@ -146,8 +139,8 @@ def _rank(cands: DataFrame, k: int, id_col: str, nbr_col: str) -> DataFrame:
 def top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_K,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each vector, its `k` most similar other vectors: ``id, rank, neighbor_id, cosine``."""
-    cands = _candidates(prepare_vectors(df, id_col, vec_col), k, block_rows, EXACT)
-    return _rank(cands, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
+    cands = _candidates(prepare_vectors(df, id_col, vec_col), k, block_rows)
+    return rank_candidates(cands, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
 
 
 def cosine_pairs(df: DataFrame, id_col: str, vec_col: str,
@@ -161,7 +154,7 @@ def cosine_pairs(df: DataFrame, id_col: str, vec_col: str,
         a, b = left[row], right[column]
         return np.minimum(a, b), np.maximum(a, b), cosines[row, column]
 
-    return _compared(_block_pairs(_blocks(vectors, n_blocks), n_blocks), EXACT, emit,
+    return compared(_block_pairs(_blocks(vectors, n_blocks), n_blocks), emit,
                      "vec_id_a long, vec_id_b long, cosine double")
 
 
@@ -199,20 +192,6 @@ def pair_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
             .mapInArrow(_pair_batches, "id long, neighbor_id long, cosine double"))
 
 
-def approx_top_neighbors(df: DataFrame, id_col: str, vec_col: str, k: int = TOP_K,
-                         block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Approximate top `k` by cosine: ``id, rank, neighbor_id, cosine``.
-
-    All vectors are compared as one byte per number; each one's `2 k` best partners are
-    then scored exactly.  So the reported cosines are exact, and a neighbour is missed only
-    where rounding moves it below `k` others.  Rows that share an id count once.
-    """
-    vectors = prepare_vectors(df, id_col, vec_col).groupBy("_id").agg(F.min("_vec").alias("_vec"))
-    likely = _rank(_candidates(vectors, 2 * k, block_rows, COARSE), 2 * k, "id", "neighbor_id")
-    exact = pair_cosines(likely.select("id", "neighbor_id"), vectors)
-    return _rank(exact, k, "id", "neighbor_id").select("id", "rank", "neighbor_id", "cosine")
-
-
 def top_matches(probes: DataFrame, targets: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each probe vector, its `k` most similar target vectors (two different sets).
 
@@ -221,7 +200,7 @@ def top_matches(probes: DataFrame, targets: DataFrame, k: int, block_rows: int =
     """
     n_probes, n_targets = _n_blocks(probes, block_rows), _n_blocks(targets, block_rows)
     every = F.explode(F.sequence(F.lit(0), F.lit(n_targets - 1))).alias("b")
-    pairs = _side(_blocks(probes, n_probes), "a", every).join(_side(_blocks(targets, n_targets), "b"), "b")
-    cands = _compared(pairs, EXACT, lambda same, left, right, cosines: _best(left, right, cosines, k, skip_own=False),
+    pairs = side(_blocks(probes, n_probes), "a", every).join(side(_blocks(targets, n_targets), "b"), "b")
+    cands = compared(pairs, lambda same, left, right, cosines: best(left, right, cosines, k, skip_own=False),
                       "id long, match_id long, cosine double")
-    return _rank(cands, k, "id", "match_id").select("id", "rank", "match_id", "cosine")
+    return rank_candidates(cands, k, "id", "match_id").select("id", "rank", "match_id", "cosine")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palate.operators import decompose as dec
+from palate.operators import neighbor_index
 from palate.operators import similarity as sim
 from palate.operators import weighting as w
 from palate.operators.items import assign_dense_ids, is_qualified, item_stats
@@ -145,7 +146,7 @@ def item_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 def item_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate nearest items in the latent space, for very large catalogs."""
     vectors = fit_lsa(spark, folder).item_vectors()
-    return sim.approx_top_neighbors(vectors, "id", "vector", NEIGHBORS)
+    return neighbor_index.approx_top_neighbors(vectors, "id", "vector", NEIGHBORS)
 
 
 def _energy(spark, sigma: np.ndarray) -> DataFrame:

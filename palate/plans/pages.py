@@ -50,6 +50,13 @@ def follow_page_chain(spark: SparkSession, folder: str) -> DataFrame:
     return C.follow_page_chain(_facts(spark, folder, keep=True, parts=["category", "next_url"]))
 
 
+def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that the crawler still has to fetch, with the number of failed attempts."""
+    facts = _facts(spark, folder, keep=True, where=F.col("http_status") == 200,
+                   parts=["links", "category", "listing", "next_url", "records", "n_comments"])
+    return C.crawl_frontier(facts, Tables(spark, folder).fetched_pages.select("url", "http_status"))
+
+
 def extract_table_records(spark: SparkSession, folder: str) -> DataFrame:
     return P.extract_table_records(_facts(spark, folder, parts=["records"], where=P.is_maker(F.col("url"))))
 

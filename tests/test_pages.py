@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from palate.operators import crawl
 from palate.plans import pages
 from palate.schemas import FETCHED_PAGES
 
@@ -122,6 +123,32 @@ def test_chain_stops_at_cycle(spark, folder):
     assert got == [(f"{ROOT}/place/list/?s=AB&start=0", 0), (f"{ROOT}/place/list/?s=AB&start=20", 1)]
 
 
+def test_long_chains_cycles_and_shared_tails(spark):
+    chain = [(f"p{i}", f"p{i + 1}") for i in range(300)] + [("a", "b"), ("b", "c"), ("c", "d"), ("d", "b"), ("self", "self"), ("x", "p290")]
+    starts = spark.createDataFrame([("p0",), ("a",), ("self",), ("x",), ("alone",)], "start_url string")
+    found = {}
+    for r in crawl.follow_links(starts, spark.createDataFrame(chain, "url string, next_url string")).collect():
+        found.setdefault(r["start_url"], {})[r["url"]] = r["depth"]
+    assert found["p0"] == {f"p{i}": i for i in range(301)}
+    assert found["a"] == {"a": 0, "b": 1, "c": 2, "d": 3} and found["self"] == {"self": 0} and found["alone"] == {"alone": 0}
+    assert found["x"] == {"x": 0} | {f"p{290 + i}": i + 1 for i in range(11)}
+
+
+def test_frontier_lists_pages_never_fetched(spark, folder, tmp_path):
+    got = {r["url"]: r["failed_fetches"] for r in pages.crawl_frontier(spark, folder).collect()}
+    known = {url for _, url, _, status in PAGES if status == 200}
+    assert f"{ROOT}/place/directory/9/US/BB/" in got and not known & got.keys() and set(got.values()) == {0}
+    assert f"{ROOT}/beer/profile/1/12/?view=beer&sort=&start=25" in got  # after the only review page of an item
+    assert f"{ROOT}/beer/profile/1/11/?view=beer&sort=&start=50" not in got
+    failed = [(100 + i, url, "", 503, T0) for i, url in enumerate(got)]
+    fetched = [(200 + i, url, "<p>made up</p>", 200, T0) for i, url in enumerate(got)]
+    stored = spark.read.parquet(f"{folder}/fetched_pages.parquet")
+    for name, more in (("failed", failed), ("fetched", fetched)):
+        stored.union(spark.createDataFrame(more, FETCHED_PAGES)).write.parquet(f"{tmp_path}/{name}/fetched_pages.parquet")
+    assert {r["url"]: r["failed_fetches"] for r in pages.crawl_frontier(spark, f"{tmp_path}/failed").collect()} == dict.fromkeys(got, 1)
+    assert pages.crawl_frontier(spark, f"{tmp_path}/fetched").count() == 0
+
+
 def test_table_records_cell_by_cell_and_last_wins(spark, folder):
     recs = collect(pages.extract_table_records(spark, folder))
     b = [r for r in recs if r["url"].endswith("/12/")]
