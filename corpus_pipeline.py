@@ -59,7 +59,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and thins documents so that the sources reach their target shares."""
-    return emit_copies(plan_mix(docs, [5, 2, 1], 1.5, 2)).select(*docs.columns)
+    return emit_copies(plan_mix(_keyed(docs), [5, 2, 1], 1.5, 2, id_col="row_key")).select(*docs.columns)
 
 
 STAGES = [

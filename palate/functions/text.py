@@ -16,6 +16,7 @@ PUNCTUATION_CLASS = "[!-/:-@\\[-`{-~]"
 
 # White space for splitting: space, tab, line feed, vertical tab, form feed, carriage
 # return and the no-break space U+00A0 (which separates a review from its trailer).
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
 TOKEN_PATTERN = "[^ \\t\\n\\x0B\\f\\r\\u00A0]+"
 
 # Tokens of the trailer "<length> characters<user>, Mon DD, YYYY" removed from each text.
@@ -40,8 +41,3 @@ def drop_trailer(tokens: Column, n: int = TRAILER_TOKENS) -> Column:
 def lower_tokens(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.lower(t))
 
-
-def raw_tokens(text: Column, drop_last: int = TRAILER_TOKENS) -> Column:
-    """Punctuation out, lower-cased, split, trailer dropped: the tokens before lookups."""
-    tokens = tokenize(F.lower(strip_punctuation(text)))
-    return drop_trailer(tokens, drop_last) if drop_last else tokens

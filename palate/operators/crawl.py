@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from palate.functions.html import RECORD_FIELDS
 from palate.operators import pages as P
 from palate.schemas import ASPECTS
 from palate.session import reliable_checkpoint
@@ -97,6 +98,20 @@ def review_page_sequence(facts: DataFrame) -> DataFrame:
     return kept.select("item_url", F.col("offset").cast("int").alias("offset"), "page_id", "n_reviews")
 
 
+def item_history(records: DataFrame) -> DataFrame:
+    """Periods of equal figures per item url, from dated `records` of maker pages.
+
+    Records with a missing figure come from pages that were cut off, and are left out."""
+    whole = records.dropna(subset=RECORD_FIELDS)
+    in_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    figures = F.struct(*RECORD_FIELDS)
+    new = F.when(F.lag(figures).over(in_time).eqNullSafe(figures), 0).otherwise(1)
+    numbered = whole.withColumn("_new", new).withColumn("period", F.sum("_new").over(in_time).cast("int"))
+    periods = numbered.groupBy("url", "period", *RECORD_FIELDS).agg(F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("fetches"))
+    following = F.lead("valid_from").over(Window.partitionBy("url").orderBy("period"))
+    return periods.select("url", "period", "valid_from", following.alias("valid_to"), *RECORD_FIELDS, "fetches")
+
+
 def _min_by_order(df: DataFrame, key: str, value_cols: list[str], order_cols: list[str]) -> DataFrame:
     best = df.groupBy(key).agg(F.min_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_b"))
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in value_cols])

@@ -7,9 +7,10 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palate.functions.text import WHITE_SPACE
 from palate.functions.values import decimal_or_null
 from palate.operators.joins import join_on_key
 from palate.operators.positions import with_positions
@@ -55,6 +56,19 @@ def assign_unique_ids(df: DataFrame, id_col: str = "uid") -> DataFrame:
     return df.withColumn(id_col, F.monotonically_increasing_id())
 
 
+def unify_item_keys(reviews: DataFrame, key: list[str] = ITEM_KEY) -> DataFrame:
+    """Per spelling of an item's key, the spelling to use (``item_<column>``) and the reviews of all.
+
+    Spellings that differ only in case and outer white space name one item.  It takes the one
+    with most reviews, the first in code point order (nulls first) if several have as many."""
+    counts = reviews.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    plain = [F.btrim(F.lower(F.col(c)), F.lit(WHITE_SPACE)) for c in key]
+    item = Window.partitionBy(*plain)
+    chosen = F.first(F.struct(*key)).over(item.orderBy(F.desc("n"), *[F.col(c).asc_nulls_first() for c in key]))
+    return counts.select(*key, chosen.alias("_item"), F.sum("n").over(item).alias("review_count")).select(
+        *key, *[F.col(f"_item.{c}").alias(f"item_{c}") for c in key], "review_count")
+
+
 def item_documents(reviews: DataFrame, terms: DataFrame, key: list[str] = ITEM_KEY) -> DataFrame:
     """All tokens of each item's review rows concatenated in review id order.
 

@@ -59,6 +59,13 @@ def with_positions(df: DataFrame, order: list, out_col: str = "pos",
             .drop("_pid", "_mono", "_offset"))
 
 
+def zip_by_position(left: DataFrame, left_order: list, right: DataFrame, right_order: list, out_col: str = "pos") -> DataFrame:
+    """Row n of `left` beside row n of `right`, each in its own total order, with the position.
+
+    The longer table's remaining rows are left out.  Column names must differ."""
+    return with_positions(left, left_order, out_col).join(with_positions(right, right_order, out_col), out_col)
+
+
 def with_running_count(df: DataFrame, order: list, flag: Column, out_col: str,
                        num_partitions: int | None = None) -> DataFrame:
     """Adds `out_col`: how many rows with `flag` true come strictly before each row.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.operators import catalog as cat
+from palate.operators import positions
 from palate.schemas import CATALOG_COLUMNS
 from palate.session import run_folder
 from palate.sources.tables import Tables
@@ -34,6 +35,12 @@ def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     return cat.recommend_for_requests(t.rec_requests, t.beer_catalog)
 
 
+def zip_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """The n-th search beside the n-th recommendation request, by id."""
+    t = Tables(spark, folder)
+    return positions.zip_by_position(t.name_queries.select("query_id"), ["query_id"], t.rec_requests.select("request_id"), ["request_id"])
+
+
 def resolve_label(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return cat.resolve_labels(t.rec_requests, t.beer_catalog)
@@ -65,6 +72,10 @@ WITH links AS (
   FROM beer_catalog c, range(0, 6) p(position))
 SELECT r.request_id, CAST(l.position AS INTEGER) AS position, c.id, {", ".join("c." + x for x in _CARD.split(", "))}
 FROM rec_requests r JOIN links l ON l.item_id = r.beer_id JOIN beer_catalog c ON c.id = l.id"""
+ZIP_BY_POSITION_SQL = """
+SELECT pos, query_id, request_id
+FROM (SELECT row_number() OVER (ORDER BY query_id) - 1 AS pos, query_id FROM name_queries)
+JOIN (SELECT row_number() OVER (ORDER BY request_id) - 1 AS pos, request_id FROM rec_requests) USING (pos)"""
 RESOLVE_LABEL_SQL = f"""
 SELECT r.request_id, m.id FROM rec_requests r
 LEFT JOIN (SELECT {_LABEL} AS label, min(id) AS id FROM beer_catalog GROUP BY 1) m ON m.label = r.label

@@ -55,6 +55,26 @@ def item_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("review_count"), F.avg(score).alias("mean_score")))
 
 
+def unify_item_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return it.unify_item_keys(Tables(spark, folder).reviews)
+
+
+def review_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored review as what was written, who wrote it and on which day.
+
+    The site adds a trailer to each text: its length, the reviewer's name and the date.  A
+    text without one, or with an impossible date, is all body."""
+    reviews = Tables(spark, folder).reviews.select("review_id", "text").dropDuplicates(["review_id"])
+    part = lambda i: F.regexp_extract("text", TRAILER, i)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2)).cast("string")
+    split = reviews.select("review_id", "text", part(0).alias("trailer"), part(1).alias("name"),
+                           F.concat_ws("-", part(4), month, part(3)).try_cast("date").alias("written_on"))
+    body = F.substr("text", F.lit(1), F.char_length("text") - F.char_length("trailer"))
+    dated = F.col("written_on").isNotNull()
+    return split.select("review_id", F.when(dated, body).otherwise(F.col("text")).alias("body"),
+                        F.when(dated, F.col("name")).alias("reviewer"), "written_on")
+
+
 def qualified_items(spark: SparkSession, folder: str) -> DataFrame:
     return it.qualified_items(it.item_stats(Tables(spark, folder).reviews))
 
@@ -129,6 +149,9 @@ def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# What the site puts after a text, as in "1,287 charactersuser1, Apr 22, 2016".
+TRAILER = (r"[ \t\n\x0B\f\r\u00A0][0-9][0-9,]* characters([^ \t\n\x0B\f\r\u00A0]+)"
+           rf", ({'|'.join(MONTHS)}) ([0-9]{{1,2}}), ([0-9]{{4}})\z")
 _KEY = "brewery_name, beer_name, state, beer_style"
 _TRIM = r"regexp_replace({x}, '^[\s\x{{0B}}\x{{1c}}-\x{{1f}}\x{{85}}\x{{a0}}]+|[\s\x{{0B}}\x{{1c}}-\x{{1f}}\x{{85}}\x{{a0}}]+$', '', 'g')"
 _DEC = "regexp_full_match(" + _TRIM + ", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
@@ -141,6 +164,26 @@ SELECT {_KEY}, month, count(*) AS review_count, avg(ba_score) FILTER (WHERE NOT
 FROM (SELECT *, CAST(date_trunc('month', try_strptime(regexp_extract(
         text, ', ((?:{'|'.join(MONTHS)}) [0-9]{{1,2}}, [0-9]{{4}})$', 1), '%b %d, %Y')) AS DATE) AS month FROM reviews)
 GROUP BY {_KEY}, month"""
+_PLAIN = ", ".join(f"trim(lower({c}), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))" for c in ITEM_KEY)
+UNIFY_ITEM_KEYS_SQL = f"""
+WITH counts AS (SELECT {_KEY}, count(*) AS n FROM reviews GROUP BY {_KEY}),
+chosen AS (
+  SELECT *, CAST(sum(n) OVER (PARTITION BY {_PLAIN}) AS BIGINT) AS review_count,
+         first_value({{{", ".join(f"'{c}': {c}" for c in ITEM_KEY)}}}) OVER (
+           PARTITION BY {_PLAIN} ORDER BY n DESC, {", ".join(f"{c} NULLS FIRST" for c in ITEM_KEY)}) AS item
+  FROM counts)
+SELECT {_KEY}, {", ".join(f"item.{c} AS item_{c}" for c in ITEM_KEY)}, review_count FROM chosen"""
+REVIEW_AUTHORS_SQL = rf"""
+WITH split AS (
+  SELECT DISTINCT review_id, text,
+         regexp_extract(text, '[ \t\n\x0B\f\r\x{{A0}}][0-9][0-9,]* characters([^ \t\n\x0B\f\r\x{{A0}}]+), ((?:{'|'.join(MONTHS)}) [0-9]{{1,2}}, [0-9]{{4}})$',
+                        ['name', 'day']) AS t,
+         regexp_extract(text, '[ \t\n\x0B\f\r\x{{A0}}][0-9][0-9,]* characters[^ \t\n\x0B\f\r\x{{A0}}]+, (?:{'|'.join(MONTHS)}) [0-9]{{1,2}}, [0-9]{{4}}$') AS trailer
+  FROM reviews),
+dated AS (SELECT *, CAST(try_strptime(t.day, '%b %d, %Y') AS DATE) AS written_on FROM split)
+SELECT review_id, CASE WHEN written_on IS NULL THEN text ELSE left(text, length(text) - length(trailer)) END AS body,
+       CASE WHEN written_on IS NOT NULL THEN t.name END AS reviewer, written_on
+FROM dated"""
 QUALIFIED_ITEMS_SQL = f"SELECT * FROM ({ITEM_STATS_SQL}) WHERE review_count > 20 AND mean_rating >= 3.0"
 PROJECT_REVIEWS_SQL = "SELECT review_id, brewery_name, beer_name, state, beer_style, avg_rating, text FROM reviews"
 COUNT_ITEMS_SQL = f"""

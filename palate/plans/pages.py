@@ -65,6 +65,12 @@ def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     return P.dedupe_last_wins(extract_table_records(spark, folder))
 
 
+def item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's figures on its maker's page, as periods in which they stayed the same."""
+    times = Tables(spark, folder).fetched_pages.select("page_id", "fetched_at")
+    return C.item_history(dedupe_last_wins(spark, folder).join(times, "page_id"))
+
+
 def extract_numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
     return P.extract_numeric_stats(_facts(spark, folder, parts=["stats"], where=P.is_maker(F.col("url"))))
 

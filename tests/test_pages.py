@@ -134,6 +134,16 @@ def test_long_chains_cycles_and_shared_tails(spark):
     assert found["x"] == {"x": 0} | {f"p{290 + i}": i + 1 for i in range(11)}
 
 
+def test_item_history_has_a_period_for_each_change(spark):
+    fields = ["beer_name", "beer_style", "abv", "avg_rating", "num_ratings", "bros"]
+    day = lambda n: T0 + dt.timedelta(days=n)
+    seen = [(4, 1, "4.0", "u"), (1, 2, "4.0", "u"), (2, 3, "4.1", "u"), (3, 3, "4.1", "u"), (5, 9, "4.0", "u"), (6, 8, None, "u"), (7, 5, "1", "v")]
+    rows = [(page, day(n), url, "Ale", "Stout", "5", rating, "1,000", "-") for page, n, rating, url in seen]
+    records = spark.createDataFrame(rows, "page_id long, fetched_at timestamp, url string, " + ", ".join(f"{f} string" for f in fields))
+    got = sorted((r["url"], r["period"], r["valid_from"], r["valid_to"], r["avg_rating"], r["fetches"]) for r in crawl.item_history(records).collect())
+    assert got == [("u", 1, day(1), day(3), "4.0", 2), ("u", 2, day(3), day(9), "4.1", 2), ("u", 3, day(9), None, "4.0", 1), ("v", 1, day(5), None, "1", 1)]
+
+
 def test_frontier_lists_pages_never_fetched(spark, folder, tmp_path):
     got = {r["url"]: r["failed_fetches"] for r in pages.crawl_frontier(spark, folder).collect()}
     known = {url for _, url, _, status in PAGES if status == 200}

@@ -7,11 +7,13 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from palate.operators.catalog import recommend_for_requests
 from palate.operators.items import item_stats
 from palate.sources.tables import Tables
 from palate.streaming.common import read_version, versions, write_version
 from palate.streaming.item_stats import start_item_stats, stream_item_stats
 from palate.streaming.latest_pages import latest_pages, start_latest_pages, stream_latest_pages
+from palate.streaming.recommendations import prepare_cards, start_recommendations
 from palate.streaming.suggestions import stream_search_suggestions
 
 
@@ -35,6 +37,19 @@ def test_restart_and_replay_keep_one_version_per_batch(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_requests_are_answered_once_over_restarts(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-requests-")
+    folder, checkpoint, table = f"{base}/in", f"{base}/checkpoint", f"{base}/table"
+    tables = Tables(spark, sf001)
+    tables.beer_catalog.write.parquet(f"{folder}/beer_catalog.parquet")
+    cards = prepare_cards(tables.beer_catalog)
+    for part in tables.rec_requests.randomSplit([1.0, 1.0, 1.0], seed=3):
+        part.write.mode("append").parquet(f"{folder}/rec_requests.parquet")
+        start_recommendations(spark, folder, checkpoint, table, cards)
+        start_recommendations(spark, folder, checkpoint, table, cards)  # nothing new arrived
+    _same(spark.read.parquet(table), recommend_for_requests(tables.rec_requests, tables.beer_catalog))
+
+
 def _same(left, right):
     # means depend on the order of addition in their last digits
     columns = [F.round(c, 9).alias(c) if kind == "double" else F.col(c) for c, kind in sorted(left.dtypes)]
