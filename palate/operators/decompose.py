@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palate.session import reliable_checkpoint
+
 CHUNK_CELLS = 4_000_000  # dense cells per NumPy chunk inside a task
 FAN_IN = 64        # partial products summed by one task
 QR_FAN_IN = 8      # triangular factors combined by one task
@@ -49,6 +51,18 @@ def _dense_chunks(batch: pa.RecordBatch, dim: int, ind_col: str, val_col: str):
         yield rows_col[s:e], x
 
 
+CELLS_PER_VALUE = 4  # cells of the input for each value that a partition emits
+
+
+def merged(rows: DataFrame, dim: int, n_emitted: int) -> DataFrame:
+    """`rows` in few enough partitions for each to emit a matrix of `n_emitted` values.
+
+    What all partitions emit then stays under the size of the (dense) input, however finely
+    the rows were split before."""
+    most = max(1, rows.count() * dim // (CELLS_PER_VALUE * max(n_emitted, 1)))
+    return rows.coalesce(most) if most < rows.rdd.getNumPartitions() else rows
+
+
 CHUNK_VALUES = 1 << 17  # doubles per summed chunk (1 MiB)
 
 
@@ -85,7 +99,7 @@ def _sum_chunks(partials: DataFrame, n_parts: int, n_rows: int, width: int) -> n
 
 def _partial_products(rows: DataFrame, dim: int, fn, n_out: int, width: int) -> np.ndarray:
     """Sum over row chunks of ``fn(row_ids, X)`` (an ``n_out x width`` matrix)."""
-    src = rows.select("row", "indices", "values")
+    src = merged(rows.select("row", "indices", "values"), dim, n_out * width)
 
     def part(batches):
         acc = None
@@ -132,7 +146,7 @@ def triangular_factor(rows: DataFrame, dim: int) -> np.ndarray:
         yield from _triangular_rows(r)
 
     schema = "row long, indices array<int>, values array<double>"
-    left = rows.select("row", "indices", "values")
+    left = merged(rows.select("row", "indices", "values"), dim, dim * dim)
     n_parts = left.rdd.getNumPartitions()
     left = left.mapInArrow(factor, schema)
     while n_parts > 1:
@@ -204,7 +218,7 @@ def truncated_svd(rows: DataFrame, n_rows: int, n_cols: int, k: int,
     if k == 0:
         return Spectrum(np.zeros(0), np.zeros((n_cols, 0)))
     tall = n_rows >= n_cols
-    factor = triangular_factor(rows if tall else transpose_rows(rows), min(n_rows, n_cols))
+    factor = triangular_factor(rows if tall else reliable_checkpoint(transpose_rows(rows)), min(n_rows, n_cols))
     _, sigma, vectors = np.linalg.svd(factor)
     keep = (sigma[:k] > 0) & (sigma[:k] >= r_cond * sigma[0])
     sigma, loadings = sigma[:k][keep], vectors[:k][keep].T
@@ -278,7 +292,7 @@ def pca_project(rows: DataFrame, n_rows: int, n_cols: int, c: int) -> Pca:
         total = float(np.trace(scatter))
         axes = vecs[:, :c]
     else:
-        k = gram(transpose_rows(rows), n_rows)
+        k = gram(reliable_checkpoint(transpose_rows(rows)), n_rows)
         h = np.eye(n_rows) - 1.0 / n_rows
         vals, vecs = _eigh_desc(h @ k @ h)
         total = float(np.trace(h @ k @ h))

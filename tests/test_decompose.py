@@ -104,3 +104,12 @@ def test_transpose_round_trip(spark):
     want = rows.toPandas().sort_values("row")
     assert [list(x) for x in back.indices] == [list(x) for x in want.indices]
     assert [list(x) for x in back["values"]] == [list(x) for x in want["values"]]
+
+
+def test_partitions_do_not_add_to_what_is_summed(spark):
+    dense = np.random.default_rng(3).standard_normal((400, 6))
+    rows = rows_df(spark, dense.tolist()).repartition(40)
+    assert dec.merged(rows, 6, 6 * 6).rdd.getNumPartitions() == 400 * 6 // (4 * 36)
+    assert dec.merged(rows, 6, 10 ** 6).rdd.getNumPartitions() == 1
+    assert np.allclose(dec.gram(rows, 6), dense.T @ dense)
+    assert np.allclose(dec.truncated_svd(rows, 400, 6, 6).sigma, np.linalg.svd(dense, compute_uv=False))
