@@ -32,6 +32,7 @@ BAND_WIDTH = 5.0  # median distances that a document may lie from its group's me
 LEAST_SPREAD = {"chars_per_token": 0.0375, "token_entropy": 0.015}
 PARTIAL_MARGIN = 0.05  # share of partial characters above the language's median
 PARTIAL_TOKENS = 64  # texts of fewer tokens are not judged by that share
+LEAST_TEXTS = 10  # different texts that a band can be taken from
 MOST_LENGTH_CLASS = 12  # texts of 2**12 tokens or more form one length class
 
 _MEASURES = ("chars_per_token", "partial_share", "token_entropy")
@@ -113,21 +114,35 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     return source.mapInArrow(_measure_batches(read_ranks(path)), _SCHEMA)
 
 
-def _bands(measures: DataFrame) -> DataFrame:
-    """Median and spread of each measure by language and length class, one row each."""
-    groups = ["language", "length_class"]
+def _bands(measures: DataFrame, groups: list[str]) -> DataFrame:
+    """Size, median and spread of each measure by `groups`, one row each."""
     medians = measures.groupBy(groups).agg(
         *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_mid") for m in LEAST_SPREAD])
-    far = _same_group(measures, medians, groups).groupBy(groups).agg(
-        *[F.first(f"{m}_mid").alias(f"{m}_mid") for m in LEAST_SPREAD],
+    return _same_group(measures, medians, groups).groupBy(groups).agg(
+        F.count(F.lit(1)).alias("n_texts"), *[F.first(f"{m}_mid").alias(f"{m}_mid") for m in LEAST_SPREAD],
         *[F.greatest(F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 1000), F.lit(least)).alias(f"{m}_spread")
           for m, least in LEAST_SPREAD.items()])
-    return stored(far, "bands")
+
+
+def _usable_bands(texts: DataFrame) -> DataFrame:
+    """The bands of every language and length class.
+
+    A class of few texts says little about what is usual: it takes the bands of its whole
+    language, and a language of few texts those of all."""
+    edges = [f"{m}_{edge}" for m in LEAST_SPREAD for edge in ("mid", "spread")]
+    wider = lambda groups, name: _bands(texts, groups).select(*groups, F.struct("n_texts", *edges).alias(name))
+    bands = _same_group(wider(["language", "length_class"], "own"), wider(["language"], "language_wide"), ["language"])
+    bands = _same_group(bands, wider([], "overall"), [])
+    chosen = (F.when(F.col("own.n_texts") >= LEAST_TEXTS, F.col("own"))
+              .when(F.col("language_wide.n_texts") >= LEAST_TEXTS, F.col("language_wide")).otherwise(F.col("overall")))
+    return stored(bands.select("language", "length_class", chosen.alias("band")).select("language", "length_class", *[F.col(f"band.{e}").alias(e) for e in edges]), "bands")
 
 
 def _same_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Adds the columns of `groups` to each row; null keys form a group of their own."""
     groups = groups.withColumnsRenamed({k: f"group_{k}" for k in keys})
+    if not keys:
+        return rows.join(F.broadcast(groups))  # one row
     same = [F.col(k).eqNullSafe(F.col(f"group_{k}")) for k in keys]
     return rows.join(groups, same, "left").drop(*[f"group_{k}" for k in keys])
 
@@ -146,9 +161,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", langu
         .withColumn("length_class", F.least(F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))), F.lit(MOST_LENGTH_CLASS)).cast("int"))
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))), "measures")
-    texts = stored(measures.select("language", "length_class", "text_key", *_MEASURES).distinct(), "different-texts")
+    texts = stored(measures.where("not base_failed").select("language", "length_class", "text_key", *_MEASURES).distinct(), "different-texts")
     partial = texts.groupBy("language").agg(F.percentile_approx("partial_share", 0.5, 1000).alias("partial_mid"))
-    judged = _same_group(_same_group(measures, _bands(texts), ["language", "length_class"]), partial, ["language"])
+    judged = _same_group(_same_group(measures, _usable_bands(texts), ["language", "length_class"]), partial, ["language"])
     outside = (F.col("n_tokens") >= PARTIAL_TOKENS) & (F.col("partial_share") > F.col("partial_mid") + PARTIAL_MARGIN)
     for m in LEAST_SPREAD:
         outside |= F.abs(F.col(m) - F.col(f"{m}_mid")) > BAND_WIDTH * F.col(f"{m}_spread")

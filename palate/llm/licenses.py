@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,28 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
     "licensed under the apache license version 2 0": "apache",
     "this work is licensed under the gnu general public license version 3": "gpl",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
+    "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "released under the mit license": "mit",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
+}
+# Words that tell a license from similar ones, and so must stand in its notice without edits.
+TELLING_WORDS = {
+    "gpl": "gnu general",
+    "agpl": "affero",
+    "lgpl": "lesser",
+    "cc-by-nc": "by nc",
+    "cc-by-sa": "by sa",
+    "cc-by-nd": "by nd",
+    "cc-by-nc-sa": "nc sa",
+    "cc-by-nc-nd": "nc nd",
 }
 CHARS_PER_EDIT = 30  # a notice may hold one edit for each so many characters, at least one
 
@@ -59,7 +76,8 @@ def _places(words: bytes, phrase: bytes) -> Iterator[int]:
 class NoticeSearch:
     """Seeds and error-tolerant patterns of a set of notices."""
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str], telling: dict[str, str]):
+        self.telling = {label: f" {words} ".encode() for label, words in telling.items()}
         self.notices = []
         for notice, label in notices.items():
             edits = max(1, len(notice) // CHARS_PER_EDIT)
@@ -79,22 +97,24 @@ class NoticeSearch:
             for low, high in windows:
                 if high <= end:
                     continue
-                if match := pattern.search(words, max(low, end, 0), min(len(words), high)):
+                match = pattern.search(words, max(low, end, 0), min(len(words), high))
+                if match and self.telling.get(label, b"") in words[max(0, match.start() - 1):match.end() + 1]:
                     found.add((match.start(), match.end(), label, sum(match.fuzzy_counts)))
                     end = match.end()
         return sorted(found)
 
 
-def _scan_batches(phrases: dict[str, str], notices: dict[str, str]):
+def _scan_batches(phrases: dict[str, str], notices: dict[str, str], telling: dict[str, str]):
     padded = [(b" " + phrase.encode() + b" ", label) for phrase, label in phrases.items()]
 
     def run(batches):
-        search = NoticeSearch(notices)
+        search = NoticeSearch(notices, telling)
         for batch in batches:
             rows = []
             for text in batch["text"].to_pylist():
                 words = word_text(text or b"")
-                word_at = lambda position: words.count(b" ", 0, position)
+                spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+                word_at = lambda position: int(np.searchsorted(spaces, position))
                 exact = [(word_at(at), label) for phrase, label in padded for at in _places(words, phrase)]
                 spans = [{"label": label, "first_word": word_at(start + 1) - 1, "last_word": word_at(end) - 1, "edits": edits}
                          for start, end, label, edits in search.spans(words)]
@@ -116,17 +136,19 @@ _SCHEMA = ("id long, n_words long, n_base long, first_word long, last_word long,
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+                  telling: dict[str, str] = TELLING_WORDS) -> DataFrame:
     """One row per document: the places of license names, and the notices found.
 
     `n_base`, `first_word` and `last_word` count and place the exact `phrases`;  `labels`
-    adds those of `notices`, whose spans (in words) and edits are in `notices`.  `score` is 1
+    adds those of `notices`, whose spans (in words) and edits are in `notices`; the `telling`
+    words of a label must stand in its notice as they are.  `score` is 1
     for an exact name, falls with the edits of the best notice, and is 0 without either.
     Null and empty texts have no words; each row is scanned on its own, and no other columns
     are read.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return source.mapInArrow(_scan_batches(phrases, notices), _SCHEMA)
+    return source.mapInArrow(_scan_batches(phrases, notices, telling), _SCHEMA)
 
 
 def label_licenses(spark: SparkSession, folder: str) -> DataFrame:

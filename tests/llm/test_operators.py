@@ -174,6 +174,29 @@ def test_license_names_and_edited_notices(spark):
     assert tuple(got[2])[1:8] == (0, 0, None, None, "", "", 0.0) and got[3]["n_base"] == 0 and got[4]["base_labels"] == "cc-by"
 
 
+def test_similar_licenses_keep_their_own_labels(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published"
+    texts = {"Licensed under CC BY-ND 4.0": "cc-by,cc-by-nd", "licensed under CC-BY-NC 4.0.": "cc-by,cc-by-nc", "Licenced under CC BY-SA 4.0": "cc-by,cc-by-sa",
+             "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", gnu.format("Affero General Public License"): "agpl",
+             gnu.format("Lesser General Public License"): "lgpl", gnu.format("General Public License"): "gpl", gnu.format("Genral Public License"): ""}
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("id").collect()
+    assert [r["labels"] for r in got] == list(texts.values())
+
+
+def test_license_places_in_long_texts(spark):
+    text = "MIT License x " * 100_000
+    got = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got["n_words"], got["n_base"], got["first_word"], got["last_word"]) == (300_000, 100_000, 0, 299_997)
+
+
+def test_a_text_alone_in_its_class_is_judged_by_its_language(spark):
+    draw = random.Random(6)
+    plain = [(i, prose(100 + i, 60), "en") for i in range(40)]
+    noise = [(100 + i, " ".join("".join(draw.choices("qxzjvkwQXZ", k=9)) for _ in range(n)), lang) for i, (n, lang) in enumerate([(700, "en"), (120, "xx")])]
+    got = {r["id"]: r["kept"] for r in fertility.judge(spark.createDataFrame(plain + noise, "doc_id long, text string, lang string")).collect()}
+    assert not got[100] and not got[101] and sum(got[i] for i in range(40)) >= 38
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = ('<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/x">menu</a></nav>'
             '<div class="cookie-notice"><p>We use cookies</p></div><div class="post"><h1>A&amp;B</h1><p>First <b>bo</b>ld\n line<p>Second&nbsp;one<br>here</div>'
