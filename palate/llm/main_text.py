@@ -20,6 +20,7 @@ from palate.operators.joins import broadcast_if_small
 from palate.sources.tables import read_table
 
 MAIN_SHARE = 0.8  # the main container holds this share of the text at least
+WRAPPER_SHARE = 0.9  # and a wrapper named like an aside this share of what stands in sentences
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -41,19 +42,27 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related "
     "replies share sharing sidebar social sponsor sponsored subscribe widget".split())
-# Of these, elements that can hold more text than a short article.
+# Words that join such a name to describe an aside, as in "related-posts".
+_ASIDE_PARTS = frozenset("area bar block box button buttons container inner item items link links list post posts section slot unit wrap wrapper".split())
+# Names of asides that can hold more text than a short article.
 _NEVER_WRAPPERS = frozenset("comment comments consent cookie cookies disqus replies".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "aside", "named", "linked", "holds_article", "size")
+    __slots__ = ("tag", "parent", "path", "aside", "named", "linked", "in_article", "holds_article", "size", "prose")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.parent, self.size, self.holds_article = tag, parent, 0, False
+        self.tag, self.parent, self.size, self.prose, self.holds_article = tag, parent, 0, 0, False
         classes = " ".join("".join(m) for m in _CLASS_ONLY.findall(attributes)) if "class" in attributes.lower() else ""
         names = sorted({re.sub(r"\d+", "", name) for name in classes.split()} - {""})
         self.path = (parent.path + "/" if parent else "") + ".".join([tag, *names])
-        words = {word for m in _CLASS.findall(attributes) for word in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in attributes else set()
+        self.in_article = bool(parent) and (parent.in_article or parent.tag in _ARTICLE_TAGS)
+        given = [name for m in _CLASS.findall(attributes) for name in "".join(m).lower().split()] if "=" in attributes else []
+        words = set()
+        for name in given:
+            parts = set(re.split(r"[^a-z]+", name)) - {""}
+            if not self.in_article or parts <= _ASIDE_NAMES | _ASIDE_PARTS:  # an article can have a part named "social-history"
+                words |= parts
         page_header = tag == "header" and not re.search(r"\b(?:article|main)\b", parent.path if parent else "")
         self.aside = bool(parent and parent.aside) or tag in _ASIDE_TAGS or page_header
         self.named = {"form"} if tag == "form" else set() if tag in ("html", "body", *_ARTICLE_TAGS) else words & _ASIDE_NAMES
@@ -64,11 +73,13 @@ def _mark_asides(elements: list[_Element], chunks: list[tuple[_Element, str]]) -
     """Settles which elements with a listed name are asides, and not wrappers of the article.
 
     A wrapper holds an article or main element (small ones, such as teasers, do not count
-    beside a larger one) or, on pages without one outside such names, most of the text."""
+    beside a larger one) or, on pages without one outside such names, most of the text and nearly all sentences."""
     for element, text in chunks:
         element.size += len(text.strip())
+        element.prose += len(text.strip()) if _SENTENCE_END.search(text) else 0
     for element in reversed(elements[1:]):
         element.parent.size += element.size
+        element.parent.prose += element.prose
     articles = [e for e in elements if e.tag in _ARTICLE_TAGS and e.size and not e.aside]
     largest, any_free = max((e.size for e in articles), default=0), False
     for article in articles:
@@ -79,7 +90,8 @@ def _mark_asides(elements: list[_Element], chunks: list[tuple[_Element, str]]) -
             holder = holder.parent
         any_free |= free
     for element in elements[1:]:
-        most = not any_free and 2 * element.size > elements[0].size and element.named.isdisjoint(_NEVER_WRAPPERS)
+        most = (not any_free and element.named.isdisjoint(_NEVER_WRAPPERS) and 2 * element.size > elements[0].size
+                and element.prose >= WRAPPER_SHARE * elements[0].prose)
         element.aside |= element.parent.aside or bool(element.named) and not element.holds_article and not most
 
 
@@ -185,9 +197,10 @@ def _extract_batches(batches):
         texts = []
         for html, path in zip(batch["html"].to_pylist(), batch["path"].to_pylist()):
             elements, blocks = read_blocks((html or b"").decode("utf-8", "replace"))
-            own = main_path(elements, blocks)[0]
+            own, size = main_path(elements, blocks)
             text = text_inside(blocks, path) if path is not None else ""
-            if own is not None and (not text or path.startswith(own + "/")):
+            thin = 2 * len(text) < size and not _SENTENCE_END.search(text)  # such as a link to read more
+            if own is not None and (thin or path.startswith(own + "/")):
                 text = text_inside(blocks, own)
             texts.append(text)
         yield pa.RecordBatch.from_arrays(

@@ -220,6 +220,22 @@ def test_wrappers_named_like_asides_keep_the_article(spark):
     ) == ["A long story about ale."] * 6
 
 
+def test_long_sidebars_go_and_oddly_named_prose_stays(spark):
+    story, more = "<p>A long story about ale.</p>", "Buy now and save. " * 3
+    assert main_texts(
+        spark, f'<div>{story}</div><div class="sidebar"><p>{more}</p></div>', f'<div class="ad">{more}</div><div>{story}</div>',
+        f'<article>{story}<div class="social-history"><p>It is old.</p></div><p class="ad-hoc">Drink it.</p><div class="ad-box">{more}</div></article>',
+    ) == ["A long story about ale."] * 2 + ["A long story about ale. It is old. Drink it."]
+
+
+def test_pages_whose_usual_container_holds_a_link_only(spark):
+    story = "An ale is brewed here. " * 5
+    bodies = [f'<div class="a"><p>{story}</p></div>'] * 4 + [f'<div class="a"><a href="/x">Read more</a></div><div class="b"><p>{story}</p></div>']
+    rows = [(i, f"http://h.example/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == [story.strip()] * 5
+
+
 def test_titles_and_closing_paragraphs_stay(spark):
     story = "An ale is brewed here. " * 9
     inner = f'<h1>Title</h1><div class="entry-content"><p>{story}</p></div><p>Closing</p>'
