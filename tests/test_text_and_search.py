@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from palate.functions import text as tx
 from palate.functions.labels import highlight_match
-from palate.operators import search, similarity, tokens, weighting
+from palate.operators import neighbor_index, search, similarity, tokens, weighting
 from palate.operators.items import assign_dense_ids
 
 NBSP = " "
@@ -148,9 +148,9 @@ def test_approximate_neighbors_recall(spark):
     want = {}
     for r in exact:
         want.setdefault(r["id"], set()).add(r["neighbor_id"])
-    # all vectors in one block, then in about ten
-    for block_rows, floor in ((1024, 1.0), (64, 0.9)):
-        approx = similarity.approx_top_neighbors(df, "vec_id", "v", block_rows=block_rows).collect()
+    # all vectors compared, then by the index
+    for exact_rows, floor in ((1024, 1.0), (64, 0.9)):
+        approx = neighbor_index.approx_top_neighbors(df, "vec_id", "v", exact_rows=exact_rows).collect()
         for dead in (1000, 1001, 1002):
             mine = sorted((r["rank"], r["neighbor_id"], r["cosine"]) for r in approx if r["id"] == dead)
             assert mine == [(1, 0, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 0.0), (5, 4, 0.0)]
@@ -180,9 +180,9 @@ def test_vectors_of_every_length_are_answered(spark):
     rng = np.random.default_rng(6)
     rows = [(i, [float(x) for x in rng.standard_normal(3 if i % 2 else 5)]) for i in range(12)]
     df = spark.createDataFrame(rows, "vec_id long, v array<double>")
-    for search_fn in (similarity.top_neighbors, similarity.approx_top_neighbors):
-        for block_rows in (100, 3):
-            got = search_fn(df, "vec_id", "v", block_rows=block_rows).collect()
+    for search_fn, size in ((similarity.top_neighbors, "block_rows"), (neighbor_index.approx_top_neighbors, "exact_rows")):
+        for rows in (100, 3):
+            got = search_fn(df, "vec_id", "v", **{size: rows}).collect()
             assert {(r["id"], r["rank"]) for r in got} == {(i, k) for i in range(12) for k in range(1, 6)}
 
 
