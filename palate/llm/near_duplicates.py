@@ -6,9 +6,9 @@
    copies cost one row.
 3. Documents that share a band hash are candidates.  Each is first compared with the
    most central document of its band.  Where the documents around one centre still lie in
-   different components, they are compared between those components by single bits of many
-   more minima, but for pairs that their known distances from the centre rule out.  So no
-   link is lost, and a group of similar documents is not expanded into all its pairs.
+   different components, those that share one of their rarest shingles are compared: two
+   sets without any such shingle in common are too different.  So no link is lost, and a
+   group of similar documents is not expanded into all its pairs.
 4. A candidate pair goes on if the similarity estimated from the packed bits, corrected
    for chance agreement, comes within five standard deviations of the threshold; the full
    shingle sets decide.
@@ -20,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palate.llm.components import connected_components
@@ -32,7 +32,6 @@ MINIMA = 128
 LOW_BITS = 2
 MISS_RATE = 1e-6  # highest chance that a pair at the threshold shares no band
 _PACKED = MINIMA * LOW_BITS // 64
-FINE_MINIMA = 4096  # one bit of each for documents that the first comparison leaves apart
 
 
 def rows_per_band(threshold: float) -> int:
@@ -94,26 +93,10 @@ def estimated_similarity(left: str, right: str) -> Column:
     return ((1 - differing / F.lit(float(MINIMA))) - chance) / (1 - chance)
 
 
-def _lowest_estimate(threshold: float, minima: int = MINIMA, bits: int = LOW_BITS) -> float:
-    chance = 1 / 2 ** bits
+def _lowest_estimate(threshold: float) -> float:
+    chance = 1 / 2 ** LOW_BITS
     agree = threshold + (1 - threshold) * chance
-    return threshold - 5 * math.sqrt(agree * (1 - agree) / minima) / (1 - chance)
-
-
-def _fine_batches(batches):
-    hasher = MinHasher(FINE_MINIMA, seed=11)
-    for batch in batches:
-        for i, shingles in enumerate(batch["shingles"].to_pylist()):
-            # the top bit of a second product, since the low bit of the factors is always set
-            minima = hasher.minima(np.frombuffer(shingles, np.uint64)) * np.uint32(0x9E3779B1)
-            bits = np.packbits((minima >> np.uint32(31)).astype(np.uint8)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["id"].slice(i, 1), pa.array([bits], pa.list_(pa.int64()))], ["id", "fine"])
-
-
-def _fine_similarity(left: str, right: str) -> Column:
-    """Jaccard similarity from single bits of many minima, which agree by chance half the time."""
-    differing = sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(FINE_MINIMA // 64)), F.lit(0))
-    return 1 - 2 * differing / F.lit(float(FINE_MINIMA))
+    return threshold - 5 * math.sqrt(agree * (1 - agree) / MINIMA) / (1 - chance)
 
 
 def _set_batches(width: int):
@@ -152,6 +135,34 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .mapInArrow(_measure_batches, "a long, b long, n long, differing long"), "measured")
 
 
+def _shingle_batches(batches):
+    for batch in batches:
+        for i, shingles in enumerate(batch["shingles"].to_pylist()):
+            values = np.frombuffer(shingles, np.int64)
+            for start in range(0, len(values), 1 << 16):
+                part = values[start:start + (1 << 16)]
+                same = lambda value: pa.array(np.full(len(part), value, np.int64))
+                yield pa.RecordBatch.from_arrays([same(batch["id"][i].as_py()), same(batch["component"][i].as_py()),
+                                                  same(len(values)), pa.array(part)], ["id", "component", "n", "shingle"])
+
+
+def _rare_matches(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a, b` of different components of `apart(id, component)` that may be similar enough.
+
+    All shingles are put in one order, the rarest first.  Of two sets that are similar enough,
+    each has a shingle of the other among so many of its first ones that the rest alone
+    could not make up the overlap."""
+    rows = stored(apart.join(sets, "id").mapInArrow(_shingle_batches, "id long, component long, n long, shingle long"), "shingles")
+    found = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("found", "shingle"))
+    first = rows.join(found, "shingle").withColumn("rank", rank).where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    first = stored(first.where("found > 1").select("shingle", "id", "component", "n", (F.col("n") - F.col("rank") + 1).alias("rest")), "rare-shingles")
+    left, right = (first.withColumnsRenamed({c: f"{c}_{x}" for c in first.columns if c != "shingle"}) for x in "ab")
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    return (left.join(right, "shingle").where((F.col("component_a") != F.col("component_b")) & (F.col("id_a") < F.col("id_b")) & enough)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+
+
 def _hubs(shared: DataFrame) -> DataFrame:
     """The most central document of each band: `band, hub`.
 
@@ -188,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # The documents with a candidate grow with the corpus, so this is a shuffle join at every size.
     wanted = shared.select(F.col("id").alias("_id")).distinct().hint("merge")
     sets = stored(texts.join(wanted, "_id", "left_semi").mapInArrow(_set_batches(width), "id long, shingles binary"), "sets")
-    packed = stored(sketches.select("id", "n_shingles", "packed").join(shared.select("id").distinct(), "id", "left_semi"), "packed")
+    packed = stored(sketches.select("id", "packed").join(shared.select("id").distinct(), "id", "left_semi"), "packed")
     likely = estimated_similarity("packed_a", "packed_b") >= _lowest_estimate(percent / 100)
 
     members = stored(shared.select("id", "band").join(_hubs(shared), "band"), "members")
@@ -202,22 +213,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = (placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("hub"))
-    # Two sets differ at least by the difference of their distances from the hub.
-    far = measured.select("a", "b", F.col("differing").alias("far"))
-    apart = stored(placed.select("hub", "id", "component").distinct().join(split, "hub"), "apart")
-    fine = sets.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_batches, "id long, fine array<long>")
-    open_rows = stored(apart.select("*", *pair).join(far, ["a", "b"], "left").join(packed.select("id", "n_shingles"), "id").join(fine, "id")
-                       .select("hub", "id", "component", "n_shingles", "fine",
-                               F.when(F.col("id") == F.col("hub"), 0).otherwise(F.col("far")).alias("far")), "open")
-    left, right = (open_rows.withColumnsRenamed({c: f"{c}_{x}" for c in open_rows.columns}) for x in "ab")
-    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
-    within = F.coalesce(_near(F.abs(F.col("far_a") - F.col("far_b")), sizes, percent), F.lit(True))
-    similar_size = _near(F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")), sizes, percent)
-    alike = _fine_similarity("fine_a", "fine_b") >= _lowest_estimate(percent / 100, FINE_MINIMA, 1)
-    across = (left.join(right, (F.col("hub_a") == F.col("hub_b")) & (F.col("component_a") != F.col("component_b"))
-                        & (F.col("id_a") < F.col("id_b")) & similar_size & within & alike)
-              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    more = _measured(across.join(measured, ["a", "b"], "left_anti"), sets).where(_near(F.col("differing"), F.col("n"), percent)).select("a", "b")
+    apart = placed.join(split, "hub").select("id", "component").distinct()
+    across = _rare_matches(apart, sets, percent).join(sides[0], "a").join(sides[1], "b").where(likely)
+    more = _measured(across.select("a", "b"), sets).where(_near(F.col("differing"), F.col("n"), percent)).select("a", "b")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
