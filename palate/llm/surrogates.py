@@ -22,7 +22,9 @@ from palate.sources.tables import read_table
 
 FEMALE_TITLES = r"(?:Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|г-жа|госпожа)"
 MALE_TITLES = r"(?:Mr|Herr|Monsieur|Señor|Sr|г-н|господин)"
-_TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+OTHER_TITLES = r"(?:Dr|Prof|Professor|Judge|Rev|Mx)"
+_TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? "
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:['’-]\p{Lu}\p{L}++)*+"  # Lee, O'Brien, Núñez-Gil
 
 _CARD = r"\d{4}(?:[ -]?\d{4}){3}(?!\d)"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
@@ -36,15 +38,22 @@ _PHONES = [
     r"1?[2-9]\d\d[2-9]\d{6}(?!\w|\.\d)",  # 5553824410
 ]
 
+_HEX = "[0-9a-fA-F]{1,4}"
+_NUMBERS = ["card", "phone", "social security"]  # kinds that only their digits tell apart
+
 # Kinds in the order they are tried; each pattern matches a whole mention.  Unbounded groups are
 # possessive: Java recurses into others, which very long runs would turn into a stack overflow.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)",
+    "token": r"(?<!\w)(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36,255})(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ipv6": rf"(?<![\w:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[a-fA-F:]*+\d)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
+    "social security": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": rf"(?<![\d.]){_CARD}",
     "ip": rf"(?<![\d.]){_IP}",
     "phone": rf"(?<![\w+])(?<!\d[.-])(?:{'|'.join(_PHONES)})",
-    "name": rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
 # Words of names that mean nobody when they stand alone.
@@ -87,13 +96,16 @@ def _draw(key: str) -> Column:
     domain = F.substring_index(canonical, "@", -1)
     host = F.substring(F.translate(F.sha2(F.concat_ws("|", F.lit(key), domain), 256), "0123456789", "ghijklmnop"), 1, 12)
     ending = F.when(F.substring_index(domain, ".", -1).isin("com", "net", "org"), F.substring_index(domain, ".", -1)).otherwise("com")
-    digits = F.concat(F.substring(canonical, 1, 1), F.substr(_same_shape(canonical, digest), F.lit(2)))
+    prefix = lambda n: F.concat(F.substring(canonical, 1, n), F.substr(_same_shape(canonical, digest), F.lit(n + 1)))
     cyrillic = canonical.rlike(r"\p{IsCyrillic}")
     return (F.when(F.col("kind") == "email", F.concat(_same_shape(F.substring_index(canonical, "@", 1), digest), F.lit("@"), host, F.lit(".example."), ending))
             .when(F.col("kind") == "secret", F.substr(F.concat(digest, F.reverse(digest)), F.lit(1), F.length(canonical)))
             .when(F.col("kind") == "ip", F.concat_ws(".", *[(_number(digest, i) % 254 + 1).cast("string") for i in range(4)]))
+            .when(F.col("kind") == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, i, 4) for i in range(1, 25, 4)]))
+            .when(F.col("kind") == "iban", F.upper(prefix(2)))
+            .when(F.col("kind") == "token", prefix(4))
             .when(F.col("kind") == "name", F.when(cyrillic, _name(digest, "cyrillic")).otherwise(_name(digest, "latin")))
-            .otherwise(digits))
+            .otherwise(prefix(1)))
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -116,11 +128,11 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _dressed(mention: Column, surrogate: Column) -> Column:
     """A surrogate in the format of the mention it replaces."""
-    ordinal = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), r"\D", ""))
-    digits = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
-        c.rlike("^[0-9]$"), F.substr(surrogate, ordinal(i), F.lit(1))).otherwise(c)), "")
-    return (F.when(F.col("kind").isin("card", "phone"), digits)
-            .when((F.col("kind") == "secret") & (F.upper(mention) == mention), F.upper(surrogate))
+    ordinal = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), "[^0-9A-Za-z]", ""))
+    spaced = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
+        c.rlike("^[0-9A-Za-z]$"), F.substr(surrogate, ordinal(i), F.lit(1))).otherwise(c)), "")
+    return (F.when(F.col("kind").isin(*_NUMBERS, "iban"), spaced)
+            .when(F.col("kind").isin("secret", "token") & (F.upper(mention) == mention), F.upper(surrogate))
             .otherwise(surrogate))
 
 
@@ -153,9 +165,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     mentions = stored(mentions, "mentions")
     kind = reduce(lambda found, k: found.when(mention.rlike(f"^(?:{PATTERNS[k]})$"), k), list(PATTERNS)[1:],
                   F.when(mention.rlike(f"^(?:{PATTERNS['email']})$"), "email"))
-    words = (F.when(F.col("kind").isin("card", "phone"), F.array(F.regexp_replace(mention, r"\D", "")))
+    words = (F.when(F.col("kind").isin(*_NUMBERS), F.array(F.regexp_replace(mention, r"\D", "")))
+             .when(F.col("kind") == "iban", F.array(F.lower(F.replace(mention, F.lit(" ")))))
              .when(F.col("kind") == "name", F.split(F.lower(F.regexp_replace(mention, f"^{_TITLE}", "")), " ")).otherwise(F.array(F.lower(mention))))
-    gender = F.when(mention.rlike(f"^{FEMALE_TITLES}"), "female").otherwise("male")
+    gender = F.when(mention.rlike(f"^{FEMALE_TITLES}"), "female").when(mention.rlike(f"^{MALE_TITLES}"), "male").otherwise("given")
     known = (mentions.select("mention").distinct().withColumn("kind", kind).withColumn("words", words)
              .select("mention", "kind", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "canonical"))
              .withColumn("role", F.when(F.col("kind") != "name", "").when((F.col("n_words") > 1) & (F.col("at") == 0), gender).otherwise("family")))
