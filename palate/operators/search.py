@@ -6,6 +6,8 @@
   found by an equi-join on position.
 * Substring search probes an n-gram index of the lower-cased labels with each query's
   rarest gram, then checks the candidates exactly.
+* Spelling correction looks for pieces of the typed text near their place in the names, since
+  few edits leave a piece intact, and measures the edits of those names only.
 * Word-prefix search probes an index of word prefixes with one query word and checks
   the remaining words on the candidates.
 
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palate.functions.labels import display_label
+from palate.functions.text import WHITE_SPACE
 from palate.functions.values import STRIP_CLASS
 from palate.operators.positions import with_running_count
 
@@ -26,6 +29,8 @@ SCAN_LIMIT = 10
 MIN_QUERY_CHARS = 3
 MENU_SIZE = 10
 GRAM = 3
+MAX_EDITS = 2
+PIECE = 4  # most characters by which a piece of a misspelt text is looked up
 
 SEARCH_FIELDS = ["beer_name", "brewery_name"]
 
@@ -127,6 +132,38 @@ def unanswered_searches(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     return asked.join(menus(_texts(queries), catalog).select("query"), "query", "left_anti")
 
 
+def _plain(text: Column) -> Column:
+    return F.btrim(F.lower(text), F.lit(WHITE_SPACE))
+
+
+def almost_matching(texts: DataFrame, catalog: DataFrame, size: int = MENU_SIZE) -> DataFrame:
+    """For each distinct `query`, the catalog names that it almost begins: ``query, rank, name, edits``.
+
+    Fewer than a third of its characters may have to be changed, and two at most.  Case and outer
+    white space don't count.  A text split in one more piece than it may have edits keeps a piece
+    intact, moved by as many places at most; names are found by the first characters of a piece."""
+    typed = texts.select("query", _plain(F.col("query")).alias("_text"))
+    most = F.least(F.lit(MAX_EDITS), F.floor((F.length("_text") - 1) / 3)).cast("int")
+    asked = typed.select("_text").distinct().where(F.length("_text") > 0).withColumn("_most", most)
+    step = F.floor(F.length("_text") / (F.col("_most") + 1)).cast("int")
+    probes = asked.select("_text", "_most", F.least(step, F.lit(PIECE)).alias("_n"), F.explode(
+        F.transform(F.sequence(F.lit(0), "_most"), lambda i: i * step + 1)).alias("_from"))
+    probes = probes.select("_text", "_most", F.substr("_text", F.col("_from"), F.col("_n")).alias("_piece"), F.explode(
+        F.sequence(F.greatest(F.col("_from") - F.col("_most"), F.lit(1)), F.col("_from") + F.col("_most"))).alias("_at"))
+    names = catalog.select(F.explode(F.array(*SEARCH_FIELDS)).alias("name")).where("name is not null").distinct().withColumn("_name", _plain(F.col("name")))
+    length = F.length("_name")
+    pieces = names.where(length > 0).select("name", "_name", F.posexplode(F.transform(F.sequence(F.lit(1), length), lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(PIECE), length - i + 1)), lambda n: F.substr("_name", i, n)))).alias("_at", "_pieces"))
+    pieces = pieces.select("name", "_name", (F.col("_at") + 1).alias("_at"), F.explode("_pieces").alias("_piece"))
+    pairs = probes.join(pieces, ["_piece", "_at"]).select("_text", "_most", "name", "_name").distinct()
+    begins = [F.levenshtein(F.col("_text"), F.substr("_name", F.lit(1), F.greatest(F.length("_text") + i, F.lit(0))))
+              for i in range(-MAX_EDITS, MAX_EDITS + 1)]
+    fits = pairs.withColumn("edits", F.least(*begins)).where("edits <= _most")
+    w = Window.partitionBy("_text").orderBy("edits", "name")
+    ranked = fits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
+    return typed.join(ranked, "_text").select("query", "rank", "name", "edits")
+
+
 def _grams(text: Column, n: int) -> Column:
     """Distinct substrings of length `n` (the whole text when shorter than `n`)."""
     length = F.length(text)

@@ -59,20 +59,24 @@ def unify_item_keys(spark: SparkSession, folder: str) -> DataFrame:
     return it.unify_item_keys(Tables(spark, folder).reviews)
 
 
+def with_trailer(reviews: DataFrame) -> DataFrame:
+    """Adds what the site put after each text: `trailer`, the `reviewer` in it and the day,
+    `written_on`.  The last two are null without a trailer or if its date is impossible."""
+    part = lambda i: F.regexp_extract("text", TRAILER, i)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2)).cast("string")
+    dated = reviews.withColumn("written_on", F.concat_ws("-", part(4), month, part(3)).try_cast("date"))
+    return dated.withColumns({"trailer": part(0), "reviewer": F.when(F.col("written_on").isNotNull(), part(1))})
+
+
 def review_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored review as what was written, who wrote it and on which day.
 
     The site adds a trailer to each text: its length, the reviewer's name and the date.  A
     text without one, or with an impossible date, is all body."""
-    reviews = Tables(spark, folder).reviews.select("review_id", "text").dropDuplicates(["review_id"])
-    part = lambda i: F.regexp_extract("text", TRAILER, i)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2)).cast("string")
-    split = reviews.select("review_id", "text", part(0).alias("trailer"), part(1).alias("name"),
-                           F.concat_ws("-", part(4), month, part(3)).try_cast("date").alias("written_on"))
+    reviews = with_trailer(Tables(spark, folder).reviews.select("review_id", "text").dropDuplicates(["review_id"]))
     body = F.substr("text", F.lit(1), F.char_length("text") - F.char_length("trailer"))
-    dated = F.col("written_on").isNotNull()
-    return split.select("review_id", F.when(dated, body).otherwise(F.col("text")).alias("body"),
-                        F.when(dated, F.col("name")).alias("reviewer"), "written_on")
+    return reviews.select("review_id", F.when(F.col("written_on").isNotNull(), body).otherwise(F.col("text")).alias("body"),
+                          "reviewer", "written_on")
 
 
 def qualified_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +113,10 @@ def collect_review_texts(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """One row per review, however often it was stored: exact copies and re-stored
     copies under a new id collapse to the row with the smallest id."""
-    reviews = Tables(spark, folder).reviews
+    return distinct_reviews(Tables(spark, folder).reviews)
+
+
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
     others = [c for c in REVIEW_COLUMNS if c != "review_id"]
     return reviews.groupBy(*others).agg(F.min("review_id").alias("review_id")) \
         .select(*REVIEW_COLUMNS)

@@ -51,6 +51,12 @@ def unanswered_searches(spark: SparkSession, folder: str) -> DataFrame:
     return s.unanswered_searches(t.name_queries, t.beer_catalog)
 
 
+def correct_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """For searches without any suggestion, up to ten catalog names that they almost match."""
+    t = Tables(spark, folder)
+    return s.almost_matching(s.unanswered_searches(t.name_queries, t.beer_catalog), t.beer_catalog)
+
+
 _LABEL = "CASE WHEN c.beer_name IS NULL OR c.brewery_name IS NULL THEN 'error' " \
          "ELSE c.beer_name || ' - ' || c.brewery_name END"
 
