@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     packed = stored(sketches.select("id", "packed").join(shared.select("id").distinct(), "id", "left_semi"), "packed")
     likely = estimated_similarity("packed_a", "packed_b") >= _lowest_estimate(percent / 100)
 
-    members = stored(shared.select("id", "band").join(_hubs(shared), "band"), "members")
+    members = stored(shared.select("id", "band").join(_hubs(shared), "band").select("id", "hub").distinct(), "members")
     pair = [F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")]
     sides = [packed.select(F.col("id").alias(x), F.col("packed").alias(f"packed_{x}")) for x in "ab"]
     by_hub = members.where("id <> hub").select(*pair).distinct().join(sides[0], "a").join(sides[1], "b").where(likely)
