@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from palate.operators import decompose as dec
+from palate.operators.eigen import leading_eigenpairs
 
 A_3X11 = [[1, 0, 1, 0, 1, 1, 1, 1, 1, 0, 0],
           [1, 1, 0, 1, 0, 0, 1, 1, 0, 2, 1],
@@ -113,3 +114,30 @@ def test_partitions_do_not_add_to_what_is_summed(spark):
     assert dec.merged(rows, 6, 10 ** 6).rdd.getNumPartitions() == 1
     assert np.allclose(dec.gram(rows, 6), dense.T @ dense)
     assert np.allclose(dec.truncated_svd(rows, 400, 6, 6).sigma, np.linalg.svd(dense, compute_uv=False))
+
+
+@pytest.mark.parametrize("n_rows, n_cols", [(90, 70), (70, 90)])
+def test_long_sides_are_decomposed_by_products(spark, monkeypatch, n_rows, n_cols):
+    monkeypatch.setattr(dec, "triangular_factor", None)  # would hold the shorter side squared
+    monkeypatch.setattr(dec, "gram", None)
+    dense = np.random.default_rng(5).standard_normal((n_rows, n_cols)) + 1
+    rows = rows_df(spark, dense.tolist())
+    s = dec.truncated_svd(rows, n_rows, n_cols, 8, direct_side=64)
+    _, sigma, right = np.linalg.svd(dense)
+    assert np.allclose(s.sigma, sigma[:8], rtol=1e-10)
+    assert np.allclose(np.abs(np.sum(s.loadings * right[:8].T, axis=0)), 1, atol=1e-9)
+    p = dec.pca_project(rows, n_rows, n_cols, 3, direct_side=64)
+    _, spread, axes = np.linalg.svd(dense - dense.mean(axis=0))
+    assert np.allclose(p.variance_share, spread[:3] ** 2 / np.sum(spread ** 2))
+    assert np.allclose(p.projected_sigma, np.linalg.svd(dense @ axes[:3].T, compute_uv=False))
+
+
+def test_products_find_copies_and_weak_components():
+    draw = np.random.default_rng(6)
+    left, right = (np.linalg.qr(draw.standard_normal((n, 40)))[0] for n in (500, 300))
+    want = np.concatenate([np.ones(5), np.geomspace(0.9, 0.1, 32), [1e-3, 1e-5, 1e-8]])
+    dense = left * want @ right.T
+    values, vectors = leading_eigenpairs(lambda w: dense.T @ (dense @ w), 300, 60)
+    assert np.allclose(np.sqrt(values[:40]), want, rtol=1e-5)
+    assert np.all(np.sqrt(values[40:]) < 1e-10)
+    assert np.allclose(vectors.T @ vectors, np.eye(len(values)))
