@@ -39,6 +39,14 @@ FACTS_TYPE = pa.struct([
                                     ("aspect_line", _STR), ("body", _STR)]))),
 ])
 PAGE_COLUMNS = ["page_id", "url", "http_status", "fetched_at"]
+PAGES_AT_ONCE = 64  # pages whose text and records a task holds as Python objects
+
+
+def few_at_once(batches):
+    """The rows of Arrow batches, at most `PAGES_AT_ONCE` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
 
 
 def with_facts(pages: DataFrame, root: str = H.SITE_ROOT, parts: list[str] | None = None) -> DataFrame:
@@ -46,7 +54,7 @@ def with_facts(pages: DataFrame, root: str = H.SITE_ROOT, parts: list[str] | Non
 
     Only the wanted `parts` of the struct are extracted; the others are null."""
     def run(batches):
-        for b in batches:
+        for b in few_at_once(batches):
             html = b.column("html").to_pylist()
             facts = [H.page_facts(h, root, parts) for h in html]
             yield pa.RecordBatch.from_arrays(
@@ -78,7 +86,7 @@ def _struct(fields: str) -> T.DataType:
 def extract_elements(pages: DataFrame, tag: str = "div", cls: str = "user-comment") -> DataFrame:
     """Every element with the tag and class token, with its position and collapsed text."""
     def run(batches):
-        for b in batches:
+        for b in few_at_once(batches):
             ids = b.column("page_id").to_pylist()
             pid, pos, txt = [], [], []
             for i, h in zip(ids, b.column("html").to_pylist()):

@@ -5,9 +5,11 @@ All pages, names and reviews below are made up for the test.
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from palate.operators import crawl
+from palate.operators.pages import PAGES_AT_ONCE, few_at_once
 from palate.plans import pages
 from palate.schemas import FETCHED_PAGES
 
@@ -231,3 +233,10 @@ def test_pages_are_filtered_before_they_are_parsed(spark, folder):
         plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("MapInArrow") == 1
         assert "Filter" in plan[plan.index("MapInArrow"):]
+
+
+def test_long_batches_are_parsed_in_short_parts():
+    batch = pa.record_batch({"page_id": list(range(1000))})
+    parts = list(few_at_once([batch]))
+    assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE < 100
+    assert [i for part in parts for i in part["page_id"].to_pylist()] == list(range(1000))
