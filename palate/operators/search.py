@@ -30,6 +30,7 @@ MIN_QUERY_CHARS = 3
 MENU_SIZE = 10
 GRAM = 3
 MAX_EDITS = 2
+SHARES = 16  # parts in which all records found for one text are joined to its query ids
 PIECE = 4  # most characters by which a piece of a misspelt text is looked up
 
 SEARCH_FIELDS = ["beer_name", "brewery_name"]
@@ -48,6 +49,15 @@ def _per_id(queries: DataFrame, found: DataFrame) -> DataFrame:
     return queries.select("query_id", "query").join(found, "query")
 
 
+def _all_per_id(asked: DataFrame, found: DataFrame, text: str) -> DataFrame:
+    """`asked` joined on `text` to all records found for it, an unbounded number.
+
+    A popular text with many records gives their product; it is made in `SHARES` tasks."""
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    parts = found.withColumn("_share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
+    return asked.withColumn("_share", shares).join(parts, [text, "_share"]).drop("_share")
+
+
 def _scan(texts: DataFrame, catalog: DataFrame, field: str, limit: int, min_chars: int) -> DataFrame:
     probes = texts.where(F.length("query") >= min_chars).select(
         F.col("query").alias("_v"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_cid"))
@@ -189,7 +199,8 @@ def _containing(texts: DataFrame, catalog: DataFrame, gram: int) -> DataFrame:
 
 def name_contains(queries: DataFrame, catalog: DataFrame, gram: int = GRAM) -> DataFrame:
     """Per non-empty query, every record whose label contains it, both lower-cased."""
-    return _per_id(queries, _containing(_texts(queries), catalog, gram)).drop("query")
+    found = _containing(_texts(queries), catalog, gram)
+    return _all_per_id(queries.select("query_id", "query"), found, "query").drop("query")
 
 
 def rank_suggestions(queries: DataFrame, catalog: DataFrame, size: int = MENU_SIZE) -> DataFrame:
@@ -226,5 +237,5 @@ def name_token_search(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     cands = q.join(prefixes, "_p").join(recs, "id")
     ok = F.forall("_qw", lambda t: F.exists("_words", lambda w: F.startswith(w, t)))
     found = cands.where(ok).select("_key", "id").distinct()
-    return asked.join(found, "_key").select(
+    return _all_per_id(asked.select("query_id", "_key"), found, "_key").select(
         "query_id", F.col("id").cast("long").alias("id")).distinct()

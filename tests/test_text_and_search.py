@@ -206,3 +206,20 @@ def test_stemming_takes_any_number_of_rules(spark):
     stream = spark.createDataFrame(list(enumerate(words)), "pos int, token string")
     got = tokens.stem_tokens(stream, rules).orderBy("pos").collect()
     assert [r["token"] for r in got] == ["brewe", "shar", "ring", "a", "", "ale"]
+
+
+def test_hits_of_one_popular_text_are_joined_in_many_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        asked = spark.range(50).selectExpr("id AS query_id", "'ale' AS query")
+        found = spark.range(200).selectExpr("'ale' AS query", "id", "'a label' AS label")
+        joined = search._all_per_id(asked, found, "query")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == joined.distinct().count() == 50 * 200
+        assert max(sizes) < 50 * 200
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
