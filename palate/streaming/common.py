@@ -18,15 +18,22 @@ from palate.session import run_folder
 from palate.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 30  # of stored files that one micro-batch reads, where their number is not given
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = 1) -> DataFrame:
     """The stored table as a stream of its files.  A table of several part files is a folder
     and is streamed as such; Spark cannot stream from the path of a single file, so that one
-    is picked by name from the folder it lies in."""
+    is picked by name from the folder it lies in.
+
+    Without `files_per_batch`, a micro-batch takes files by their size, so that a backlog of
+    many small files doesn't cost a micro-batch for each."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table_path(folder, name))
+        return spark.readStream.schema(schema).option(*limit).parquet(table_path(folder, name))
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option(*limit).parquet(folder))
 
 
 def version_path(table: str, batch_id: int) -> str:

@@ -16,7 +16,7 @@ from palate.streaming.common import (read_version, run_available, stream_folders
 
 
 def start_item_stats(spark: SparkSession, folder: str, checkpoint: str, table: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int | None = None) -> None:
     stats = item_stats(stream_table(spark, folder, "reviews", REVIEWS, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -18,7 +18,7 @@ ANSWER_COLUMNS = ["query_id", "rank", "id", "label"]
 
 
 def start_suggestions(spark: SparkSession, folder: str, checkpoint: str, table: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     catalog = Tables(spark, folder).beer_catalog
     queries = stream_table(spark, folder, "name_queries", NAME_QUERIES, files_per_batch)
 

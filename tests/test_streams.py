@@ -77,3 +77,13 @@ def test_latest_pages_after_a_stop_and_a_late_page_in_a_later_batch(spark, sf001
         part.select(*[part[c.name].cast(c.dataType).alias(c.name) for c in schema]).write.mode("append").parquet(f"{folder}/fetched_pages.parquet")
         start_latest_pages(spark, folder, checkpoint, table)
     assert {r["url"]: r["html"] for r in latest_pages(spark, table).collect()} == {"u/1": "first", "u/2": "second"}
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-backlog-")
+    reviews = Tables(spark, sf001).reviews
+    reviews.repartition(6).write.parquet(f"{base}/in/reviews.parquet")
+    start_item_stats(spark, f"{base}/in", f"{base}/checkpoint", f"{base}/table")
+    done = versions(spark, f"{base}/table")
+    assert len(done) == 1
+    assert read_version(spark, f"{base}/table", done[0]).count() == item_stats(reviews).count()
