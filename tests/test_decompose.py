@@ -141,3 +141,16 @@ def test_products_find_copies_and_weak_components():
     assert np.allclose(np.sqrt(values[:40]), want, rtol=1e-5)
     assert np.all(np.sqrt(values[40:]) < 1e-10)
     assert np.allclose(vectors.T @ vectors, np.eye(len(values)))
+
+
+def test_slowly_falling_spectra_take_fewer_products_than_columns():
+    side = np.linalg.qr(np.random.default_rng(7).standard_normal((1200, 1200)))[0]
+    want, widths = np.geomspace(1, 1e-4, 1200), []
+
+    def product(w):
+        widths.append(w.shape[1])
+        return side @ (want[:, None] * (side.T @ w))
+    values, vectors = leading_eigenpairs(product, 1200, 60)
+    assert np.allclose(values, want[:60], rtol=1e-10)
+    assert np.allclose(vectors.T @ vectors, np.eye(60))
+    assert sum(widths) < 900
