@@ -17,6 +17,8 @@ ranked once; only the finished rows are joined to the query ids that typed it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ from palate.functions.labels import display_label
 from palate.functions.text import WHITE_SPACE
 from palate.functions.values import STRIP_CLASS
 from palate.operators.positions import with_running_count
+from palate.session import reliable_checkpoint
 
 SCAN_LIMIT = 10
 MIN_QUERY_CHARS = 3
 MENU_SIZE = 10
 GRAM = 3
 MAX_EDITS = 2
-SHARES = 16  # parts in which all records found for one text are joined to its query ids
+SHARES = 16  # least parts in which all records found for the texts are joined to their query ids
+SHARE_ROWS = 2_000_000  # rows made for one part, about; larger results take more parts
 PIECE = 4  # most characters by which a piece of a misspelt text is looked up
 
 SEARCH_FIELDS = ["beer_name", "brewery_name"]
@@ -52,10 +56,20 @@ def _per_id(queries: DataFrame, found: DataFrame) -> DataFrame:
 def _all_per_id(asked: DataFrame, found: DataFrame, text: str) -> DataFrame:
     """`asked` joined on `text` to all records found for it, an unbounded number.
 
-    A popular text with many records gives their product; it is made in `SHARES` tasks."""
-    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
-    parts = found.withColumn("_share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
-    return asked.withColumn("_share", shares).join(parts, [text, "_share"]).drop("_share")
+    A popular text with many records gives their product, far larger than what is read to make
+    it.  The work is therefore dealt out by the rows to be made: the records of a text in as many
+    shares as its product needs, and all shares to as many tasks as the whole result needs."""
+    found = reliable_checkpoint(found)
+    made = F.col("_asked") * F.col("_found")
+    products = reliable_checkpoint(asked.groupBy(text).agg(F.count(F.lit(1)).alias("_asked")).join(
+        found.groupBy(text).agg(F.count(F.lit(1)).alias("_found")), text).select(text, made.alias("_made")))
+    total = products.agg(F.sum("_made")).first()[0] or 0
+    n_tasks = max(SHARES, math.ceil(total / SHARE_ROWS))
+    shares = products.select(text, F.ceil(F.col("_made") * n_tasks / max(total, 1)).cast("int").alias("_shares"))
+    left = asked.join(shares, text).withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    right = found.join(shares, text).withColumn("_share", F.pmod(F.xxhash64("id"), F.col("_shares")).cast("int"))
+    left, right = (side.drop("_shares").repartition(n_tasks, text, "_share") for side in (left, right))
+    return left.join(right.hint("merge"), [text, "_share"]).drop("_share")
 
 
 def _scan(texts: DataFrame, catalog: DataFrame, field: str, limit: int, min_chars: int) -> DataFrame:

@@ -223,3 +223,13 @@ def test_hits_of_one_popular_text_are_joined_in_many_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_tasks_grow_with_the_hits_they_make(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARE_ROWS", 500)
+    asked = spark.createDataFrame([(i, "ale") for i in range(100)], "query_id long, query string")
+    catalog = spark.createDataFrame([(i, "Pale Ale", f"Maker {i}") for i in range(100)], "id long, beer_name string, brewery_name string")
+    hits = search.name_contains(asked, catalog)
+    sizes = [row["count"] for row in hits.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == hits.distinct().count() == 100 * 100
+    assert max(sizes) <= 10 * 500
