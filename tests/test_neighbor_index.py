@@ -46,3 +46,13 @@ def test_small_tables_are_searched_exactly(spark):
     exact, got = (sorted(map(tuple, f(table, "id", "v").collect())) for f in (similarity.top_neighbors, neighbor_index.approx_top_neighbors))
     assert got == exact and len(got) == 20
     assert neighbor_index.approx_top_neighbors(table.limit(0), "id", "v").count() == 0
+
+
+def test_vectors_without_clusters_are_not_sent_to_most_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_index, "_search", None)
+    vectors = list(np.random.default_rng(8).standard_normal((3000, 48)))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "id long, v array<double>")
+    assert neighbor_index._large_block(3000, 48) == similarity.BLOCK_ROWS
+    assert neighbor_index._large_block(320_000, 48) == 10_000
+    assert _recall(neighbor_index.approx_top_neighbors(table, "id", "v", exact_rows=64).collect(), vectors) == 1
+    assert _recall(similarity.top_neighbors(table, "id", "v", block_rows=3000).collect(), vectors) == 1
