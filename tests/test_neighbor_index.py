@@ -56,3 +56,10 @@ def test_vectors_without_clusters_are_not_sent_to_most_cells(spark, monkeypatch)
     assert neighbor_index._large_block(320_000, 48) == 10_000
     assert _recall(neighbor_index.approx_top_neighbors(table, "id", "v", exact_rows=64).collect(), vectors) == 1
     assert _recall(similarity.top_neighbors(table, "id", "v", block_rows=3000).collect(), vectors) == 1
+
+
+def test_blocks_do_not_pass_through_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], "_id long, _vec array<double>")
+    found = similarity.top_matches(vectors.where("_id < 3"), vectors, 2, block_rows=4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 3 * 2
