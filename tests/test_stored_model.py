@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from palate.operators.decompose import Spectrum
 from palate.operators.tokens import model_terms
 from palate.plans import items, lsa, publishing, weighting
 from palate.schemas import ITEM_KEY, NEIGHBOR_COLUMNS
@@ -108,3 +109,14 @@ def test_stored_links_are_scored_by_the_current_model(spark, model):
     nearest = [-i for _, i in ranking(a, vectors, 6) if -i != 3][:5]
     assert got[100, 1][2] == (nearest.index(5) + 1 if 5 in nearest else None)
     assert got[100, 3] == (999, None, None) and got[100, 4] == (102, None, None) and got[102, 1][1:] == (None, None)
+
+
+def test_factors_are_made_in_tasks(spark):
+    loadings = np.arange(15.0).reshape(5, 3)
+    model = lsa.LsaModel(None, spark.range(0), Spectrum(np.array([4.0, 2.0, 1.0]), loadings))
+    table = model.factors_table()
+    assert not table.isLocal()  # no rows held by the driver
+    found = table.toPandas().sort_values("term_id")
+    assert list(found.term_id) == list(range(5)) and np.array_equal(np.stack(found.factors), loadings / [4, 2, 1])
+    empty = lsa.LsaModel(None, spark.range(0), Spectrum(np.zeros(0), np.zeros((2, 0)))).factors_table()
+    assert [len(row.factors) for row in empty.collect()] == [0, 0]
